@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.audit import period_end, postings
+from costloom.layouts import DEBIT
 from costloom.ledger.extracts import accepted_lines, data_rows
 from costloom.sources.tables import read_table
 
@@ -39,4 +40,5 @@ def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of extract lines in which a line's chance follows its debit."""
-    return postings.monetary_unit_sample(accepted_lines(data_rows(read_table(spark, folder, "ledger_sheet"))))
+    rows = data_rows(read_table(spark, folder, "ledger_sheet"))
+    return postings.monetary_unit_sample(accepted_lines(rows, columns=["invoice_no", DEBIT]))

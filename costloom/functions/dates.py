@@ -1,7 +1,7 @@
 """Rules for month labels, accounting periods and posting dates."""
 
 from costloom.functions.sql import listed, literal, text_array
-from costloom.functions.text import matches, strip
+from costloom.functions.text import ascii_upper, matches, strip
 from costloom.layouts import PLAN_YEAR
 
 # Spelled out because the names in the sheets are English whatever the machine's locale is.
@@ -22,13 +22,11 @@ MONTH_NAMES = (
 MONTH_ABBREVIATIONS = tuple(name[:3] for name in MONTH_NAMES)
 MONTH_NUMBERS = range(1, 13)
 
-# Posting dates outside these years count as junk.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
 _MONTH_NUMBER = r"\+?0*+(?:[1-9]|1[0-2])"
 _PERIOD = r"^20[0-9]{2}(?:0[1-9]|1[0-2])\z"
-_YEAR_FIRST = "[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
-_DAY_FIRST = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
+_YEAR = "(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
+_YEAR_FIRST = _YEAR + "-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_DAY_FIRST = "[0-9]{2}/[0-9]{2}/" + _YEAR
 _NAMED_MONTH = "[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}"
 
 
@@ -98,15 +96,14 @@ def month_index(day: str) -> str:
 def parse_timestamp(text: str) -> str:
     """A timestamp without zone from '2025-04-01 17:45:09', '2025-04-01', '01/04/2025' or '1-Apr-25'.
 
-    Each form is rewritten as the first before the cast. Other text and impossible dates give null.
+    Each form is rewritten as the first before the cast. Other text, impossible dates and years outside
+    1678 to 2261 give null.
     """
     bare = strip(text)
-    known_year = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    month = f"find_in_set({ascii_upper(f'substr({bare}, -6, 3)')}, '{','.join(MONTH_ABBREVIATIONS).upper()}')"
     return f"""try_cast(CASE
-        WHEN {matches(text, _YEAR_FIRST)} AND left({bare}, 4) {known_year}
-            THEN {bare}
-        WHEN {matches(text, _DAY_FIRST)} AND right({bare}, 4) {known_year}
-            THEN regexp_replace({bare}, '(..)/(..)/(....)', '$3-$2-$1')
+        WHEN {matches(text, _YEAR_FIRST)} THEN {bare}
+        WHEN {matches(text, _DAY_FIRST)} THEN regexp_replace({bare}, '(..)/(..)/(....)', '$3-$2-$1')
         WHEN {matches(text, _NAMED_MONTH)}
-            THEN concat('20', right({bare}, 2), '-', string({_named_month(text)}), '-', substring_index({bare}, '-', 1))
+            THEN concat('20', substr({bare}, -2), '-', string({month}), '-', substring_index({bare}, '-', 1))
         END AS timestamp_ntz)"""

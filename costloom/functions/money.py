@@ -1,6 +1,6 @@
 """Rules for amounts. Money is summed as exact decimals, so totals don't depend on row order."""
 
-from costloom.functions.numbers import may_reach, parse_number
+from costloom.functions.numbers import at_least, parse_decimal, parse_number
 from costloom.functions.text import matches, strip
 from costloom.layouts import CREDIT, DEBIT
 
@@ -23,19 +23,16 @@ def amount_value(text: str) -> str:
 def stored_amount(text: str) -> str:
     """A ledger amount in cents; null if it is unreadable, rounds to zero or is out of range.
 
-    The written digits are rounded, halves away from zero, so '1.005' gives 1.01 although its double
-    lies just below. The double only keeps absurd exponents away from the decimal cast.
+    The written digits are rounded, so '1.005' gives 1.01 although its double lies just below the half.
     """
-    plain = _without_commas(text)
-    size = f"abs({parse_number(plain)})"
-    cents = f"try_cast({strip(plain)} AS {AMOUNT_TYPE})"
-    return f"CASE WHEN {size} BETWEEN 1e-3 AND 1e16 THEN nullif({cents}, 0) END"
+    return f"nullif({parse_decimal(_without_commas(text), AMOUNT_TYPE)}, 0)"
 
 
 def amount_out_of_range(text: str) -> str:
     """True if a ledger amount is infinite or too large to store once rounded."""
-    size = f"abs({parse_number(_without_commas(text))})"
-    return f"({may_reach(text, 16)} AND {size} >= 1e16 AND {stored_amount(text)} IS NULL)"
+    plain = _without_commas(text)
+    # The largest amounts that fit have 1e16 as their nearest double, so the exact digits have the last word.
+    return f"({at_least(plain, 1e16, digits=16)} AND try_cast({strip(plain)} AS {AMOUNT_TYPE}) IS NULL)"
 
 
 def to_cents(number: str) -> str:

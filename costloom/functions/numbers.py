@@ -1,45 +1,55 @@
 """Rules for numbers, and for codes that a spreadsheet took for numbers."""
 
-import sys
-
 from costloom.functions.sql import literal
-from costloom.functions.text import matches, strip
+from costloom.functions.text import cast_stripped, matches, strip
 
 # Writing out scientific notation gives a sign and 38 digits at most.
 LONGEST_EXPANSION = 39
 
 _DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _NUMBER = rf"[+-]?(?:{_DIGITS}(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?))"
-_SCIENTIFIC = rf"[+-]?{_DIGITS}[eE][+-][0-9]++"
+
+# Exact decimal arithmetic would take hours on a longer exponent, and no cell has the digits to offset one.
+_EXPONENT = "0*[0-9]{1,5}"
+_DECIMAL = rf"[+-]?{_DIGITS}(?:[eE][+-]?{_EXPONENT})?"
+_SCIENTIFIC = rf"[+-]?{_DIGITS}[eE][+-]{_EXPONENT}"
+_SCIENTIFIC_ZERO = r"[+-]?(?:0++\.?0*+|\.0++)[eE][+-][0-9]++"
 _POINT_ZERO_ENDING = r"(?:\.0){1,2}\z"
 
 
+def is_number(text: str) -> str:
+    """True for a plain or scientific number or 'inf'. A bare cast would also take '1d' or '0x1p3'."""
+    return matches(text, _NUMBER)
+
+
 def parse_number(text: str) -> str:
-    """The nearest double of a plain or scientific number or of 'inf', else null. Never NaN.
+    """The nearest double if the text `is_number`, else null. Never NaN."""
+    return f"CASE WHEN {is_number(text)} THEN {cast_stripped(text, 'double')} END"
 
-    The pattern comes first because a bare cast also takes '1d', '1f' and hexadecimal floats.
-    """
-    return f"CASE WHEN {matches(text, _NUMBER)} THEN try_cast({strip(text)} AS double) END"
+
+def parse_decimal(text: str, data_type: str) -> str:
+    """A number's written digits rounded to a decimal type, halves away from zero; null if it doesn't fit."""
+    return f"CASE WHEN {matches(text, _DECIMAL)} THEN {cast_stripped(text, data_type)} END"
 
 
 def parse_integer(text: str) -> str:
     """A plain number without plus or exponent, truncated toward zero; null if it needs over 64 bits."""
-    value = f"try_cast({strip(text)} AS double)"
+    value = cast_stripped(text, "double")
     return f"CASE WHEN {matches(text, '-?' + _DIGITS)} AND {value} < power(2, 63) THEN try_cast({value} AS bigint) END"
 
 
-def may_reach(text: str, digits: int) -> str:
-    """A quick test that holds for any number with `digits` digits before the point.
+def at_least(text: str, bound: float, digits: int) -> str:
+    """True for a number whose magnitude is at least `bound`, which takes `digits` digits to write out.
 
-    Such text is that long, or has an exponent, or spells infinity. It spares most cells a full parse.
+    Shorter text needs an exponent or must spell infinity, which spares most cells a full parse.
     """
-    letters = " OR ".join(f"contains({text}, '{letter}')" for letter in "eEfF")
-    return f"(octet_length({text}) >= {digits} OR {letters})"
+    large = f"(?=[^eEfF]{{{digits}}}|[^eEfF]*+.){_NUMBER}"
+    return f"({matches(text, large)} AND abs(try_cast({strip(text)} AS double)) >= double('{bound}'))"
 
 
 def reads_as_infinite(text: str) -> str:
     """True if `parse_number` gives infinity of either sign."""
-    return f"({may_reach(text, sys.float_info.max_10_exp)} AND abs({parse_number(text)}) = double('inf'))"
+    return at_least(text, float("inf"), digits=309)
 
 
 def is_finite(number: str) -> str:
@@ -57,13 +67,10 @@ def repair_code(text: str) -> str:
     Scientific notation is written out only if it is whole and under 1e38. It is whole exactly when
     rounding it to an integer leaves its significant digits as they were.
     """
-    size = f"abs(try_cast({strip(text)} AS double))"
     rounded = f"CAST(try_cast({strip(text)} AS decimal(38,0)) AS string)"
-    digits = _significant_digits(text)
     return f"""CASE
         WHEN endswith({text}, '.0') THEN regexp_replace({text}, {literal(_POINT_ZERO_ENDING)}, '')
-        WHEN NOT ((contains({text}, '+') OR contains({text}, '-')) AND {matches(text, _SCIENTIFIC)}) THEN {text}
-        WHEN {digits} = '' THEN '0'
-        WHEN {size} < 1 OR {size} > 1e38 THEN {text}
-        WHEN {digits} = {_significant_digits(rounded)} THEN {rounded}
+        WHEN NOT (contains({text}, '+') OR contains({text}, '-')) THEN {text}
+        WHEN {matches(text, _SCIENTIFIC_ZERO)} THEN '0'
+        WHEN {matches(text, _SCIENTIFIC)} AND {_significant_digits(text)} = {_significant_digits(rounded)} THEN {rounded}
         ELSE {text} END"""

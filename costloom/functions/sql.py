@@ -23,7 +23,7 @@ def text_array(texts: Iterable[str]) -> str:
 
 def any_of(conditions: Iterable[str]) -> str:
     """True if a condition holds and false otherwise, never null."""
-    return "(" + (" OR ".join(f"({condition}) IS TRUE" for condition in conditions) or "false") + ")"
+    return f"(({' OR '.join(f'({condition})' for condition in conditions) or 'false'}) IS TRUE)"
 
 
 def all_present(columns: Iterable[str]) -> str:
@@ -44,7 +44,16 @@ def names_that_hold(conditions: Mapping[str, str]) -> str:
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Arguments for `selectExpr` from a mapping of column name to expression."""
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+    return [name if expression == name else f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def computed_once(expressions: Mapping[str, str]) -> str:
+    """Like `aliased`, but as one generator, whose columns the optimizer takes as given.
+
+    Filters on them then don't evaluate the expressions a second time. And a condition over many of the
+    columns isn't restated for every combination of old and new names, which takes exponential time.
+    """
+    return f"inline(array(struct({listed(aliased(expressions))})))"
 
 
 def named(**expressions: str) -> list[Column]:

@@ -19,6 +19,11 @@ def strip(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def cast_stripped(text: str, data_type: str) -> str:
+    """Cast text that may be padded, or give null. A cast skips ASCII padding itself, which is quicker."""
+    return f"coalesce(try_cast({text} AS {data_type}), try_cast({strip(text)} AS {data_type}))"
+
+
 def matches(text: str, pattern: str) -> str:
     """True if all of the text, apart from white space around it, matches the regular expression."""
     whole = rf"^{_SPACE}*+(?:{pattern}){_SPACE}*+\z"
@@ -46,20 +51,19 @@ def clean_text(text: str, cut_to: int | None = None) -> str:
     return f"CASE WHEN {is_filled(text)} THEN {kept} END"
 
 
-def longer_than(text: str, limit: int) -> str:
-    """True for more than `limit` code points. The byte count is free and rules out most text."""
-    return f"(octet_length({text}) > {limit} AND length({text}) > {limit})"
-
-
 def longer_when_stripped(text: str, limit: int) -> str:
     """True for more than `limit` code points inside the outer white space."""
     return f"(octet_length({text}) > {limit} AND length({strip(text)}) > {limit})"
 
 
+def ascii_upper(text: str) -> str:
+    """Text with a to z in upper case and all other characters unchanged."""
+    return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+
 def normalize_name(text: str) -> str:
     """A name as it is compared: stripped, single-spaced, with ASCII letters in upper case."""
-    spaced = f"trim(regexp_replace({text}, {literal(_SPACE + '+')}, ' '))"
-    return f"translate({spaced}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    return ascii_upper(f"trim(regexp_replace({text}, {literal(_SPACE + '+')}, ' '))")
 
 
 def fingerprint(columns: Sequence[str]) -> tuple[str, str]:

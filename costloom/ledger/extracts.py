@@ -1,14 +1,13 @@
 """From the cells of a ledger extract to ledger lines. Every step works row by row, on streams too."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from costloom.functions.dates import parse_timestamp, period_parts
 from costloom.functions.money import amount_out_of_range, stored_amount
 from costloom.functions.numbers import LONGEST_EXPANSION, repair_code
-from costloom.functions.sql import aliased, any_of, any_present, listed, names_that_hold
-from costloom.functions.text import longer_than
+from costloom.functions.sql import aliased, any_of, any_present, computed_once, listed, names_that_hold
 from costloom.layouts import (
     CREDIT,
     DEBIT,
@@ -45,12 +44,18 @@ def is_data_row(leading_rows: int = LEDGER_HEADER_ROW) -> str:
 def data_rows(sheet: DataFrame, leading_rows: int = LEDGER_HEADER_ROW) -> DataFrame:
     """File, row number and the 17 loaded cells of each data row, as raw text under their ledger names."""
     cells = {cell.column: f"c{cell.position}" for cell in LEDGER_CELLS}
-    return sheet.where(is_data_row(leading_rows)).selectExpr(*ROW_ID, *aliased(cells))
+    return sheet.where(is_data_row(leading_rows)).selectExpr(*ROW_ID, computed_once(cells))
 
 
 def clean_columns(rows: DataFrame, *columns: str) -> DataFrame:
     """File, row number and the given ledger columns of each data row, cleaned."""
-    return rows.selectExpr(*ROW_ID, *aliased({column: CLEANED[column] for column in columns}))
+    remaining = {column: CLEANED[column] for column in columns}
+    # Each step becomes a method of its own. In one they would be too large for the JVM's JIT compiler.
+    for step in (("posting_date", *REPAIRED_CODES), AMOUNTS):
+        if due := {column: CLEANED[column] for column in step if column in columns}:
+            rows = rows.selectExpr(f"* EXCEPT ({listed(due)})", computed_once(due))
+            remaining |= {column: column for column in due}
+    return rows.selectExpr(*ROW_ID, *aliased(remaining))
 
 
 def _reason(column: str) -> str:
@@ -58,10 +63,10 @@ def _reason(column: str) -> str:
 
 
 def _too_long(column: str, limit: int) -> str:
-    if column not in REPAIRED_CODES:
-        return longer_than(column, limit)
-    after_repair = f"length({CLEANED[column]}) > {limit}"
-    return f"{longer_than(column, limit)} AND {after_repair}" if limit >= LONGEST_EXPANSION else after_repair
+    too_long = f"length({CLEANED[column]}) > {limit}"
+    if column in REPAIRED_CODES and limit >= LONGEST_EXPANSION:
+        return f"length({column}) > {limit} AND {too_long}"
+    return too_long
 
 
 def _offences(lengths: Lengths) -> dict[str, str]:
@@ -76,9 +81,11 @@ def is_rejected(lengths: Lengths = LEDGER_LENGTHS) -> str:
     return any_of(_offences(lengths).values())
 
 
-def accepted_lines(rows: DataFrame, lengths: Lengths = LEDGER_LENGTHS) -> DataFrame:
+def accepted_lines(
+    rows: DataFrame, lengths: Lengths = LEDGER_LENGTHS, columns: Sequence[str] = LEDGER_COLUMNS
+) -> DataFrame:
     """The data rows that fit, as ledger lines with their file and row number."""
-    return clean_columns(rows.where(f"NOT {is_rejected(lengths)}"), *LEDGER_COLUMNS)
+    return clean_columns(rows.where(f"NOT {is_rejected(lengths)}"), *columns)
 
 
 def rejected_rows(rows: DataFrame, lengths: Lengths = LEDGER_LENGTHS) -> DataFrame:

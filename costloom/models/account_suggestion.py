@@ -13,7 +13,7 @@ from costloom.functions.text import is_blank, strip, strip_to_null, words
 from costloom.layouts import ROW_ID
 from costloom.ledger.extracts import data_rows
 from costloom.operators.joins import lookup_join
-from costloom.session import checkpoint
+from costloom.session import checkpoint, spread
 from costloom.sources.store import save_table
 from costloom.sources.tables import read_table
 
@@ -87,8 +87,9 @@ class SuggestionResult:
 
 def run_suggestions(spark: SparkSession, source: str, model: str, target: str) -> SuggestionResult:
     """Train on the ledger in folder `source`, save the `model`, and store suggestions for its extracts."""
-    saved = save_table(train(read_table(spark, source, "ledger_lines")), model)
-    stored = save_table(suggest(data_rows(read_table(spark, source, "ledger_sheet")), saved), target)
+    ledger, sheet = read_table(spark, source, "ledger_lines"), read_table(spark, source, "ledger_sheet")
+    saved = save_table(train(spread(ledger)), model)
+    stored = save_table(suggest(spread(data_rows(sheet)), saved), target)
     stated, agreeing = stored.selectExpr(
         "count(stated_account)", "count_if(stated_account = suggested_account)"
     ).collect()[0]

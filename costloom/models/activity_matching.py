@@ -107,3 +107,15 @@ def _best_neighbours(points: DataFrame) -> DataFrame:
         .groupBy("posting_id")
         .agg(*named(best=f"max({match})"))
     )
+
+
+def spending_per_plan_line(expense: DataFrame, matches: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
+    """Each plan line's annual plan against the postings matched to it. Unmatched ones have no running_code."""
+    plan = plan_side(expense, year, running_code="running_code")
+    spending = matches.selectExpr(*BUDGET, "running_code", "line_count", "net_amount * line_count AS spent")
+    return (
+        plan.unionByName(spending, allowMissingColumns=True)
+        .groupBy(*BUDGET, "running_code")
+        .agg(*named(planned=total("planned"), spent=total("spent"), line_count="coalesce(sum(line_count), 0)"))
+        .selectExpr("*", "planned - spent AS remaining")
+    )

@@ -14,7 +14,7 @@ from costloom.functions.text import strip
 from costloom.layouts import BUDGET, ROW_ID
 from costloom.ledger.extracts import AMOUNTS, clean_columns, data_rows
 from costloom.operators.joins import lookup_join
-from costloom.session import checkpoint
+from costloom.session import checkpoint, spread
 from costloom.sources.store import Table
 from costloom.sources.tables import read_table
 
@@ -94,5 +94,5 @@ def score(rows: DataFrame, model: Table) -> DataFrame:
 
 def score_extracts(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Train on the ledger in folder `source`, save the `model`, and score the folder's extracts with it."""
-    saved = train(read_table(spark, source, "ledger_lines"), model)
-    return score(data_rows(read_table(spark, source, "ledger_sheet")), saved)
+    ledger, sheet = read_table(spark, source, "ledger_lines"), read_table(spark, source, "ledger_sheet")
+    return score(spread(data_rows(sheet)), train(spread(ledger), model))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.models import phasing
 from costloom.models.account_suggestion import run_suggestions
-from costloom.models.activity_matching import match_activities
+from costloom.models.activity_matching import match_activities, spending_per_plan_line
 from costloom.models.anomalies import score_extracts
 from costloom.models.forecast import run_forecast
 from costloom.session import scratch_folder
@@ -41,3 +41,8 @@ def posting_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def posting_activity_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting of the plan year with the plan line that fits it best by wording, month and amount."""
     return match_activities(read_table(spark, folder, "expense"), read_table(spark, folder, "ledger_lines"))
+
+
+def plan_line_spend_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan line's annual plan against the spending that was matched to it."""
+    return spending_per_plan_line(read_table(spark, folder, "expense"), posting_activity_matching(spark, folder))

@@ -92,6 +92,8 @@ SELECT month_label, any_value({month("month_label")}) AS plan_month, count(DISTI
     count(*) AS row_count, {total(cents("plan_amount"))} AS plan_total
 FROM ({PLAN_RESHAPE}) GROUP BY 1"""
 
+PLAN_MONTH_WORKBOOKS = f"SELECT month_label, row_count, plan_total FROM ({PLAN_MONTH_TOTALS})"
+
 PLAN_SUBTOTAL_CHECK = f"""
 WITH halves AS (
     SELECT file_id, row_no, unnest([1, 2]) AS half_no, unnest([c17, c24]) AS subtotal,

@@ -8,15 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import parse_month
-from costloom.functions.numbers import parse_integer
+from costloom.functions.money import to_cents, total
+from costloom.functions.numbers import parse_integer, parse_number
 from costloom.functions.sql import named
-from costloom.layouts import EXPENSE_COLUMNS, PLAN_FIELDS, PLAN_YEAR, schema_of
+from costloom.layouts import EXPENSE_COLUMNS, PLAN_FIELDS, PLAN_SHEET_NAME, PLAN_WIDTH, PLAN_YEAR, schema_of
 from costloom.plans import checks, upsert_audit
 from costloom.plans.cleaning import clean_fields, cleaning_losses
 from costloom.plans.cycle import run_cycle
 from costloom.plans.expense_table import BY_PLAN_MONTH, republish_month
+from costloom.plans.export import month_workbooks
 from costloom.plans.refresh import PlanLoad, quality_gate, refresh_preview, run_refresh
-from costloom.plans.reshape import master_rows, rows_with_own_measures, run_reshape
+from costloom.plans.reshape import BY_MONTH_LABEL, master_rows, month_rows, rows_with_own_measures, run_reshape
 from costloom.plans.upsert import (
     passing_rows,
     run_resumable_upsert,
@@ -28,8 +30,10 @@ from costloom.plans.upsert import (
 from costloom.results import as_row
 from costloom.session import scratch_folder
 from costloom.sources.deliveries import commit_all, stop_in_second_commit
+from costloom.sources.sheets import header_labels, labelled_rows
 from costloom.sources.store import Table, save_table
 from costloom.sources.tables import read_table, working_copy
+from costloom.sources.workbooks import WorkbookSheets, save_workbooks, workbook_files
 
 
 def _passing_month_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +47,22 @@ def plan_reshape(spark: SparkSession, folder: str) -> DataFrame:
     return Table(spark, f"{work}/months").read()
 
 
+def plan_workbook_reshape(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from XLSX workbooks straight to the month folders, and return their rows."""
+    sheets = WorkbookSheets.read(read_table(spark, folder, "plan_workbooks"), PLAN_SHEET_NAME)
+    return save_table(month_rows(master_rows(sheets.grid(PLAN_WIDTH))), scratch_folder(spark, "months"), BY_MONTH_LABEL)
+
+
+def plan_month_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the month files as XLSX workbooks for the planners, and count each label's rows as read back."""
+    target = scratch_folder(spark, "workbooks")
+    save_workbooks(month_workbooks(month_rows(master_rows(read_table(spark, folder, "plan_sheet")))), target)
+    written = workbook_files(spark, target, file_id="xxhash64(_metadata.file_name)")
+    grid = WorkbookSheets.read(written).grid(len(PLAN_FIELDS))
+    figures = named(row_count="count(*)", plan_total=total(to_cents(parse_number("plan_amount"))))
+    return labelled_rows(grid, header_labels(grid, header_row=1)).groupBy("month_label").agg(*figures)
+
+
 def plan_master_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the master plan, twelve rows per plan line with blank measures, and return it as stored."""
     return save_table(master_rows(read_table(spark, folder, "plan_sheet")), scratch_folder(spark, "master"))

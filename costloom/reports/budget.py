@@ -6,9 +6,10 @@ from costloom.functions.dates import in_year, is_period_of, period_start
 from costloom.functions.money import NET, as_total, ratio, to_cents, total
 from costloom.functions.sql import aliased, listed, named
 from costloom.functions.text import clean_text, is_filled
-from costloom.layouts import BUDGET, PLAN_FIELD, PLAN_YEAR
+from costloom.layouts import BUDGET, CREDIT, DEBIT, PLAN_FIELD, PLAN_YEAR
 
 BUDGET_KEY = ("budget_month", *BUDGET)
+SPENDING_COLUMNS = ("period_sort", *BUDGET, DEBIT, CREDIT)
 HAS_CODES = " AND ".join(map(is_filled, BUDGET))
 
 # The ledger stores codes as they were typed, so both sides get the plan's cleaning before they meet.

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import is_period, parse_month
-from costloom.layouts import BUDGET, CREDIT, DEBIT, PLAN_YEAR
+from costloom.layouts import PLAN_YEAR
 from costloom.ledger.extracts import accepted_lines, data_rows, rejected_rows
 from costloom.ledger.profiles import resent_files
 from costloom.operators.joins import lookup_join
 from costloom.plans.reshape import master_rows
-from costloom.reports.budget import HAS_CODES, compare
+from costloom.reports.budget import HAS_CODES, SPENDING_COLUMNS, compare
 from costloom.session import materialize
 from costloom.sources.store import REJECTS, Table
 from costloom.sources.tables import read_table
@@ -40,8 +40,8 @@ def run_comparison(spark: SparkSession, source: str, target: str, year: int = PL
     )
     rows = data_rows(read_table(spark, source, "ledger_sheet"))
     resent = materialize(resent_files(rows).where("is_resent").select("file_id"))
-    first_deliveries = lookup_join(accepted_lines(rows), resent, ["file_id"], "left_anti")
-    ledger = materialize(first_deliveries.select("period_sort", *BUDGET, DEBIT, CREDIT))
+    first_deliveries = lookup_join(accepted_lines(rows, columns=SPENDING_COLUMNS), resent, ["file_id"], "left_anti")
+    ledger = materialize(first_deliveries.select(*SPENDING_COLUMNS))
 
     change = Table(spark, target).begin()
     change.replace(compare(plan, ledger, year), by={"month": "string(budget_month)"})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from costloom.functions.money import NET, ratio, total
 from costloom.functions.sketches import distinct_sketch
-from costloom.functions.sql import named
+from costloom.functions.sql import computed_once, named
 from costloom.functions.text import is_blank, normalize_name, strip
 from costloom.operators.components import connected_components
 from costloom.operators.joins import lookup_join
@@ -72,7 +72,7 @@ def similar_names(ledger: DataFrame, shortest: int = 8) -> DataFrame:
     names = (
         ledger.select("supplier_name")
         .distinct()
-        .selectExpr(f"explode(array({normalize_name('supplier_name')})) AS name")
+        .selectExpr(computed_once({"name": normalize_name("supplier_name")}))
         .where(f"length(name) >= {shortest:d}")
         .distinct()
     )

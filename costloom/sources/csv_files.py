@@ -29,8 +29,9 @@ def read_records(
 
     A stray quote would glue records together, so it stops the job instead.
     """
-    small = spark.read.text(folder, wholetext=True).where(f"_metadata.file_size <= {whole_file_bytes:d}")
-    large = spark.read.text(folder, lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes:d}")
+    is_small = f"_metadata.file_size <= {whole_file_bytes:d}"
+    small = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
+    large = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT ({is_small})")
     records = small.selectExpr(
         f"{file_id} AS file_id", f"posexplode(regexp_extract_all(value, {literal(_RECORD)})) AS (place, record)"
     ).selectExpr("file_id", "place + 1L AS row_no", "record")

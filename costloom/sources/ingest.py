@@ -1,22 +1,132 @@
 """From folders of delivered CSV files or workbooks to the sheet tables that the jobs read."""
 
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.layouts import LEDGER_WIDTH
+from costloom.errors import JobError
+from costloom.layouts import LEDGER_WIDTH, PLAN_SHEET_NAME, PLAN_WIDTH
 from costloom.session import materialize
-from costloom.sources.csv_files import header_width, parse_grid, read_records
+from costloom.sources.csv_files import ID_FROM_NAME, header_width, parse_grid, read_records
+from costloom.sources.files import FileSystem
 from costloom.sources.sheets import header_labels, label_report, labelled_rows
+from costloom.sources.store import REJECTS, Table
+from costloom.sources.workbooks import WorkbookSheets, workbook_files
+
+LABELS = "labels"
+
+
+class FileKind(NamedTuple):
+    """The table that a kind of file goes to, its width if it is read by position, and its sheet's name."""
+
+    table: str
+    width: int | None = None
+    sheet_name: str | None = None
+
 
+FILE_KINDS = {
+    "ledger": FileKind("ledger_sheet", LEDGER_WIDTH),
+    "plan": FileKind("plan_sheet", PLAN_WIDTH, PLAN_SHEET_NAME),
+    "long": FileKind("plan_long"),
+    "month": FileKind("month_sheet"),
+}
 
-def read_ledger_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger extracts saved as CSV, banner included, in the layout of table `ledger_sheet`."""
-    return parse_grid(read_records(spark, folder), LEDGER_WIDTH)
 
+def read_positional_csv(spark: SparkSession, folder: str, width: int, file_id: str = ID_FROM_NAME) -> DataFrame:
+    """Ledger extracts or wide plan sheets saved as CSV, as a grid of `width` text columns, banner included."""
+    return parse_grid(read_records(spark, folder, file_id), width)
 
-def read_labelled_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+
+def read_labelled_csv(spark: SparkSession, folder: str, file_id: str = ID_FROM_NAME) -> tuple[DataFrame, DataFrame]:
     """Long plan or month files saved as CSV, in the layout of table `plan_long`, and their `label_report`."""
-    records = read_records(spark, folder)
+    records = read_records(spark, folder, file_id)
     first_records = materialize(records.where("row_no = 1"))
     width = header_width(first_records)
     headers = header_labels(parse_grid(first_records, width), header_row=1)
     return labelled_rows(parse_grid(records, width), headers), label_report(headers)
+
+
+def _from_csv(spark: SparkSession, folder: str, kind: FileKind, file_id: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    if kind.width:
+        return read_positional_csv(spark, folder, kind.width, file_id), {}
+    rows, report = read_labelled_csv(spark, folder, file_id)
+    return rows, {LABELS: report}
+
+
+def _from_workbooks(
+    spark: SparkSession, folder: str, kind: FileKind, file_id: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    sheets = WorkbookSheets.read(workbook_files(spark, folder, file_id), kind.sheet_name)
+    if kind.width:
+        return sheets.grid(kind.width), {REJECTS: sheets.unreadable()}
+    grid = sheets.grid(sheets.header_width())
+    headers = header_labels(grid, header_row=1)
+    return labelled_rows(grid, headers), {REJECTS: sheets.unreadable(), LABELS: label_report(headers)}
+
+
+_READERS = {"csv": _from_csv, "xlsx": _from_workbooks}
+
+
+@dataclass(frozen=True)
+class IngestResult:
+    """The files found, those of them that could not be read, and the sheet rows stored."""
+
+    files: int
+    unreadable_files: int
+    rows: int
+
+
+def run_ingest(
+    spark: SparkSession,
+    files: str,
+    kind: str,
+    target: str,
+    file_format: str = "xlsx",
+    sheet_name: str | None = None,
+    file_id: str = ID_FROM_NAME,
+) -> IngestResult:
+    """Make the folder `files` the current delivery of one `kind` in the data folder `target`.
+
+    `kind` is ledger, plan, long or month, and `file_format` is xlsx or csv. The kind's sheet table and
+    its entries in `source_files` are replaced. Unreadable workbooks are listed in the table's `rejects`
+    part, and missing or unknown header labels in its `labels` part.
+    """
+    if kind not in FILE_KINDS or file_format not in _READERS:
+        raise ValueError(f"kind must be one of {list(FILE_KINDS)}, and file_format one of {list(_READERS)}")
+    if not FileSystem(spark, files).exists(files):
+        raise JobError(f"{files} does not exist")
+    layout = FILE_KINDS[kind] if sheet_name is None else FILE_KINDS[kind]._replace(sheet_name=sheet_name)
+    listing = _list_files(spark, files, kind, file_format, file_id)
+
+    change = Table(spark, f"{target}/{layout.table}").begin()
+    rows, reports = _READERS[file_format](spark, files, layout, file_id)
+    change.replace(rows)
+    for part in (REJECTS, LABELS):
+        change.forget(part)
+    stored = {part: change.append(report, part) for part, report in reports.items()}
+    if LABELS in stored:
+        listing = listing.join(stored[LABELS].select("file_id", "header_labels"), "file_id", "left")
+    else:
+        listing = listing.selectExpr("*", "CAST(NULL AS array<string>) AS header_labels")
+
+    registry = Table(spark, f"{target}/source_files").begin()
+    listed_files = registry.replace(listing, by={"kind": "file_kind"}, partitions=[kind])
+    registry.commit()
+    table = change.commit()
+    return IngestResult(listed_files.count(), table.count(REJECTS), table.count())
+
+
+def _list_files(spark: SparkSession, folder: str, kind: str, file_format: str, file_id: str) -> DataFrame:
+    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{file_format}").load(folder)
+    listing = materialize(
+        found.selectExpr(
+            f"{file_id} AS file_id",
+            f"'{kind}' AS file_kind",
+            "_metadata.file_name",
+            "CAST(modificationTime AS timestamp_ntz) AS received_at",
+        )
+    )
+    if not listing.groupBy("file_id").count().where("count > 1 OR file_id IS NULL").isEmpty():
+        raise JobError(f"not every file in {folder} has a file_id of its own")
+    return listing

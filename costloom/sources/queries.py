@@ -20,3 +20,8 @@ def plan_workbook_read(spark: SparkSession, folder: str) -> DataFrame:
 def sheet_layout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Header cells of ledger and plan sheets that have moved or been renamed."""
     return layout_faults(read_table(spark, folder, "ledger_sheet"), read_table(spark, folder, "plan_sheet"))
+
+
+def plan_workbook_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan workbooks that are damaged or lack the plan sheet, each with the reason."""
+    return WorkbookSheets.read(read_table(spark, folder, "plan_workbooks"), PLAN_SHEET_NAME).unreadable()

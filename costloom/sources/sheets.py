@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.sql import aliased, any_present, listed, literal, text_array
+from costloom.functions.sql import aliased, any_present, computed_once, listed, literal, text_array
 from costloom.layouts import (
     LEDGER_CELLS,
     LEDGER_HEADER_ROW,
@@ -52,7 +52,7 @@ def labelled_rows(grid: DataFrame, headers: DataFrame, header_row: int = 1) -> D
     rows = grid.where(f"row_no > {header_row:d}").selectExpr(*ROW_ID, f"array({_cells_of(grid)}) AS cells")
     return (
         lookup_join(rows, headers.selectExpr("file_id", *aliased(places)), ["file_id"], "inner")
-        .selectExpr(*ROW_ID, *aliased(cells))
+        .selectExpr(*ROW_ID, computed_once(cells))
         .where(any_present(cells))
     )
 

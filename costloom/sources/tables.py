@@ -41,15 +41,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def adopt_table(spark: SparkSession, folder: str, name: str, target: str) -> Table:
-    """Start a committed table at `target` from the plain Parquet table `name`, without copying data."""
+def adopt_table(spark: SparkSession, source: str, name: str, target: str) -> None:
+    """Start a committed table at `target` from the plain table `name` of folder `source`, without copying."""
     table = Table(spark, target)
     if table.has():
         raise JobError(f"{target} already holds a table")
-    existing = Folder(_plain_location(spark, folder, name), external=True)
+    existing = Folder(_plain_location(spark, source, name), external=True)
     change = table.begin()
     change.attach(Part(StructType.fromDDL(schema_of(name)), [existing]))
-    return change.commit()
+    change.commit()
 
 
 def working_copy(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,16 +1,25 @@
-"""Many XLSX workbooks, read in parallel. The format limits a sheet to about a million rows."""
+"""Many XLSX workbooks, read and written in parallel. The format limits a sheet to about a million rows."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from costloom.errors import JobError
 from costloom.layouts import ROW_ID, grid_cells
+from costloom.operators.ordered import running_sum, split_window
 from costloom.session import materialize, shuffle_partitions
 from costloom.sources import xlsx
 from costloom.sources.csv_files import ID_FROM_NAME
+from costloom.sources.files import FileSystem
+
+ROWS_PER_WORKBOOK = 200_000
 
 # The helper travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -49,7 +58,8 @@ class WorkbookSheets:
 
         # Parsing costs far more than reading, so the files are spread over all tasks first.
         spread = workbooks.repartition(shuffle_partitions(workbooks.sparkSession), "file_id")
-        return cls(materialize(spread.mapInArrow(parse, "file_id bigint, row_no bigint, cells array<string>, reason string")))
+        parsed = spread.mapInArrow(parse, "file_id bigint, row_no bigint, cells array<string>, reason string")
+        return cls(materialize(parsed))
 
     def unreadable(self) -> DataFrame:
         """file_id and `reason` of each workbook that is damaged or lacks the sheet."""
@@ -68,3 +78,47 @@ class WorkbookSheets:
     def header_width(self, header_row: int = 1) -> int:
         """Enough columns for the widest header."""
         return self.parsed.where(f"row_no = {header_row:d}").selectExpr("max(size(cells))").collect()[0][0] or 1
+
+
+def build_workbooks(
+    rows: DataFrame, name: str, order: Sequence[str], labels: Mapping[str, str], max_rows: int = ROWS_PER_WORKBOOK
+) -> DataFrame:
+    """file_name and file_bytes of a workbook for each value of the expression `name`.
+
+    `labels` maps the columns to write to their header labels. Rows stand in `order`, which must be
+    unique, and continue in `<name>-2.xlsx` and so on after every `max_rows`.
+    """
+
+    def build(part: pa.Table) -> pa.Table:
+        part = part.sort_by("place")
+        records = zip(*(part[column].to_pylist() for column in labels), strict=True)
+        content = xlsx.workbook_bytes(chain([list(labels.values())], records))
+        return pa.table({"file_name": [part["file_name"][0].as_py()], "file_bytes": [content]})
+
+    placed = split_window(rows.selectExpr("*", f"{name} AS workbook"), ["workbook"], order, place=running_sum("1"))
+    file_name = f"format_string('%s-%d.xlsx', workbook, (place - 1) div {max_rows:d} + 1)"
+    return (
+        placed.selectExpr(f"{file_name} AS file_name", "place", *labels)
+        .repartition(shuffle_partitions(rows.sparkSession), "file_name")
+        .groupBy("file_name")
+        .applyInArrow(build, "file_name string, file_bytes binary")
+    )
+
+
+def save_workbooks(workbooks: DataFrame, folder: str) -> None:
+    """Write each row's file_bytes as file_name into a new folder. A file appears only once it is whole."""
+    hadoop = FileSystem(workbooks.sparkSession, folder)
+    if hadoop.names(folder):
+        raise JobError(f"{folder} is not empty")
+    address = quote(hadoop.qualify(folder).replace("s3a://", "s3://", 1), safe=":/@")
+
+    def save(rows: Iterator[Row]) -> None:
+        files, root = fs.FileSystem.from_uri(address)
+        files.create_dir(root)
+        for row in rows:
+            draft = f"{root}/_{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as stream:
+                stream.write(row.file_bytes)
+            files.move(draft, f"{root}/{row.file_name}")
+
+    workbooks.foreachPartition(save)

@@ -1,20 +1,39 @@
-"""The stored cell values of one XLSX sheet (ECMA-376). This runs inside tasks, one workbook at a time."""
+"""The cell values of one XLSX sheet (ECMA-376), read or written inside a task."""
 
 import io
+import math
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.sax.saxutils import escape, quoteattr
 
 SheetRow = tuple[int, list[str | None]]
 
 MAX_COLUMNS = 16_384
 
-_ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
+
+# Characters that XML can't carry are stored as _xHHHH_, and so is an underscore that would start such a code.
+_ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000FFFE\U0000FFFF]|_(?=x[0-9A-Fa-f]{4})")
+
+_SCHEMAS = "http://schemas.openxmlformats.org"
+_MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
+_LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_MEDIA = "application/vnd.openxmlformats-"
 
 
 class UnreadableWorkbook(Exception):
@@ -89,3 +108,45 @@ def _cells(row: Element, strings: list[str]) -> list[str | None]:
             elif _name(child) == "v" and child.text:
                 values[position] = strings[int(child.text)] if cell.get("t") == "s" else child.text
     return [values.get(place) or None for place in range(max(values, default=-1) + 1)]
+
+
+def workbook_bytes(rows: Iterable[Sequence[str | float | None]], sheet_name: str = "Sheet1") -> bytes:
+    """A workbook with one sheet of text and numbers. Infinity has no number form and is written as text."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for part, text in _fixed_parts(sheet_name).items():
+            archive.writestr(part, text)
+        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+            sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            for row in rows:
+                sheet.write(f"<row>{''.join(map(_cell_xml, row))}</row>".encode())
+            sheet.write(b"</sheetData></worksheet>")
+    return content.getvalue()
+
+
+def _cell_xml(value: str | float | None) -> str:
+    if value is None:
+        return "<c/>"
+    if not isinstance(value, str) and math.isfinite(value):
+        return f"<c><v>{value}</v></c>"
+    text = escape(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", str(value)))
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def _fixed_parts(sheet_name: str) -> dict[str, str]:
+    def link(kind: str, target: str) -> str:
+        return f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
+            <Relationship Id="rId1" Type="{_LINKS}/{kind}" Target="{target}"/></Relationships>"""
+
+    def override(part: str, kind: str) -> str:
+        return f'<Override PartName="/xl/{part}" ContentType="{_MEDIA}officedocument.spreadsheetml.{kind}+xml"/>'
+
+    return {
+        "[Content_Types].xml": f"""<Types xmlns="{_SCHEMAS}/package/2006/content-types">
+            <Default Extension="rels" ContentType="{_MEDIA}package.relationships+xml"/>
+            {override("workbook.xml", "sheet.main")}{override("worksheets/sheet1.xml", "worksheet")}</Types>""",
+        "_rels/.rels": link("officeDocument", "xl/workbook.xml"),
+        "xl/_rels/workbook.xml.rels": link("worksheet", "worksheets/sheet1.xml"),
+        "xl/workbook.xml": f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">
+            <sheets><sheet name={quoteattr(sheet_name)} sheetId="1" r:id="rId1"/></sheets></workbook>""",
+    }

@@ -5,55 +5,46 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.layouts import EXPENSE_COLUMNS, EXTRACT_COLUMNS, LEDGER_COLUMNS, ROW_ID
 from costloom.session import scratch_folder
 from costloom.sources.store import Table
-from costloom.sources.tables import read_table, stream_table, working_copy
-from costloom.streaming import ledger_streams, plan_streams
+from costloom.sources.tables import working_copy
+from costloom.streaming.jobs import run_stream
+
+
+def _consume(spark: SparkSession, job: str, folder: str, target: str | None = None) -> DataFrame:
+    target = target or scratch_folder(spark, job)
+    run_stream(spark, job, folder, target)
+    return Table(spark, target).read()
 
 
 def stream_ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger lines that streaming the extracts appends to an empty table, each exactly once."""
-    target = scratch_folder(spark, "ledger")
-    ledger_streams.start_append(stream_table(spark, folder, "ledger_sheet"), target).awaitTermination()
-    return Table(spark, target).read().selectExpr(*ROW_ID, *LEDGER_COLUMNS)
+    return _consume(spark, "append", folder).selectExpr(*ROW_ID, *LEDGER_COLUMNS)
 
 
 def stream_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The running debit, credit and balance per accounting period after the last batch."""
-    target = scratch_folder(spark, "totals")
-    ledger_streams.start_control_totals(stream_table(spark, folder, "ledger_sheet"), target).awaitTermination()
-    return Table(spark, target).read()
+    return _consume(spark, "totals", folder)
 
 
 def stream_ledger_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct extract line once, however often the stream delivered it."""
-    target = scratch_folder(spark, "lines")
-    ledger_streams.start_dedup(stream_table(spark, folder, "ledger_sheet"), target).awaitTermination()
-    return Table(spark, target).read().selectExpr(*EXTRACT_COLUMNS)
+    return _consume(spark, "dedup", folder).selectExpr(*EXTRACT_COLUMNS)
 
 
 def stream_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The budgets that the streamed postings have nearly or wholly used up."""
-    target = scratch_folder(spark, "alerts")
-    sheet, expense = stream_table(spark, folder, "ledger_sheet"), read_table(spark, folder, "expense")
-    ledger_streams.start_budget_alerts(sheet, expense, target).awaitTermination()
-    return Table(spark, target).read()
+    return _consume(spark, "alerts", folder)
 
 
 def stream_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger feed per day of delivery: files, rows, rejects and late postings."""
-    target = scratch_folder(spark, "arrivals")
-    ledger_streams.start_arrival_monitor(stream_table(spark, folder, "ledger_sheet"), folder, target).awaitTermination()
-    return Table(spark, target).read()
+    return _consume(spark, "arrivals", folder)
 
 
 def stream_plan_reshape(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all month folders after the plan sheets were reshaped as a stream."""
-    target = scratch_folder(spark, "months")
-    plan_streams.start_reshape(stream_table(spark, folder, "plan_sheet"), target).awaitTermination()
-    return Table(spark, target).read()
+    return _consume(spark, "reshape", folder)
 
 
 def stream_month_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The expense table after the month files were merged into it as a stream."""
-    target = working_copy(spark, folder, "expense")
-    plan_streams.start_upsert(stream_table(spark, folder, "month_sheet"), folder, target).awaitTermination()
-    return Table(spark, target).read().selectExpr(*EXPENSE_COLUMNS)
+    return _consume(spark, "upsert", folder, working_copy(spark, folder, "expense")).selectExpr(*EXPENSE_COLUMNS)
