@@ -1,7 +1,7 @@
 """Rules for amounts. Money is summed as exact decimals, so totals don't depend on row order."""
 
-from costloom.functions.numbers import at_least, parse_decimal, parse_number
-from costloom.functions.text import matches, strip
+from costloom.functions.numbers import at_least, fits_decimal, parse_decimal, parse_number
+from costloom.functions.text import matches
 from costloom.layouts import CREDIT, DEBIT
 
 AMOUNT_TYPE = "decimal(18,2)"
@@ -32,7 +32,7 @@ def amount_out_of_range(text: str) -> str:
     """True if a ledger amount is infinite or too large to store once rounded."""
     plain = _without_commas(text)
     # The largest amounts that fit have 1e16 as their nearest double, so the exact digits have the last word.
-    return f"({at_least(plain, 1e16, digits=16)} AND try_cast({strip(plain)} AS {AMOUNT_TYPE}) IS NULL)"
+    return f"({at_least(plain, 1e16, digits=16)} AND NOT {fits_decimal(plain, AMOUNT_TYPE)})"
 
 
 def to_cents(number: str) -> str:

@@ -4,7 +4,7 @@ from costloom.functions.sql import literal
 from costloom.functions.text import cast_stripped, matches, strip
 
 # Writing out scientific notation gives a sign and 38 digits at most.
-LONGEST_EXPANSION = 39
+_LONGEST_EXPANSION = 39
 
 _DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _NUMBER = rf"[+-]?(?:{_DIGITS}(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?))"
@@ -32,6 +32,11 @@ def parse_decimal(text: str, data_type: str) -> str:
     return f"CASE WHEN {matches(text, _DECIMAL)} THEN {cast_stripped(text, data_type)} END"
 
 
+def fits_decimal(text: str, data_type: str) -> str:
+    """True if `parse_decimal` gives a value."""
+    return f"({matches(text, _DECIMAL)} AND try_cast({strip(text)} AS {data_type}) IS NOT NULL)"
+
+
 def parse_integer(text: str) -> str:
     """A plain number without plus or exponent, truncated toward zero; null if it needs over 64 bits."""
     value = cast_stripped(text, "double")
@@ -61,16 +66,36 @@ def _significant_digits(number_text: str) -> str:
     return f"btrim(regexp_replace({number_text}, '[eE][+-][0-9]+|[^0-9]', ''), '0')"
 
 
+def _written_out(text: str) -> str:
+    return f"CAST(try_cast({strip(text)} AS decimal(38,0)) AS string)"
+
+
+def _is_whole_scientific(text: str) -> str:
+    """A number is whole exactly when rounding it to an integer leaves its significant digits as they were."""
+    unchanged = f"{_significant_digits(text)} <=> {_significant_digits(_written_out(text))}"
+    return f"({matches(text, _SCIENTIFIC)} AND {unchanged})"
+
+
+def _without_point_zero(text: str) -> str:
+    return f"regexp_replace({text}, {literal(_POINT_ZERO_ENDING)}, '')"
+
+
 def repair_code(text: str) -> str:
     """Undo what a spreadsheet does to numeric codes: '1.2E+3' becomes '1200' and '7.0' becomes '7'.
 
-    Scientific notation is written out only if it is whole and under 1e38. It is whole exactly when
-    rounding it to an integer leaves its significant digits as they were.
+    Scientific notation is written out only if it is whole and under 1e38.
     """
-    rounded = f"CAST(try_cast({strip(text)} AS decimal(38,0)) AS string)"
     return f"""CASE
-        WHEN endswith({text}, '.0') THEN regexp_replace({text}, {literal(_POINT_ZERO_ENDING)}, '')
+        WHEN endswith({text}, '.0') THEN {_without_point_zero(text)}
         WHEN NOT (contains({text}, '+') OR contains({text}, '-')) THEN {text}
         WHEN {matches(text, _SCIENTIFIC_ZERO)} THEN '0'
-        WHEN {matches(text, _SCIENTIFIC)} AND {_significant_digits(text)} = {_significant_digits(rounded)} THEN {rounded}
+        WHEN {_is_whole_scientific(text)} THEN {_written_out(text)}
         ELSE {text} END"""
+
+
+def longer_when_repaired(text: str, limit: int) -> str:
+    """True if `repair_code` gives more than `limit` code points."""
+    if limit < _LONGEST_EXPANSION:
+        return f"length({repair_code(text)}) > {limit}"
+    expands = f"({matches(text, _SCIENTIFIC_ZERO)} OR {_is_whole_scientific(text)})"
+    return f"length({text}) > {limit} AND length({_without_point_zero(text)}) > {limit} AND NOT {expands}"

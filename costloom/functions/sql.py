@@ -47,13 +47,14 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [name if expression == name else f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
-def computed_once(expressions: Mapping[str, str]) -> str:
-    """Like `aliased`, but as one generator, whose columns the optimizer takes as given.
+def computed_once(expressions: Mapping[str, str], only_if: str = "true") -> str:
+    """Like `aliased`, but as one generator, which drops the rows for which `only_if` doesn't hold.
 
-    Filters on them then don't evaluate the expressions a second time. And a condition over many of the
-    columns isn't restated for every combination of old and new names, which takes exponential time.
+    The optimizer takes a generator's columns as given. Filters on them don't evaluate the expressions
+    a second time, and a condition over many columns isn't restated for every combination of their old
+    and new names, which takes exponential time.
     """
-    return f"inline(array(struct({listed(aliased(expressions))})))"
+    return f"inline(if({only_if}, array(struct({listed(aliased(expressions))})), NULL))"
 
 
 def named(**expressions: str) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from costloom.functions.dates import parse_timestamp, period_parts
 from costloom.functions.money import amount_out_of_range, stored_amount
-from costloom.functions.numbers import LONGEST_EXPANSION, repair_code
+from costloom.functions.numbers import longer_when_repaired, repair_code
 from costloom.functions.sql import aliased, any_of, any_present, computed_once, listed, names_that_hold
 from costloom.layouts import (
     CREDIT,
@@ -19,6 +19,7 @@ from costloom.layouts import (
     ROW_ID,
 )
 
+HAS_LOADED_CELL = any_present(f"c{cell.position}" for cell in LEDGER_CELLS)
 AMOUNTS = (DEBIT, CREDIT)
 REPAIRED_CODES = ("sub_account_code", "supplier_site_code")
 TEXT_COLUMNS = tuple(column for column in EXTRACT_COLUMNS if column not in ("posting_date", *AMOUNTS))
@@ -36,15 +37,13 @@ CLEANED = {
 }
 
 
-def is_data_row(leading_rows: int = LEDGER_HEADER_ROW) -> str:
-    """The condition for a sheet row below banner and header with something in a loaded cell."""
-    return f"(row_no > {leading_rows:d} AND {any_present(f'c{cell.position}' for cell in LEDGER_CELLS)})"
-
-
 def data_rows(sheet: DataFrame, leading_rows: int = LEDGER_HEADER_ROW) -> DataFrame:
-    """File, row number and the 17 loaded cells of each data row, as raw text under their ledger names."""
-    cells = {cell.column: f"c{cell.position}" for cell in LEDGER_CELLS}
-    return sheet.where(is_data_row(leading_rows)).selectExpr(*ROW_ID, computed_once(cells))
+    """The rows below banner and header that have a loaded cell: file, row number and those 17 cells.
+
+    The cells are raw text under their ledger names.
+    """
+    cells = computed_once({cell.column: f"c{cell.position}" for cell in LEDGER_CELLS}, only_if=HAS_LOADED_CELL)
+    return sheet.where(f"row_no > {leading_rows:d}").selectExpr(*ROW_ID, cells)
 
 
 def clean_columns(rows: DataFrame, *columns: str) -> DataFrame:
@@ -63,10 +62,7 @@ def _reason(column: str) -> str:
 
 
 def _too_long(column: str, limit: int) -> str:
-    too_long = f"length({CLEANED[column]}) > {limit}"
-    if column in REPAIRED_CODES and limit >= LONGEST_EXPANSION:
-        return f"length({column}) > {limit} AND {too_long}"
-    return too_long
+    return longer_when_repaired(column, limit) if column in REPAIRED_CODES else f"length({column}) > {limit}"
 
 
 def _offences(lengths: Lengths) -> dict[str, str]:

@@ -7,7 +7,7 @@ from costloom.functions.sketches import distinct_sketch
 from costloom.functions.sql import listed, named
 from costloom.functions.text import fingerprint, is_blank
 from costloom.layouts import CREDIT, DEBIT, EXTRACT_COLUMNS, LEDGER_CELLS, LEDGER_HEADER_ROW
-from costloom.ledger.extracts import CLEANED, is_data_row, is_rejected
+from costloom.ledger.extracts import CLEANED, HAS_LOADED_CELL, is_rejected
 from costloom.operators.joins import lookup_join
 from costloom.operators.ordered import running_sum, split_window
 from costloom.session import checkpoint
@@ -27,7 +27,7 @@ def source_profile(sheet: DataFrame, leading_rows: int = LEDGER_HEADER_ROW) -> D
             last_row="max(row_no)",
             estimated_rows=estimated,
             period_rows=period_rows,
-            data_rows=f"count_if({is_data_row(leading_rows)})",
+            data_rows=f"count_if(row_no > {leading_rows:d} AND {HAS_LOADED_CELL})",
             estimated_seconds=f"{estimated} / {BATCH_ROWS} * {SECONDS_PER_BATCH}",
             batch_size=f"int(least({BATCH_ROWS}, greatest({SMALLEST_BATCH}, {estimated} div 10)))",
             batch_count=f"ceil({period_rows} / {BATCH_ROWS})",

@@ -57,7 +57,7 @@ def train(ledger: DataFrame) -> DataFrame:
 
 def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Each data row's stated account beside the suggested one and its probability."""
-    odds = "exp(least(score, 600))"
+    odds = "exp(if(score > 600, 600, score))"
     return (
         rows.selectExpr(*ROW_ID, "account_code", f"explode({_CLUES}) AS clue")
         .join(model, "clue", "left")

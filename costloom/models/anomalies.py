@@ -68,8 +68,9 @@ def train(ledger: DataFrame, model: str) -> Table:
 
 
 def score(rows: DataFrame, model: Table) -> DataFrame:
-    """Per data row: each aspect's surprise, their sum as `anomaly_score`, and the largest as `main_reason`.
+    """Per data row: each aspect's surprise, the `anomaly_score`, and the largest aspect as `main_reason`.
 
+    The score is the root of the summed squares, so one strong surprise outweighs several mild ones.
     A context that the ledger has never seen says nothing about its value, and scores 0.
     """
     lines = clean_columns(rows, *_CODES, "period_sort", "posting_date", *AMOUNTS)
@@ -85,7 +86,7 @@ def score(rows: DataFrame, model: Table) -> DataFrame:
         .agg(*named(**surprises))
         .selectExpr(
             *ROW_ID,
-            f"{' + '.join(ASPECTS)} AS anomaly_score",
+            f"sqrt({' + '.join(f'{name} * {name}' for name in ASPECTS)}) AS anomaly_score",
             f"CASE greatest({listed(ASPECTS)}) WHEN 0 THEN NULL {reasons} END AS main_reason",
             *ASPECTS,
         )

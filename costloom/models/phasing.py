@@ -42,7 +42,8 @@ def assign_clusters(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> Da
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS cluster_no")
     vectors = profiles.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    groups = KMeans(k=clusters * GROUPS_PER_CLUSTER, maxIter=3, seed=seed).fit(vectors)
+    # The default solver fails when there are fewer distinct profiles than groups.
+    groups = KMeans(k=clusters * GROUPS_PER_CLUSTER, maxIter=3, seed=seed, solver="row").fit(vectors)
     points = np.array(groups.clusterCenters())
     weights = np.array(groups.summary.clusterSizes[: len(points)], dtype=float)
 

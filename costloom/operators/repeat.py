@@ -8,11 +8,14 @@ from costloom.session import shuffle_partitions
 def repeat_rows(frame: DataFrame, times: str, chunk_rows: int = 100_000) -> DataFrame:
     """Each row `times` times (not at all unless that is positive), numbered from 1 in `copy_no`.
 
-    A large count is first cut into chunks that are dealt out over all tasks.
+    A count above `chunk_rows` is first cut into chunks that are dealt out over all tasks; other rows
+    aren't shuffled. `frame` is read twice.
     """
-    return (
-        frame.where(f"{times} > 0")
+    few = frame.where(f"{times} BETWEEN 1 AND {chunk_rows:d}").selectExpr("*", "1L AS _first")
+    many = (
+        frame.where(f"{times} > {chunk_rows:d}")
         .selectExpr("*", f"explode(sequence(1L, {times}, {chunk_rows:d}L)) AS _first")
         .repartition(shuffle_partitions(frame.sparkSession))
-        .selectExpr(*frame.columns, f"explode(sequence(_first, least({times}, _first + {chunk_rows - 1}))) AS copy_no")
     )
+    copies = f"explode(sequence(_first, least({times}, _first + {chunk_rows - 1}))) AS copy_no"
+    return few.unionByName(many).selectExpr(*frame.columns, copies)

@@ -17,7 +17,7 @@ def master_workbooks(master: DataFrame) -> DataFrame:
 
 def month_workbooks(months: DataFrame) -> DataFrame:
     """The month rows in separate workbooks for each month label."""
-    return build_workbooks(months, BY_MONTH_LABEL["label"], CELL_ID, _LABELS)
+    return build_workbooks(months, f"'month-' || {BY_MONTH_LABEL['label']}", CELL_ID, _LABELS)
 
 
 def run_export(spark: SparkSession, master: str, months: str, target: str) -> None:
