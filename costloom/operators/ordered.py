@@ -100,7 +100,9 @@ def split_window(frame: DataFrame, group: Sequence[str], order: Sequence[str], *
         .selectExpr(*in_slice, *aliased(carries), f"count(*) OVER ({across} {_ALL}) AS _slices")
         .where("_slices > 1")
     )
-    return lookup_join(sliced, F.broadcast(carried), in_slice).selectExpr(*frame.columns, *aliased(results))
+    # One task per slice. Hashing the slice numbers would give some tasks several and others none.
+    by_slice = sliced.repartitionById(sliced.rdd.getNumPartitions() + 1, "_slice")
+    return lookup_join(by_slice, F.broadcast(carried), in_slice).selectExpr(*frame.columns, *aliased(results))
 
 
 def lower_median(frame: DataFrame, group: Sequence[str], value: str, weight: str = "1") -> DataFrame:
