@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.money import AMOUNT_TYPE, as_total, ratio, total
+from costloom.functions.money import AMOUNT_TYPE, as_total, ratio, total, whole_quotient
 from costloom.functions.sql import all_present, named
 from costloom.layouts import BUDGET, CREDIT, DEBIT, LEDGER_COLUMNS, ROW_ID
 from costloom.operators.joins import lookup_join, nearby_pairs
@@ -85,11 +85,12 @@ def monetary_unit_sample(
     lines: DataFrame, start: Decimal = Decimal(250_000), interval: Decimal = Decimal(500_000)
 ) -> DataFrame:
     """The lines at which the running debit, in file and row order, passes `start` and each further `interval`."""
-    if start <= 0 or interval <= 0:
-        raise ValueError("start and interval must be positive")
+    if any(amount <= 0 or amount * 100 % 1 for amount in (start, interval)):
+        raise ValueError("start and interval must be positive amounts in whole cents")
 
     def points_up_to(amount: str) -> str:
-        return f"if({amount} < {start:f}, 0L, ({amount} - {start:f}) div {interval:f} + 1)"
+        further_points = whole_quotient(f"({amount} - {start:f}) * 100", f"{interval * 100:f}")
+        return f"if({amount} < {start:f}, 0L, 1 + {further_points})"
 
     debits = checkpoint(lines.select(*ROW_ID, "invoice_no", DEBIT)).where(f"{DEBIT} > 0")
     return (

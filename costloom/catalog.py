@@ -2,7 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +16,11 @@ from costloom.streaming import queries as streaming
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def ready_made_queries(*more_modules: ModuleType) -> dict[str, Query]:
+def ready_made_queries() -> dict[str, Query]:
     """The public functions of the `queries` modules. Each takes a session and a data folder."""
     return {
         name: function
-        for module in (sources, plans, ledger, reports, audit, streaming, models, *more_modules)
+        for module in (sources, plans, ledger, reports, audit, streaming, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -59,6 +59,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-actuals": loads.run_actuals_load,
     "replace-period": ledger_table.replace_period,
     "purge": ledger_table.run_purge,
+    "compact": ledger_table.compact_ledger,
     "compare": run_comparison,
     "suggest-accounts": run_suggestions,
     "forecast": run_forecast,

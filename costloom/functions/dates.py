@@ -30,19 +30,22 @@ _DAY_FIRST = "[0-9]{2}/[0-9]{2}/" + _YEAR
 _NAMED_MONTH = "[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}"
 
 
-def _named_month(text: str) -> str:
-    branches = (f"WHEN {text} RLIKE '(?i){name}' THEN {number}" for number, name in enumerate(MONTH_ABBREVIATIONS, 1))
-    return f"CASE {' '.join(branches)} END"
+def month_number(label: str) -> str:
+    """The month from 1 to 12 that a label names, else null.
 
+    A label is such a number, or holds a month's abbreviation anywhere and in any case. Of several
+    abbreviations the earliest in the calendar wins, so 'dec/jan' is January.
+    """
+    named = " ".join(
+        f"WHEN contains(lower({label}), '{name.lower()}') THEN {number}"
+        for number, name in enumerate(MONTH_ABBREVIATIONS, 1)
+    )
+    return f"CASE {named} WHEN {matches(label, _MONTH_NUMBER)} THEN try_cast({strip(label)} AS int) END"
 
-def parse_month(label: str, year: int = PLAN_YEAR) -> str:
-    """The first day in `year` of the month that a label names, else null.
 
-    A label is a number from 1 to 12, or holds a month's abbreviation anywhere and in any case. Of
-    several abbreviations the earliest in the calendar wins, so 'dec/jan' is January.
-    """
-    number = f"if({matches(label, _MONTH_NUMBER)}, try_cast({strip(label)} AS int), {_named_month(label)})"
-    return f"make_date({year:d}, {number}, 1)"
+def parse_month(label: str, year: int = PLAN_YEAR) -> str:
+    """The first day in `year` of the label's `month_number`, whatever year the label itself names."""
+    return f"make_date({year:d}, {month_number(label)}, 1)"
 
 
 def period_parts(label: str) -> dict[str, str]:

@@ -50,6 +50,11 @@ def total(amount: str) -> str:
     return as_total(f"sum({amount})")
 
 
+def whole_quotient(dividend: str, divisor: str) -> str:
+    """Integer division of whole decimals. It is done in 64 bits where they fit, which is many times quicker."""
+    return f"coalesce(try_cast({dividend} AS bigint) div try_cast({divisor} AS bigint), ({dividend}) div ({divisor}))"
+
+
 def ratio(part: str, whole: str) -> str:
     """`part` divided by `whole` as a double; null unless `whole` is positive."""
     return f"CASE WHEN {whole} > 0 THEN double({part}) / double({whole}) END"

@@ -73,6 +73,5 @@ def fingerprint(columns: Sequence[str]) -> tuple[str, str]:
 
 
 def words(text: str) -> str:
-    """An array of the text's runs of two or more letters, with ASCII letters in lower case."""
-    lowered = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    return f"regexp_extract_all({lowered}, {literal(_WORD)}, 0)"
+    """An array of the text's runs of two or more letters, in lower case."""
+    return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 0)"

@@ -10,7 +10,8 @@ _TEXTS = [column for column in EXTRACT_COLUMNS if column not in ("posting_date",
 
 DATA_ROWS = f"""
 SELECT * FROM (
-    SELECT file_id, row_no, {", ".join(f"c{cell.position} AS {cell.column}" for cell in LEDGER_CELLS)} FROM ledger_sheet)
+    SELECT file_id, row_no, {", ".join(f"c{cell.position} AS {cell.column}" for cell in LEDGER_CELLS)}
+    FROM ledger_sheet)
 WHERE row_no > 12 AND coalesce({_CELLS}) IS NOT NULL"""
 
 
@@ -80,9 +81,10 @@ SELECT *, sum(debit - credit) OVER (PARTITION BY file_id ORDER BY batch_no) AS r
     FROM ({JUDGED_ROWS}) GROUP BY ALL)"""
 
 RESENT_FILE_DETECTION = f"""
+WITH lines AS (SELECT file_id, to_json([{_CELLS}])::VARCHAR AS line FROM ({DATA_ROWS}))
 SELECT file_id, data_rows, min(file_id) OVER same AS original_file_id, count(*) OVER same AS copies,
     original_file_id <> file_id AS is_resent
-FROM (SELECT file_id, count(*) AS data_rows, list_sort(list([{_CELLS}])) AS held FROM ({DATA_ROWS}) GROUP BY 1)
+FROM (SELECT file_id, count(*) AS data_rows, string_agg(line ORDER BY line) AS held FROM lines GROUP BY 1)
 WINDOW same AS (PARTITION BY held)"""
 
 EXACT_DISTINCT_COUNTS = f"""
@@ -113,7 +115,8 @@ SELECT count(*) AS processed_rows, count(*) FILTER (NOT rejected) AS accepted_ro
     if(processed_rows = 0, 0, 100 * accepted_rows / processed_rows) AS success_rate,
     {total(DEBIT)} AS total_debit, {total(CREDIT)} AS total_credit, total_debit - total_credit AS balance,
     {total(f"if(rejected, 0, {DEBIT})")} AS loaded_debit, {total(f"if(rejected, 0, {CREDIT})")} AS loaded_credit,
-    (SELECT count(*) FROM loaded) AS table_rows, (SELECT count(*) FROM loaded WHERE period_label LIKE '%25') AS year_rows
+    (SELECT count(*) FROM loaded) AS table_rows,
+    (SELECT count(*) FROM loaded WHERE period_label LIKE '%25') AS year_rows
 FROM ({JUDGED_ROWS})"""
 
 LEDGER_APPEND_RESUME = f"""

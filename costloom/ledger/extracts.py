@@ -8,6 +8,7 @@ from costloom.functions.dates import parse_timestamp, period_parts
 from costloom.functions.money import amount_out_of_range, stored_amount
 from costloom.functions.numbers import longer_when_repaired, repair_code
 from costloom.functions.sql import aliased, any_of, any_present, computed_once, listed, names_that_hold
+from costloom.functions.text import fingerprint
 from costloom.layouts import (
     CREDIT,
     DEBIT,
@@ -36,6 +37,9 @@ CLEANED = {
     **{column: stored_amount(column) for column in AMOUNTS},
 }
 
+# Equal for data rows whose 17 raw cells are equal.
+LINE_FINGERPRINT = dict(zip(("line_low", "line_high"), fingerprint(EXTRACT_COLUMNS), strict=True))
+
 
 def data_rows(sheet: DataFrame, leading_rows: int = LEDGER_HEADER_ROW) -> DataFrame:
     """The rows below banner and header that have a loaded cell: file, row number and those 17 cells.
@@ -91,7 +95,7 @@ def rejected_rows(rows: DataFrame, lengths: Lengths = LEDGER_LENGTHS) -> DataFra
 
 def offending_cells(rejected: DataFrame) -> DataFrame:
     """One row for each cell that is a reason in `rejected_rows`, with its position in the sheet."""
-    cells = listed(f"{cell.position}, '{cell.column}', '{_reason(cell.column)}', {cell.column}" for cell in LEDGER_CELLS)
+    cells = listed(f"{position}, '{column}', '{_reason(column)}', {column}" for position, _, column in LEDGER_CELLS)
     return (
         rejected.selectExpr("*", f"stack({len(LEDGER_CELLS)}, {cells}) AS (cell_no, column_name, reason, raw_text)")
         .where("array_contains(reasons, concat(column_name, ': ', reason))")

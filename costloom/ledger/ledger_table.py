@@ -12,7 +12,7 @@ from costloom.layouts import CREDIT, DEBIT, LEDGER_COLUMNS, LEDGER_HEADER_ROW, R
 from costloom.ledger.extracts import CLEANED, accepted_lines, data_rows
 from costloom.operators.repeat import repeat_rows
 from costloom.session import materialize
-from costloom.sources.store import Table
+from costloom.sources.store import ROWS, Layout, Table
 from costloom.sources.tables import read_table
 
 REMOVED = "removed"
@@ -23,7 +23,7 @@ def period_folder(period_sort: str) -> str:
     return f"if({is_period(period_sort)}, {period_sort}, 'other')"
 
 
-BY_PERIOD = {"period": period_folder("period_sort")}
+BY_PERIOD = Layout({"period": period_folder("period_sort")})
 
 
 def folders_of(rows: DataFrame, period_sort: str = "period_sort") -> list[str]:
@@ -80,7 +80,7 @@ def count_copies(ledger: DataFrame) -> DataFrame:
 def purge_copies(table: Table, counted: DataFrame) -> LineTotals:
     """Keep one of each line of `counted`, move the others to the `removed` part, and total those."""
     change = table.begin()
-    change.replace(counted.drop("copies"), by=BY_PERIOD)
+    change.replace(counted.drop("copies"), by=BY_PERIOD.gathered())
     removed = change.append(repeat_rows(counted, "copies - 1").drop("copies", "copy_no"), REMOVED)
     change.commit()
     return LineTotals.of(removed)
@@ -90,3 +90,16 @@ def run_purge(spark: SparkSession, target: str) -> LineTotals:
     """Rewrite the ledger at `target` without exact repeats, and report what was removed."""
     table = Table(spark, target)
     return purge_copies(table, count_copies(table.read()))
+
+
+def compact_ledger(spark: SparkSession, target: str, period: str | None = None) -> None:
+    """Rewrite the small files that many appends leave as few large ones, in one period's folder or in all.
+
+    The quarantine and the table's other parts are rewritten with them.
+    """
+    table, partitions = Table(spark, target), None if period is None else [period]
+    change = table.begin()
+    change.replace(table.read(partitions=partitions), by=BY_PERIOD.gathered(), partitions=partitions)
+    for part in table.parts.keys() - {ROWS}:
+        change.replace(table.read(part).hint("rebalance"), part)
+    change.commit()

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from costloom.functions.money import total
 from costloom.functions.sketches import distinct_sketch
 from costloom.functions.sql import listed, named
-from costloom.functions.text import fingerprint, is_blank
-from costloom.layouts import CREDIT, DEBIT, EXTRACT_COLUMNS, LEDGER_CELLS, LEDGER_HEADER_ROW
-from costloom.ledger.extracts import CLEANED, HAS_LOADED_CELL, is_rejected
+from costloom.functions.text import is_blank
+from costloom.layouts import CREDIT, DEBIT, LEDGER_CELLS, LEDGER_HEADER_ROW
+from costloom.ledger.extracts import CLEANED, HAS_LOADED_CELL, LINE_FINGERPRINT, is_rejected
 from costloom.operators.joins import lookup_join
 from costloom.operators.ordered import running_sum, split_window
 from costloom.session import checkpoint
@@ -84,15 +84,15 @@ def batch_totals(rows: DataFrame, batch_rows: int = BATCH_ROWS, leading_rows: in
     return split_window(batches, ["file_id"], ["batch_no"], running_balance=running_sum("debit - credit"))
 
 
-def resent_files(rows: DataFrame) -> DataFrame:
-    """Per file with data: the earliest file that holds the same rows the same number of times.
+def resent_files(fingerprints: DataFrame) -> DataFrame:
+    """From each data row's file_id and `LINE_FINGERPRINT`: the earliest file with the same rows as each file.
 
-    Adding up the rows' 128-bit fingerprints gives a signature that ignores their order, and that tasks
-    can compute piece by piece however large the file is.
+    Adding up the rows' 128-bit fingerprints gives a signature that ignores their order but not their
+    repeats, and that tasks can compute piece by piece however large the file is.
     """
-    low, high = (f"sum(CAST({half} AS decimal(28,0)))" for half in fingerprint(EXTRACT_COLUMNS))
-    files = checkpoint(rows.groupBy("file_id").agg(*named(data_rows="count(*)", low=low, high=high)))
-    signature = ["data_rows", "low", "high"]
+    sums = {half: f"sum(CAST({half} AS decimal(28,0)))" for half in LINE_FINGERPRINT}
+    files = checkpoint(fingerprints.groupBy("file_id").agg(*named(data_rows="count(*)", **sums)))
+    signature = ["data_rows", *sums]
     originals = files.groupBy(*signature).agg(*named(original_file_id="min(file_id)", copies="count(*)"))
     return lookup_join(files, originals, signature, "inner").selectExpr(
         "file_id", "data_rows", "original_file_id", "copies", "original_file_id <> file_id AS is_resent"

@@ -71,15 +71,13 @@ def ledger_distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 def resent_file_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each extract repeats the content of an earlier one."""
-    return profiles.resent_files(_data_rows(spark, folder))
+    return profiles.resent_files(_data_rows(spark, folder).selectExpr("file_id", *aliased(extracts.LINE_FINGERPRINT)))
 
 
 def ledger_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store accepted and rejected rows apart, and list every cell that keeps a row out of the ledger."""
-    rows = _data_rows(spark, folder)
     change = Table(spark, scratch_folder(spark, "split")).begin()
-    change.replace(extracts.accepted_lines(rows))
-    change.replace(extracts.rejected_rows(rows), REJECTS)
+    loads.stage_traced_lines(change, _data_rows(spark, folder))
     return extracts.offending_cells(change.commit().read(REJECTS))
 
 

@@ -58,8 +58,10 @@ def train(ledger: DataFrame) -> DataFrame:
 def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Each data row's stated account beside the suggested one and its probability."""
     odds = "exp(if(score > 600, 600, score))"
+    # If the model is small enough to be broadcast, this shuffle of single rows is the only one.
     return (
-        rows.selectExpr(*ROW_ID, "account_code", f"explode({_CLUES}) AS clue")
+        rows.repartition(*ROW_ID)
+        .selectExpr(*ROW_ID, "account_code", f"explode({_CLUES}) AS clue")
         .join(model, "clue", "left")
         .where("account IS NOT NULL OR clue = ''")
         .groupBy(*ROW_ID, "account_code", "account")
@@ -89,7 +91,7 @@ def run_suggestions(spark: SparkSession, source: str, model: str, target: str) -
     """Train on the ledger in folder `source`, save the `model`, and store suggestions for its extracts."""
     ledger, sheet = read_table(spark, source, "ledger_lines"), read_table(spark, source, "ledger_sheet")
     saved = save_table(train(spread(ledger)), model)
-    stored = save_table(suggest(spread(data_rows(sheet)), saved), target)
+    stored = save_table(suggest(data_rows(sheet), saved), target)
     stated, agreeing = stored.selectExpr(
         "count(stated_account)", "count_if(stated_account = suggested_account)"
     ).collect()[0]

@@ -1,14 +1,14 @@
 """Matching each posting to the planned activity that it most likely pays for.
 
-A posting is compared with the monthly amounts of its own budget's plan lines. A match scores
+A posting is compared with what its own budget's plan lines have planned for its month, or for any month
+if they have nothing for that one. A match scores
 
     the rarity of the rarest word that posting and activity share (0 if they share none)
-    + SAME_MONTH_BONUS if the amount was planned for the posting's month
     - AMOUNT_PENALTY times the distance between the logarithms of the two amounts.
 
-Among plan amounts with the same word and month, the nearest amount scores best. So it is enough to sort
-each such block by amount and look at a posting's two neighbours. That finds the exact best match
-without pairing all postings of a budget with all of its plan lines.
+Among planned amounts with the same word and month, the nearest scores best. So it is enough to sort each
+such block by amount and look at a posting's two neighbours. That finds the exact best match without
+pairing all postings of a budget with all of its plan lines.
 """
 
 from pyspark.sql import DataFrame
@@ -20,28 +20,14 @@ from costloom.layouts import BUDGET, PLAN_YEAR
 from costloom.operators.joins import lookup_join
 from costloom.operators.ordered import following, previous, split_window
 from costloom.reports.budget import BUDGET_KEY, ledger_side, plan_side
-from costloom.session import checkpoint
+from costloom.session import checkpoint, materialize
 
-SAME_MONTH_BONUS = 2.0
 AMOUNT_PENALTY = 0.25
 
 _POSTING_TEXTS = ("invoice_no", "description", "line_description")
-
-
-def _with_words(rows: DataFrame, text: str) -> DataFrame:
-    """A row per distinct word, and one for the empty word that everything shares."""
-    return rows.selectExpr("*", f"explode(array_union({words(text)}, array(''))) AS word")
-
-
-def _word_rarity(activities: DataFrame) -> DataFrame:
-    """Per budget: the empty word and the words that tell its plan lines apart, with their rarity."""
-    counts = checkpoint(activities.groupBy(*BUDGET, "word").agg(*named(lines="count(DISTINCT running_code)")))
-    budgets = counts.where("word = ''").selectExpr(*BUDGET, "lines AS all_lines")
-    return (
-        lookup_join(counts, budgets, BUDGET, "inner")
-        .where("word = '' OR lines < all_lines")
-        .selectExpr(*BUDGET, "word", "ln(all_lines / lines) AS rarity")
-    )
+_WORD = (*BUDGET, "word")
+_BLOCK = (*_WORD, "block_month")
+_SIZE = "ln(1 + abs(double(amount))) AS size"
 
 
 def match_activities(expense: DataFrame, ledger: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
@@ -49,29 +35,19 @@ def match_activities(expense: DataFrame, ledger: DataFrame, year: int = PLAN_YEA
 
     The match is null only where the budget has no plan line with a positive amount.
     """
-    planned = checkpoint(
-        plan_side(expense.where("running_code IS NOT NULL"), year, running_code="running_code", name="activity_name")
-        .groupBy(*BUDGET_KEY, "running_code")
-        .agg(*named(amount=total("planned"), name="coalesce(max(name), '')"))
-        .where("amount > 0")
-    )
-    postings = checkpoint(
+    lines = checkpoint(_plan_lines(expense, year)).selectExpr("*", _each_word("name"))
+    distinct_postings = checkpoint(
         ledger_side(ledger, year, **{text: text for text in _POSTING_TEXTS})
         .groupBy(*BUDGET_KEY, *_POSTING_TEXTS, *named(amount=as_total("spent")))
         .agg(*named(line_count="count(*)"))
     )
-    # Numbering stored rows, unlike shuffled ones, gives the same numbers when a task runs again.
-    postings = checkpoint(postings.selectExpr("*", "monotonically_increasing_id() AS posting_id"))
-
-    activities = _with_words(planned, "name").select(*BUDGET_KEY, "word", "amount", "running_code")
-    mentions = _with_words(postings, "concat_ws(' ', description, line_description)")
-    points = lookup_join(
-        activities.unionByName(mentions.select(*BUDGET_KEY, "word", "amount", "posting_id"), allowMissingColumns=True),
-        _word_rarity(activities),
-        [*BUDGET, "word"],
-        "inner",
-    )
-    return postings.join(_best_neighbours(points), "posting_id", "left").selectExpr(
+    # Stored rows keep their order, unlike shuffled ones, so they get the same numbers on every read.
+    postings = distinct_postings.selectExpr("*", "monotonically_increasing_id() AS posting_id")
+
+    wanted = checkpoint(_posting_points(postings, _vocabulary(lines)))
+    offered = _plan_points(lines, wanted)
+    best = _best_neighbours(wanted.unionByName(offered, allowMissingColumns=True))
+    return postings.join(best, "posting_id", "left").selectExpr(
         *BUDGET_KEY,
         *_POSTING_TEXTS,
         "amount AS net_amount",
@@ -83,27 +59,70 @@ def match_activities(expense: DataFrame, ledger: DataFrame, year: int = PLAN_YEA
     )
 
 
-def _best_neighbours(points: DataFrame) -> DataFrame:
-    """`posting_id` and its `best` match. Each point stands in the block of its month and in that of any month."""
-    blocks = checkpoint(
-        points.selectExpr(
-            "* EXCEPT (amount)", "ln(1 + abs(double(amount))) AS size", "explode(array(budget_month, NULL)) AS block"
-        )
+def _each_word(text: str) -> str:
+    """A row per distinct word, and one for the empty word that everything shares."""
+    return f"explode(array_union({words(text)}, array(''))) AS word"
+
+
+def _plan_lines(expense: DataFrame, year: int) -> DataFrame:
+    """One row per plan line, with its up to twelve positive monthly amounts in `plans`."""
+    return (
+        plan_side(expense.where("running_code IS NOT NULL"), year, running_code="running_code", name="activity_name")
+        .groupBy(*BUDGET_KEY, "running_code")
+        .agg(*named(amount="sum(planned)", name="max(name)"))
+        .where("amount > 0")
+        .groupBy(*BUDGET, "running_code")
+        .agg(*named(name="coalesce(max(name), '')", plans=f"collect_list(struct(running_code, budget_month, {_SIZE}))"))
+    )
+
+
+def _vocabulary(lines: DataFrame) -> DataFrame:
+    """Per budget: the empty word and those that tell its lines apart, with their rarity and its planned months."""
+    months = "aggregate(plans, 0, (bits, plan) -> bits | shiftleft(1, month(plan.budget_month)))"
+    counts = lines.groupBy(*BUDGET, "word").agg(*named(lines="count(*)"))
+    each_once = lines.where("word = ''")
+    budgets = each_once.groupBy(*BUDGET).agg(*named(all_lines="count(*)", month_bits=f"bit_or({months})"))
+    return materialize(
+        lookup_join(counts, budgets, BUDGET, "inner")
+        .where("word = '' OR lines < all_lines")
+        .selectExpr(*BUDGET, "word", "ln(all_lines / lines) AS rarity", "month_bits")
+    )
+
+
+def _posting_points(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each posting in the block of each of its words. A null `block_month` stands for any month."""
+    text = "concat_ws(' ', description, line_description)"
+    mentions = postings.selectExpr("*", _SIZE).selectExpr("*", _each_word(text))
+    return (
+        lookup_join(mentions, vocabulary, _WORD, "inner")
+        .selectExpr("*", "if(getbit(month_bits, month(budget_month)) = 1, budget_month, NULL) AS block_month")
+        .select(*_BLOCK, "size", "rarity", "posting_id")
+    )
+
+
+def _plan_points(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each planned amount in those of its blocks that hold a posting."""
+    blocks = wanted.select(*_BLOCK).distinct().groupBy(*_WORD).agg(*named(blocks="collect_list(struct(block_month))"))
+    return (
+        lookup_join(lines, blocks, _WORD, "inner")
+        .selectExpr("*", "inline(blocks)")
+        .selectExpr("*", "explode(plans) AS plan")
+        .where("block_month IS NULL OR block_month = plan.budget_month")
+        .select(*_BLOCK, "plan.size", "plan")
     )
-    plan = "if(posting_id IS NULL, struct(size, running_code, budget_month), NULL)"
+
+
+def _best_neighbours(points: DataFrame) -> DataFrame:
+    """`posting_id` and its `best` match among the planned amounts next to it in any of its blocks."""
     neighbours = split_window(
-        blocks,
-        [*BUDGET, "word", "block"],
-        ["size", "posting_id", "running_code", "budget_month"],
-        below=previous(plan),
-        above=following(plan),
+        points, _BLOCK, ["size", "posting_id", "plan"], below=previous("plan"), above=following("plan")
     )
-    score = f"rarity + if(block IS NULL, 0, {SAME_MONTH_BONUS}D) - {AMOUNT_PENALTY}D * abs(size - plan.size)"
-    match = f"struct({score} AS match_score, plan.running_code, plan.budget_month AS planned_month, word)"
+    score = f"rarity - {AMOUNT_PENALTY}D * abs(size - near.size)"
+    match = f"struct({score} AS match_score, near.running_code, near.budget_month AS planned_month, word)"
     return (
         neighbours.where("posting_id IS NOT NULL")
-        .selectExpr("*", "explode(array(below, above)) AS plan")
-        .where("plan IS NOT NULL")
+        .selectExpr("*", "explode(array(below, above)) AS near")
+        .where("near IS NOT NULL")
         .groupBy("posting_id")
         .agg(*named(best=f"max({match})"))
     )

@@ -57,7 +57,8 @@ def train(ledger: DataFrame, model: str) -> Table:
     change = Table(ledger.sparkSession, model).begin()
     # Every value gets half a sighting extra, so a value seen n times is 2n + 1 times as likely as a new one.
     contexts = change.replace(
-        counts.groupBy("aspect", "context").agg(*named(surprise_if_new=f"ln(2 * sum(seen) + 1) - ({entropy})")), CONTEXTS
+        counts.groupBy("aspect", "context").agg(*named(surprise_if_new=f"ln(2 * sum(seen) + 1) - ({entropy})")),
+        CONTEXTS,
     )
     change.replace(
         lookup_join(counts, contexts, ["aspect", "context"], "inner").selectExpr(

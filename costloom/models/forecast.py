@@ -69,7 +69,8 @@ def forecast(ledger: DataFrame, last_closed: date = LAST_CLOSED, horizon: int =
     return (
         lookup_join(budgets, seasons(history, months), ["account_code"])
         .selectExpr("*", f"{levels} AS levels")
-        .selectExpr("*", f"explode(transform(sequence(1, {horizon:d}), n -> add_months({closed}, n))) AS forecast_month")
+        .selectExpr("*", f"explode(sequence(1, {horizon:d})) AS ahead")
+        .selectExpr("*", f"add_months({closed}, ahead) AS forecast_month")
         .selectExpr(
             *BUDGET,
             "forecast_month",

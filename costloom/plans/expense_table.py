@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 from costloom.functions.sql import aliased
 from costloom.plans.reshape import derived_measures
-from costloom.sources.store import Table
+from costloom.sources.store import Layout, Table
 
-BY_PLAN_MONTH = {"month": "coalesce(string(plan_month), 'none')"}
+BY_PLAN_MONTH = Layout({"month": "coalesce(string(plan_month), 'none')"})
 
 
 def republish_month(spark: SparkSession, target: str, month: date) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.layouts import PLAN_FIELDS
-from costloom.plans.reshape import BY_MONTH_LABEL, CELL_ID
+from costloom.plans.reshape import CELL_ID, LABEL_AS_NAME
 from costloom.sources.store import Table
 from costloom.sources.workbooks import build_workbooks, save_workbooks
 
@@ -17,7 +17,7 @@ def master_workbooks(master: DataFrame) -> DataFrame:
 
 def month_workbooks(months: DataFrame) -> DataFrame:
     """The month rows in separate workbooks for each month label."""
-    return build_workbooks(months, f"'month-' || {BY_MONTH_LABEL['label']}", CELL_ID, _LABELS)
+    return build_workbooks(months, f"'month-' || {LABEL_AS_NAME}", CELL_ID, _LABELS)
 
 
 def run_export(spark: SparkSession, master: str, months: str, target: str) -> None:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.functions.dates import parse_month
+from costloom.functions.dates import month_number
 from costloom.functions.numbers import parse_number
 from costloom.functions.sql import aliased, listed, literal
 from costloom.layouts import (
@@ -18,7 +18,8 @@ from costloom.layouts import (
     grid_cells,
 )
 from costloom.operators.joins import lookup_join
-from costloom.sources.store import Table
+from costloom.session import spread
+from costloom.sources.store import Layout, Table
 from costloom.sources.tables import read_table
 
 CELL_ID = (*ROW_ID, "cell_no")
@@ -29,10 +30,10 @@ SHARE_PERCENT = {"ratio_plan_mc": 0.05, "ratio_result_mc": 0.03, "ratio_plan_ass
 
 # One folder per label, grouped by the month it means. The label itself stays in the data, and the hash
 # keeps 'Apr' and 'APR', or 'a/b' and 'a:b', apart on every file system.
-BY_MONTH_LABEL = {
-    "month": f"coalesce(substr(string({parse_month('month_label')}), 6, 2), 'unknown')",
-    "label": "concat(regexp_replace(left(month_label, 30), '[^A-Za-z0-9-]', '_'), '-', hex(xxhash64(month_label)))",
-}
+LABEL_AS_NAME = "concat(regexp_replace(left(month_label, 30), '[^A-Za-z0-9-]', '_'), '-', hex(xxhash64(month_label)))"
+BY_MONTH_LABEL = Layout(
+    {"month": f"coalesce(string({month_number('month_label')}), 'unknown')", "label": LABEL_AS_NAME}
+).gathered()
 
 _LINE_CELLS = {field.cell: f"c{position}" for position, field in enumerate(LINE_FIELDS, 1)}
 _LONG_COLUMNS = (*CELL_ID, *_LINE_CELLS, "month_label")
@@ -110,7 +111,7 @@ def run_reshape(spark: SparkSession, source: str, master: str, months: str) -> R
     """
     sheet = read_table(spark, source, "plan_sheet")
     master_change, months_change = Table(spark, master).begin(), Table(spark, months).begin()
-    stored_master = master_change.replace(master_rows(sheet))
+    stored_master = master_change.replace(master_rows(spread(sheet)))
     stored_months = months_change.replace(month_rows(stored_master), by=BY_MONTH_LABEL)
     master_change.commit()
     months_change.commit()

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import parse_month
-from costloom.functions.numbers import parse_number, reads_as_infinite
-from costloom.functions.sql import aliased, any_of, listed, named
-from costloom.functions.text import clean_text, is_filled
+from costloom.functions.numbers import is_finite, parse_number
+from costloom.functions.sql import aliased, all_present, any_of, computed_once, listed, named
+from costloom.functions.text import clean_text
 from costloom.layouts import EXPENSE_COLUMNS, MEASURES, PLAN_KEY, PLAN_YEAR, ROW_ID
 from costloom.operators.joins import lookup_join
 from costloom.plans.checks import required_columns
@@ -46,11 +46,9 @@ def usable_rows(rows: DataFrame, year: int = PLAN_YEAR, **more: str) -> DataFram
         "account_code": clean_text("account_code", KEY_CODE_LENGTH),
     }
     measures = {name: parse_number(name) for name in MEASURES}
-    return (
-        rows.where(f"{is_filled('department_code')} AND {is_filled('account_code')}")
-        .where(f"{key['plan_month']} IS NOT NULL AND NOT {any_of(map(reads_as_infinite, MEASURES))}")
-        .selectExpr(*ROW_ID, *aliased(key | measures | more))
-    )
+    infinite = any_of(f"NOT {is_finite(name)}" for name in MEASURES)
+    cleaned = rows.selectExpr(*ROW_ID, computed_once(key | measures | more))
+    return cleaned.where(f"{all_present(PLAN_KEY)} AND NOT {infinite}")
 
 
 def winning_rows(usable: DataFrame, order: Sequence[str] = ROW_ID) -> DataFrame:

@@ -145,7 +145,10 @@ def rephase(
         fitted.selectExpr("cost_center_code", "cells", "posexplode(months) AS (place, planned)")
         .where("planned > 0")
         .selectExpr(
-            "cost_center_code", f"make_date({year:d}, place + 1, 1) AS budget_month", "planned", "cells[place] AS rephased"
+            "cost_center_code",
+            f"make_date({year:d}, place + 1, 1) AS budget_month",
+            "planned",
+            "cells[place] AS rephased",
         )
     )
 

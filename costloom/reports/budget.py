@@ -134,7 +134,9 @@ def largest_overspends(expense: DataFrame, ledger: DataFrame, top: int = 3, year
         .where("variance > 0")
         .selectExpr("*", f"row_number() OVER ({ranking}) AS rank_no")
         .where(f"rank_no <= {top:d}")
-        .select("budget_month", "cost_center_code", "rank_no", "account_code", "variance", "top_supplier", "supplier_spent")
+        .select(
+            "budget_month", "cost_center_code", "rank_no", "account_code", "variance", "top_supplier", "supplier_spent"
+        )
     )
 
 
@@ -147,7 +149,10 @@ def target_attainment(expense: DataFrame, ledger: DataFrame, first_month: int =
         .groupBy("cost_center_code", "budget_month")
         .agg(
             *named(
-                planned=total("planned"), spent=total("spent"), saving_target=total("target"), plan_rows="count(planned)"
+                planned=total("planned"),
+                spent=total("spent"),
+                saving_target=total("target"),
+                plan_rows="count(planned)",
             )
         )
         .where("plan_rows > 0")

@@ -11,7 +11,8 @@ _CODES = f"{text('cost_center_code', 20)} AS cost_center_code, {text('account_co
 _USED = "year(budget_month) = 2025 AND cost_center_code IS NOT NULL AND account_code IS NOT NULL"
 
 BOOKED_LINES = f"""
-SELECT *, {booked_month("period_sort")} AS booked_month, {NET} AS net FROM ledger_lines WHERE booked_month IS NOT NULL"""
+SELECT *, {booked_month("period_sort")} AS booked_month, {NET} AS net
+FROM ledger_lines WHERE booked_month IS NOT NULL"""
 
 
 def _plan(rows: str = "expense") -> str:
@@ -215,7 +216,8 @@ WINDOW ranking AS (ORDER BY net_amount DESC, supplier_code)"""
 SUPPLIER_IDENTITY_GROUPS = f"""
 WITH RECURSIVE spellings AS (SELECT code, spelled, sum(net) AS net FROM ({_SUPPLIER_LINES}) GROUP BY ALL),
 links AS (
-    SELECT DISTINCT a.code, b.code AS other FROM spellings AS a JOIN spellings AS b USING (spelled) WHERE spelled <> ''),
+    SELECT DISTINCT a.code, b.code AS other
+    FROM spellings AS a JOIN spellings AS b USING (spelled) WHERE spelled <> ''),
 reach(supplier_code, code) AS (
     SELECT DISTINCT code, code FROM spellings UNION SELECT supplier_code, other FROM reach JOIN links USING (code))
 SELECT supplier_code, min(code) AS group_code, count(DISTINCT code) AS group_size, sum(net) AS group_net
@@ -229,7 +231,8 @@ pairs AS (
     SELECT a.spelled AS name_a, b.spelled AS name_b,
         array_to_string(list_distinct(split(name_a || name_b, '')), '') AS letters,
         array_to_string([chr(n::INT) FOR n IN range(1, 128)], '') AS bytes
-    FROM spellings AS a JOIN spellings AS b ON a.spelled < b.spelled AND abs(length(a.spelled) - length(b.spelled)) <= 2)
+    FROM spellings AS a JOIN spellings AS b
+        ON a.spelled < b.spelled AND abs(length(a.spelled) - length(b.spelled)) <= 2)
 SELECT name_a, name_b,
     levenshtein(translate(name_a, letters, bytes), translate(name_b, letters, bytes))::INT AS edit_distance
 FROM pairs WHERE edit_distance <= 2"""

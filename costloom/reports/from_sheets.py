@@ -5,16 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import is_period, parse_month
-from costloom.layouts import PLAN_YEAR
-from costloom.ledger.extracts import accepted_lines, data_rows, rejected_rows
+from costloom.functions.sql import computed_once, listed
+from costloom.layouts import BUDGET, PLAN_YEAR, ROW_ID
+from costloom.ledger.extracts import AMOUNTS, LINE_FINGERPRINT, clean_columns, data_rows, is_rejected, rejected_rows
 from costloom.ledger.profiles import resent_files
 from costloom.operators.joins import lookup_join
 from costloom.plans.reshape import master_rows
 from costloom.reports.budget import HAS_CODES, SPENDING_COLUMNS, compare
-from costloom.session import materialize
-from costloom.sources.store import REJECTS, Table
+from costloom.session import materialize, spread
+from costloom.sources.store import REJECTS, Layout, Table
 from costloom.sources.tables import read_table
 
+BY_BUDGET_MONTH = Layout({"month": "string(budget_month)"}).gathered()
+
 
 @dataclass(frozen=True)
 class ComparisonResult:
@@ -31,25 +34,44 @@ def run_comparison(spark: SparkSession, source: str, target: str, year: int = PL
     Extracts that were sent again count once.
     """
     plan = materialize(
-        master_rows(read_table(spark, source, "plan_sheet")).selectExpr(
+        master_rows(spread(read_table(spark, source, "plan_sheet"))).selectExpr(
             f"{parse_month('month_label', year)} AS plan_month",
             "department_code AS cost_center_code",
             "account_code",
             "plan_amount",
         )
     )
-    rows = data_rows(read_table(spark, source, "ledger_sheet"))
-    resent = materialize(resent_files(rows).where("is_resent").select("file_id"))
-    first_deliveries = lookup_join(accepted_lines(rows, columns=SPENDING_COLUMNS), resent, ["file_id"], "left_anti")
-    ledger = materialize(first_deliveries.select(*SPENDING_COLUMNS))
+    ledger, rejected = _read_extracts(data_rows(read_table(spark, source, "ledger_sheet")))
 
     change = Table(spark, target).begin()
-    change.replace(compare(plan, ledger, year), by={"month": "string(budget_month)"})
-    rejected = change.replace(rejected_rows(rows), REJECTS)
-    change.commit()
+    change.replace(compare(plan, ledger, year), by=BY_BUDGET_MONTH)
+    change.replace(rejected, REJECTS)
     return ComparisonResult(
-        rejected.count(), _count_unplaced(plan, "plan_month IS NOT NULL"), _count_unplaced(ledger, is_period("period_sort"))
+        change.commit().count(REJECTS),
+        _count_unplaced(plan, "plan_month IS NOT NULL"),
+        _count_unplaced(ledger, is_period("period_sort")),
+    )
+
+
+def _read_extracts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines of first deliveries, and all rejected rows, from a single scan of the wide rows."""
+    narrow = materialize(
+        rows.selectExpr("*", computed_once({"rejected": is_rejected()}))
+        .selectExpr("*", computed_once(LINE_FINGERPRINT))
+        .selectExpr(
+            *ROW_ID,
+            *LINE_FINGERPRINT,
+            "period_label",
+            *BUDGET,
+            *AMOUNTS,
+            "rejected",
+            f"if(rejected, struct({listed(rows.columns)}), NULL) AS whole_row",
+        )
     )
+    resent = materialize(resent_files(narrow).where("is_resent").select("file_id"))
+    accepted = lookup_join(narrow.where("NOT rejected"), resent, ["file_id"], "left_anti")
+    rejected = narrow.where("rejected").selectExpr("inline(array(whole_row))")
+    return clean_columns(accepted, *SPENDING_COLUMNS), rejected_rows(rejected)
 
 
 def _count_unplaced(rows: DataFrame, has_month: str) -> int:

@@ -33,7 +33,7 @@ def process_attainment(expense: DataFrame) -> DataFrame:
 def wide_plan(expense: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
     """One row per plan line with its twelve months side by side; a month without rows is null."""
     keys = (*BUDGET, "running_code")
-    months = {f"m{month:02d}": f"CAST(sum(if(month = {month}, cents, NULL)) AS {TOTAL_TYPE})" for month in MONTH_NUMBERS}
+    months = {f"m{n:02d}": f"CAST(sum(if(month = {n}, cents, NULL)) AS {TOTAL_TYPE})" for n in MONTH_NUMBERS}
     names = list(months)
 
     def subtotal(columns: list[str]) -> str:

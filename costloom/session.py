@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.errors import JobError
 from costloom.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
+SMALL_INPUT_TASKS = 8
 
 # Results never depend on these; they suit long loads with skewed keys and large streaming state.
 DEFAULT_SETTINGS = {
@@ -35,10 +39,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Before heavy work per row: deal a scan of very few tasks out over the cores. Others stay as they are."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() * 4 <= cores else frame
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Before heavy work per row: deal a small input out over several tasks, by `keys` if given.
+
+    A few megabytes of Parquet hold many rows but are read by one task. Larger input is left as it is.
+    """
+    if frame._jdf.queryExecution().analyzed().stats().sizeInBytes() > SMALL_INPUT_BYTES:
+        return frame
+    return frame.repartition(min(frame.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_TASKS), *keys)
+
+
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at the same time, so that one fills the cores that the other leaves idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 def shared_folder(spark: SparkSession) -> str:

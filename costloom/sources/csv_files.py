@@ -19,6 +19,7 @@ ID_FROM_NAME = """coalesce(try_cast(substring_index(_metadata.file_name, '.', 1)
 
 _RECORD = r'\G(?:\A\x{FEFF})?+(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
 _CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+_NEXT_CELL = r'\G(?!\z)(?:"((?:[^"]++|"")*+)"|([^,]*+))(,|\z)'
 _WELL_QUOTED = rf"^{_CELL}(?:,{_CELL})*+\r?\z"
 
 
@@ -83,7 +84,10 @@ def _records_from_lines(lines: DataFrame, file_id: str) -> DataFrame:
 def parse_grid(records: DataFrame, width: int) -> DataFrame:
     """The first `width` cells of each record as text columns c0, c1, ... Empty text reads as null."""
     schema = listed(f"{cell} string" for cell in grid_cells(width))
-    cells = f"""from_csv(record, '{schema}', map('escape', '"'))"""
+    # Spark's parser ends a record at an unquoted U+FFFF, so the rare record with one gets all cells quoted.
+    all_quoted = f"""regexp_replace(record, {literal(_NEXT_CELL)}, '"$1$2"$3')"""
+    record = f"if(contains(record, {literal(chr(0xFFFF))}), {all_quoted}, record)"
+    cells = f"""from_csv({record}, '{schema}', map('escape', '"'))"""
     # Unpacking with a generator keeps later filters from being pushed down and parsing once per cell.
     return records.selectExpr(*ROW_ID, f"inline(array({cells}))")
 

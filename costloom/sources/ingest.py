@@ -11,7 +11,7 @@ from costloom.session import materialize
 from costloom.sources.csv_files import ID_FROM_NAME, header_width, parse_grid, read_records
 from costloom.sources.files import FileSystem
 from costloom.sources.sheets import header_labels, label_report, labelled_rows
-from costloom.sources.store import REJECTS, Table
+from costloom.sources.store import REJECTS, Layout, Table
 from costloom.sources.workbooks import WorkbookSheets, workbook_files
 
 LABELS = "labels"
@@ -111,7 +111,7 @@ def run_ingest(
         listing = listing.selectExpr("*", "CAST(NULL AS array<string>) AS header_labels")
 
     registry = Table(spark, f"{target}/source_files").begin()
-    listed_files = registry.replace(listing, by={"kind": "file_kind"}, partitions=[kind])
+    listed_files = registry.replace(listing, by=Layout({"kind": "file_kind"}), partitions=[kind])
     registry.commit()
     table = change.commit()
     return IngestResult(listed_files.count(), table.count(REJECTS), table.count())

@@ -14,6 +14,7 @@ files are never altered or removed, so a reader keeps a consistent view while a
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple
 
@@ -28,6 +29,24 @@ ROWS = "rows"
 REJECTS = "rejects"
 
 
+class Layout(NamedTuple):
+    """How rows are spread over folders.
+
+    `levels` maps folder levels to the SQL expressions that name a row's folder. The first level is the
+    row's partition; its values must be plain, non-null text from a small range, such as months.
+
+    Each task writes a file into every folder it has rows for. That needs no shuffle, and suits rows
+    that mostly come folder by folder.
+    """
+
+    levels: Mapping[str, str]
+    gather: bool = False
+
+    def gathered(self) -> "Layout":
+        """For mixed rows: shuffle first, so that a small folder gets one file and a large one several of even size."""
+        return self._replace(gather=True)
+
+
 class Folder(NamedTuple):
     """Parquet files of one partition, or of any partitions if `partition` is None.
 
@@ -68,8 +87,15 @@ class Table:
                 self.parts[name] = Part(StructType.fromJson(part["schema"]), folders)
 
     def _latest_version(self) -> int:
-        names = self.files.names(f"{self.location}/commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Versions are consecutive, so a binary search finds the last without listing a long history."""
+
+        def is_unused(version: int) -> bool:
+            return not self.files.exists(self.commit_file(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def commit_file(self, version: int) -> str:
         """Where commit `version` is recorded."""
@@ -119,17 +145,13 @@ class Table:
 
 
 class Change:
-    """Writes that no reader sees before `commit`. A change that is never committed has no effect.
-
-    `by` maps folder levels to the SQL expressions that name a row's folder. The first level is the
-    row's partition; its values must be plain, non-null text from a small range, such as months.
-    """
+    """Writes that no reader sees before `commit`. A change that is never committed has no effect."""
 
     def __init__(self, base: Table):
         self.base = base
         self._parts = dict(base.parts)
 
-    def append(self, frame: DataFrame, part: str = ROWS, by: Mapping[str, str] | None = None) -> DataFrame:
+    def append(self, frame: DataFrame, part: str = ROWS, by: Layout | None = None) -> DataFrame:
         """Add rows to `part`, and return them as read back from the written files."""
         self._merged_schema(part, frame.schema)
         written = Part(frame.schema, self._write(frame, f"{part}/{uuid.uuid4().hex}", by))
@@ -137,11 +159,7 @@ class Change:
         return self.base.scan(written)
 
     def replace(
-        self,
-        frame: DataFrame,
-        part: str = ROWS,
-        by: Mapping[str, str] | None = None,
-        partitions: Collection[str] | None = None,
+        self, frame: DataFrame, part: str = ROWS, by: Layout | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Put `frame` in the place of exactly the rows that `Table.read(part, partitions)` gives."""
         if part in self._parts:
@@ -182,18 +200,18 @@ class Change:
             raise JobError(f"{self.base.location} holds {stored.simpleString()}, not {schema.simpleString()}")
         return wide
 
-    def _write(self, frame: DataFrame, path: str, by: Mapping[str, str] | None) -> list[Folder]:
+    def _write(self, frame: DataFrame, path: str, by: Layout | None) -> list[Folder]:
         location = f"{self.base.location}/{path}"
-        if not by:
+        if by is None:
             frame.write.parquet(location)
             return [Folder(path)]
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        frame.selectExpr("*", *aliased(by)).hint("rebalance", *by).write.partitionBy(*by).parquet(location)
+        placed = frame.selectExpr("*", *aliased(by.levels))
+        (placed.hint("rebalance", *by.levels) if by.gather else placed).write.partitionBy(*by.levels).parquet(location)
         names = [name for name in self.base.files.names(location) if "=" in name]
         return [Folder(f"{path}/{name}", name.partition("=")[2]) for name in names]
 
 
-def save_table(frame: DataFrame, location: str, by: Mapping[str, str] | None = None) -> DataFrame:
+def save_table(frame: DataFrame, location: str, by: Layout | None = None) -> DataFrame:
     """Make `frame` the rows of the table at `location`, all or nothing, and return them as stored."""
     change = Table(frame.sparkSession, location).begin()
     stored = change.replace(frame, by=by)

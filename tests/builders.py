@@ -54,7 +54,8 @@ def read_rows(folder: str | Path, name: str) -> list[dict]:
 def extract_row(file_id: int, row_no: int, debit: str = "10", **cells: str) -> dict:
     """A row of a ledger extract, with cells given by their ledger names."""
     cells = {"period_label": "Apr-25", DEBIT: debit, **cells}
-    return {"file_id": file_id, "row_no": row_no} | {f"c{cell.position}": cells.get(cell.column) for cell in LEDGER_CELLS}
+    by_position = {f"c{cell.position}": cells.get(cell.column) for cell in LEDGER_CELLS}
+    return {"file_id": file_id, "row_no": row_no, **by_position}
 
 
 def ledger_line(period: str = "202504", debit: object = 10, credit: object = None, **columns: object) -> dict:

@@ -29,7 +29,10 @@ def test_distinct_counts_per_period(spark, odd_folder):
 
 def test_large_distinct_counts(spark):
     rows = spark.range(300_000).selectExpr(
-        "'Apr-25' AS period_label", "string(id) AS invoice_no", "'' AS supplier_code", "string(NULL) AS cost_center_code"
+        "'Apr-25' AS period_label",
+        "string(id) AS invoice_no",
+        "'' AS supplier_code",
+        "string(NULL) AS cost_center_code",
     )
     assert_close_counts(rows_of(distinct_estimates(rows)), [("Apr-25", 300_000, 300_000, 1, 0)], exact_columns=2)
 
@@ -60,6 +63,7 @@ def test_quantiles_are_real_debits_near_the_right_rank(spark, odd_folder):
 
 
 def test_quantiles_of_many_debits_too_large_for_doubles(spark):
-    lines = spark.range(200_000).selectExpr("'A' AS account_code", f"CAST({10**15} + id * 0.03 AS decimal(18,2)) {DEBIT}")
+    debit = f"CAST({10**15} + id * 0.03 AS decimal(18,2)) AS {DEBIT}"
+    lines = spark.range(200_000).selectExpr("'A' AS account_code", debit)
     (row,) = rows_of(debit_quantiles(lines))
     assert_close_quantiles(row, [10**15 + step * Decimal("0.03") for step in range(200_000)])

@@ -25,7 +25,8 @@ from tests.odd_data import TEXTS
 def test_csv_records_survive_in_whole_and_in_split_files(spark, configure, tmp_path, whole_file_bytes):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     chance, expected = random.Random(1), []
-    for file_id, (records, ending, encoding) in enumerate([(120, "\r\n", "utf-8-sig"), (3, "\r\n", "utf-8-sig"), (60, "\n", "utf-8")]):
+    files = [(120, "\r\n", "utf-8-sig"), (3, "\r\n", "utf-8-sig"), (60, "\n", "utf-8")]
+    for file_id, (records, ending, encoding) in enumerate(files):
         rows = [chance.choices([*TEXTS, "long\n" * 400] if records > 3 else TEXTS, k=3) for _ in range(records)]
         with open(tmp_path / f"{file_id}.csv", "w", newline="", encoding=encoding) as file:
             csv.writer(file, lineterminator=ending).writerows(rows)
@@ -38,7 +39,8 @@ def test_csv_records_survive_in_whole_and_in_split_files(spark, configure, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("name", "content", "message"), [("1.csv", 'a,5" pipe\nb,6" pipe\n', "unbalanced quote"), ("x.csv", "a", "file name")]
+    ("name", "content", "message"),
+    [("1.csv", 'a,5" pipe\nb,6" pipe\n', "unbalanced quote"), ("x.csv", "a", "file name")],
 )
 def test_csv_that_would_lose_rows_stops_the_job(spark, tmp_path, name, content, message):
     (tmp_path / name).write_text(content)
@@ -50,7 +52,8 @@ def test_labelled_csv_follows_each_files_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("Plan,Remark,Month,Plan\n007,note,Jan,second\n,only unknown,,\n")
     (tmp_path / "2.csv").write_text("Month,PLAN\n Feb ,5\n")
     rows, report = read_labelled_csv(spark, str(tmp_path))
-    assert sorted(rows.select("file_id", "month_label", "plan_amount").collect()) == [(1, "Jan", "007"), (2, " Feb ", None)]
+    cells = rows.select("file_id", "month_label", "plan_amount")
+    assert sorted(cells.collect()) == [(1, "Jan", "007"), (2, " Feb ", None)]
     findings = report.selectExpr("file_id", "unknown_labels", "array_contains(missing_labels, 'Plan')")
     assert sorted(findings.collect()) == [(1, ["Remark"], False), (2, ["PLAN"], True)]
 
@@ -61,7 +64,7 @@ def test_exported_csv_reads_back_exactly(spark, tmp_path):
     assert_same_rows(rows_of(export_csv(frame, str(tmp_path / "out"))), rows)
 
 
-def workbook_as_a_spreadsheet_saves_it(sheet_name: str = PLAN_SHEET_NAME, ending: str = "</sheetData></worksheet>") -> bytes:
+def saved_workbook(sheet_name: str = PLAN_SHEET_NAME, ending: str = "</sheetData></worksheet>") -> bytes:
     parts = {
         "xl/workbook.xml": f"""<workbook xmlns="urn:main" xmlns:r="urn:links"><sheets>
             <sheet name="Notes" r:id="a"/><sheet name="{sheet_name}" r:id="b"/></sheets></workbook>""",
@@ -85,9 +88,10 @@ def workbook_as_a_spreadsheet_saves_it(sheet_name: str = PLAN_SHEET_NAME, ending
 
 
 def test_workbook_cells_and_failures(spark, tmp_path):
-    good = workbook_as_a_spreadsheet_saves_it()
-    bad = [good[:200], b"", workbook_as_a_spreadsheet_saves_it(ending="<row>"), workbook_as_a_spreadsheet_saves_it("Other")]
-    folder = write_tables(tmp_path, plan_workbooks=[{"file_id": n, "file_bytes": b} for n, b in enumerate([good, *bad])])
+    good = saved_workbook()
+    bad = [good[:200], b"", saved_workbook(ending="<row>"), saved_workbook("Other")]
+    workbooks = [{"file_id": file_id, "file_bytes": content} for file_id, content in enumerate([good, *bad])]
+    folder = write_tables(tmp_path, plan_workbooks=workbooks)
     assert sorted(plan_workbook_read(spark, folder).collect()) == [
         (0, 3, 1, " a & b\r\n"),
         (0, 3, 3, "bold plain"),
@@ -95,12 +99,13 @@ def test_workbook_cells_and_failures(spark, tmp_path):
         (0, 7, 27, "#REF!"),
         (0, 8, 0, "inline"),
     ]
-    reasons = {file_id: re.match(r"\w+", reason)[0] for file_id, reason in plan_workbook_failures(spark, folder).collect()}
+    failures = plan_workbook_failures(spark, folder).collect()
+    reasons = {file_id: re.match(r"\w+", reason)[0] for file_id, reason in failures}
     assert reasons == {1: "damaged", 2: "damaged", 3: "damaged", 4: "no"}
 
 
 def test_no_damaged_byte_raises_anything_but_unreadable():
-    good = workbook_as_a_spreadsheet_saves_it()
+    good = saved_workbook()
     for place in range(len(good)):
         for byte in (1, 12, 14, 255):
             try:
@@ -117,7 +122,9 @@ def test_workbooks_reshape_like_the_sheets_they_were_made_from(spark, odd_folder
     folder = write_tables(
         tmp_path,
         plan_sheet=[
-            {"file_id": file_id, "row_no": n, **row} for file_id, rows in sheets.items() for n, row in enumerate(rows, 1)
+            {"file_id": file_id, "row_no": row_no, **row}
+            for file_id, rows in sheets.items()
+            for row_no, row in enumerate(rows, 1)
         ],
         plan_workbooks=[
             {"file_id": file_id, "file_bytes": xlsx.workbook_bytes((row.values() for row in rows), PLAN_SHEET_NAME)}

@@ -83,7 +83,8 @@ def test_replacing_a_period_leaves_the_others_as_they_are(spark, tmp_path, targe
     lines = [ledger_line(period, 1) for period in ("202503", "202504", "202504", "2025", None)]
     save_table(frame_of(spark, "ledger_lines", lines), target, ledger_table.BY_PERIOD)
     march = Table(spark, target).read(partitions=["202503"]).inputFiles()
-    source = write_tables(tmp_path, ledger_sheet=[extract_row(1, 13, "7"), extract_row(1, 14, "8", period_label="x-25")])
+    rows = [extract_row(1, 13, "7"), extract_row(1, 14, "8", period_label="x-25")]
+    source = write_tables(tmp_path, ledger_sheet=rows)
     replaced = [ledger_table.replace_period(spark, source, target, period) for period in ("202503", "202504", "2025")]
     assert replaced == [False, True, True]
     totals = ledger_table.period_totals(Table(spark, target).read()).selectExpr("period_sort", "int(debit)")
@@ -97,3 +98,13 @@ def test_purging_moves_copies_aside_and_a_second_purge_finds_none(spark, target)
     assert ledger_table.run_purge(spark, target) == ledger_table.LineTotals(2, Decimal(10), Decimal(2))
     assert ledger_table.run_purge(spark, target).line_count == 0
     assert (Table(spark, target).count(), Table(spark, target).count(ledger_table.REMOVED)) == (2, 2)
+
+
+def test_compacting_merges_files_and_keeps_all_rows(spark, tmp_path, target):
+    source = write_tables(tmp_path, ledger_sheet=[extract_row(1, 13), extract_row(2, 13), extract_row(2, 14, "inf")])
+    loads.run_resumable_append(spark, source, target, commits=2)
+    before = Table(spark, target)
+    ledger_table.compact_ledger(spark, target)
+    after = Table(spark, target)
+    assert (len(before.read().inputFiles()), len(after.read().inputFiles())) == (2, 1)
+    assert_same_rows(rows_of(loads.totals_per_file(after)), rows_of(loads.totals_per_file(before)))

@@ -13,7 +13,7 @@ from costloom.catalog import ready_made_queries
 from costloom.layouts import DEBIT
 from costloom.ledger.extracts import data_rows
 from costloom.models import account_suggestion, anomalies, phasing
-from costloom.models.activity_matching import AMOUNT_PENALTY, SAME_MONTH_BONUS, match_activities
+from costloom.models.activity_matching import AMOUNT_PENALTY, match_activities
 from costloom.models.forecast import forecast, run_forecast
 from costloom.reports.queries import budget_vs_actual
 from costloom.sources.store import Table
@@ -43,11 +43,15 @@ def test_no_suggestion_without_labels(spark):
 
 @pytest.mark.parametrize(
     ("name", "valid"),
-    [("account_code_suggestion", "confidence BETWEEN 0 AND 1"), ("posting_anomaly_scores", "anomaly_score BETWEEN 0 AND 99")],
+    [
+        ("account_code_suggestion", "confidence BETWEEN 0 AND 1"),
+        ("posting_anomaly_scores", "anomaly_score BETWEEN 0 AND 99"),
+    ],
 )
 def test_every_odd_row_is_scored_once(spark, odd_folder, name, valid):
     expected = data_rows(read_table(spark, odd_folder, "ledger_sheet")).selectExpr("file_id", "row_no", "true")
-    assert_same_rows(rows_of(QUERIES[name](spark, odd_folder).selectExpr("file_id", "row_no", valid)), rows_of(expected))
+    scored = QUERIES[name](spark, odd_folder).selectExpr("file_id", "row_no", valid)
+    assert_same_rows(rows_of(scored), rows_of(expected))
 
 
 def test_planted_anomalies_stand_out_for_the_right_reason(spark, sample_folder, tmp_path):
@@ -76,7 +80,8 @@ def test_forecast_beats_both_baselines_on_the_held_out_quarter(spark, sample_fol
 
 def test_open_months_never_change_a_forecast(spark, odd_folder):
     ledger = read_table(spark, odd_folder, "ledger_lines")
-    whole, closed = (rows_of(forecast(lines).drop("actual_net")) for lines in (ledger, ledger.where("period_sort < '202510'")))
+    whole = rows_of(forecast(ledger).drop("actual_net"))
+    closed = rows_of(forecast(ledger.where("period_sort < '202510'")).drop("actual_net"))
     assert_same_rows(whole, closed)
     assert all(math.isfinite(row[3]) for row in whole)
 
@@ -103,7 +108,8 @@ def test_cluster_distances_are_measured_from_the_members_mean(spark, odd_folder)
     result = QUERIES["plan_phasing_clusters"](spark, odd_folder).toPandas().merge(profiles)
     shares = result[list(phasing.SHARES)]
     assert len(result) == len(profiles)
-    assert np.allclose(((shares - shares.groupby(result.cluster_no).transform("mean")) ** 2).sum(axis=1), result.squared_distance)
+    centres = shares.groupby(result.cluster_no).transform("mean")
+    assert np.allclose(((shares - centres) ** 2).sum(axis=1), result.squared_distance)
 
 
 def test_identical_profiles_form_one_cluster(spark):
@@ -121,16 +127,19 @@ def test_activity_matching_finds_the_best_of_all_pairs(spark):
         for (code, month), amount in plan.items()
     ]
     ledger = [
-        ledger_line(f"2025{n % 12 + 1:02d}", chance.randint(-50, 9000), description=" ".join(chance.sample(vocabulary, n % 3)))
+        ledger_line(
+            f"2025{n % 12 + 1:02d}", chance.randint(-50, 9000), description=" ".join(chance.sample(vocabulary, n % 3))
+        )
         for n in range(200)
     ]
     ledger += [ledger_line(account_code="unplanned")] * 2
 
     def score(row, code: str, month: int) -> float:
         shared = set(row.description.split()) & set(names[code])
-        rarity = max((math.log(len(names) / sum(word in name for name in names.values())) for word in shared), default=0)
+        fewest_lines = min((sum(word in name for name in names.values()) for word in shared), default=len(names))
+        rarity = math.log(len(names) / fewest_lines)
         gap = abs(math.log1p(abs(row.net_amount)) - math.log1p(plan[code, month]))
-        return rarity + SAME_MONTH_BONUS * (month == row.budget_month.month) - AMOUNT_PENALTY * gap
+        return rarity - AMOUNT_PENALTY * gap
 
     matches = match_activities(frame_of(spark, "expense", expense), frame_of(spark, "ledger_lines", ledger)).collect()
     assert sum(row.line_count * row.net_amount for row in matches) == sum(line[DEBIT] for line in ledger)
@@ -138,7 +147,9 @@ def test_activity_matching_finds_the_best_of_all_pairs(spark):
         if row.account_code == "unplanned":
             assert (row.line_count, row.running_code) == (2, None)
         else:
-            assert row.match_score == pytest.approx(max(score(row, *cell) for cell in plan))
+            candidates = [cell for cell in plan if cell[1] == row.budget_month.month] or list(plan)
+            assert (row.running_code, row.planned_month.month) in candidates
+            assert row.match_score == pytest.approx(max(score(row, *cell) for cell in candidates))
             assert row.match_score == pytest.approx(score(row, row.running_code, row.planned_month.month))
 
 

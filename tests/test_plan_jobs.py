@@ -52,7 +52,8 @@ def test_reshape_gives_each_label_its_own_folder_and_a_rerun_replaces_them(spark
     master, months = str(tmp_path / "master"), str(tmp_path / "months")
     run_reshape(spark, write_tables(tmp_path / "old", plan_sheet=wide_sheet(1, ["1"])), master, months)
     labels = ["04", "4", "Apr", "APR", "a/b", "a:b", "x" * 999, "", None]
-    result = run_reshape(spark, write_tables(tmp_path / "new", plan_sheet=wide_sheet(2, ["50"], labels)), master, months)
+    source = write_tables(tmp_path / "new", plan_sheet=wide_sheet(2, ["50"], labels))
+    result = run_reshape(spark, source, master, months)
     stored = Table(spark, months).read()
     assert result == ReshapeResult(master_rows=12, month_rows=7)
     assert_same_rows(rows_of(stored.select("month_label", "target_reduction")), [(label, 5.0) for label in labels[:7]])
@@ -99,7 +100,8 @@ def test_upsert_updates_every_match_inserts_once_and_leaves_other_months_alone(s
 
 
 def test_upsert_without_usable_rows_commits_nothing(spark, tmp_path, expense):
-    source = write_tables(tmp_path, month_sheet=[long_row(1, 2, month_label="13")], source_files=[delivered(1, "month")])
+    rows = [long_row(1, 2, month_label="13")]
+    source = write_tables(tmp_path, month_sheet=rows, source_files=[delivered(1, "month")])
     assert not run_upsert(spark, source, expense).succeeded
     assert Table(spark, expense).version == 1
 

@@ -6,11 +6,11 @@ import pytest
 
 from costloom.errors import ConcurrentCommit, JobError
 from costloom.session import CHECKPOINT_SETTING, scratch_folder
-from costloom.sources.store import REJECTS, Table, save_table
+from costloom.sources.store import REJECTS, Layout, Table, save_table
 from costloom.sources.tables import adopt_table, read_table, working_copy
 from tests.builders import expense_row, write_tables
 
-BY_PARITY = {"parity": "string(id % 2)"}
+BY_PARITY = Layout({"parity": "string(id % 2)"})
 
 
 def ids(frame) -> list[int]:
@@ -41,6 +41,13 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert Table(spark, str(tmp_path)).marks == {"writer": 1}
 
 
+def test_the_latest_commit_is_found_in_a_history_of_any_length(spark, tmp_path):
+    for version in range(20):
+        table = Table(spark, str(tmp_path))
+        assert table.version == version
+        table.begin().commit()
+
+
 def test_replacing_a_partition_keeps_other_files_and_older_versions(spark, tmp_path):
     save_table(spark.range(6), str(tmp_path), BY_PARITY)
     before = Table(spark, str(tmp_path))
