@@ -14,36 +14,33 @@ BOOKED_LINES = f"""
 SELECT *, {booked_month("period_sort")} AS booked_month, {NET} AS net
 FROM ledger_lines WHERE booked_month IS NOT NULL"""
 
-
-def _plan(rows: str = "expense") -> str:
-    return f"""SELECT * FROM (
-        SELECT * REPLACE ({_CODES}), date_trunc('month', plan_month)::DATE AS budget_month,
-            coalesce({cents("plan_amount")}, 0) AS amount FROM {rows}) WHERE {_USED}"""
-
-
-def _spending(rows: str = "ledger_lines") -> str:
-    return f"""SELECT * FROM (
-        SELECT * REPLACE ({_CODES}), {booked_month("period_sort")} AS budget_month, {NET} AS amount FROM {rows})
-        WHERE {_USED}"""
-
-
-def _comparison(plan: str, spending: str) -> str:
-    return f"""
-    SELECT {_KEY}, coalesce(p.amount, 0) AS planned, coalesce(s.amount, 0) AS spent, spent - planned AS variance,
-        CASE WHEN p.amount IS NULL THEN 'unbudgeted' WHEN s.amount IS NULL THEN 'unspent'
-            WHEN variance > 0 THEN 'over' ELSE 'within' END AS budget_status
-    FROM (SELECT {_KEY}, sum(amount) AS amount FROM ({plan}) GROUP BY ALL) AS p
-    FULL JOIN (SELECT {_KEY}, sum(amount) AS amount FROM ({spending}) GROUP BY ALL) AS s USING ({_KEY})"""
-
-
-BUDGET_VS_ACTUAL = _comparison(_plan(), _spending())
-
-BUDGET_VS_ACTUAL_FROM_SHEETS = _comparison(
-    _plan(f"""(SELECT *, department_code AS cost_center_code, {month("month_label")} AS plan_month
-        FROM ({PLAN_MASTER_EXPORT}))"""),
-    _spending(f"""(SELECT * FROM ({ACCEPTED_LINES}) JOIN ({RESENT_FILE_DETECTION}) USING (file_id)
-        WHERE NOT is_resent)"""),
-)
+_PLAN = f"""
+SELECT * FROM (
+    SELECT * REPLACE ({_CODES}), date_trunc('month', plan_month)::DATE AS budget_month,
+        coalesce({cents("plan_amount")}, 0) AS amount
+    FROM expense)
+WHERE {_USED}"""
+
+_SPENDING = f"""
+SELECT * FROM (
+    SELECT * REPLACE ({_CODES}), {booked_month("period_sort")} AS budget_month, {NET} AS amount FROM ledger_lines)
+WHERE {_USED}"""
+
+BUDGET_VS_ACTUAL = f"""
+SELECT {_KEY}, coalesce(p.amount, 0) AS planned, coalesce(s.amount, 0) AS spent, spent - planned AS variance,
+    CASE WHEN p.amount IS NULL THEN 'unbudgeted' WHEN s.amount IS NULL THEN 'unspent'
+        WHEN variance > 0 THEN 'over' ELSE 'within' END AS budget_status
+FROM (SELECT {_KEY}, sum(amount) AS amount FROM ({_PLAN}) GROUP BY ALL) AS p
+FULL JOIN (SELECT {_KEY}, sum(amount) AS amount FROM ({_SPENDING}) GROUP BY ALL) AS s USING ({_KEY})"""
+
+BUDGET_VS_ACTUAL_FROM_SHEETS = f"""
+WITH master AS MATERIALIZED ({PLAN_MASTER_EXPORT}),
+labels AS (SELECT month_label, max({month("month_label")}) AS plan_month FROM master GROUP BY 1),
+expense AS (SELECT *, department_code AS cost_center_code FROM master JOIN labels USING (month_label)),
+accepted AS MATERIALIZED ({ACCEPTED_LINES}),
+deliveries AS MATERIALIZED ({RESENT_FILE_DETECTION}),
+ledger_lines AS (SELECT * FROM accepted JOIN deliveries USING (file_id) WHERE NOT is_resent)
+{BUDGET_VS_ACTUAL}"""
 
 BUDGET_BURN_TO_DATE = f"""
 WITH compared AS ({BUDGET_VS_ACTUAL}),
@@ -73,7 +70,7 @@ FROM ({BUDGET_VS_ACTUAL}) GROUP BY {_BUDGET}"""
 TOP_OVERSPENDS = f"""
 WITH best AS (
     SELECT {_KEY}, supplier_code AS top_supplier, sum(amount) AS supplier_spent
-    FROM ({_spending()}) WHERE supplier_code IS NOT NULL GROUP BY {_KEY}, supplier_code
+    FROM ({_SPENDING}) WHERE supplier_code IS NOT NULL GROUP BY {_KEY}, supplier_code
     QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY supplier_spent DESC, supplier_code) = 1)
 SELECT budget_month, cost_center_code,
     (row_number() OVER (PARTITION BY budget_month, cost_center_code ORDER BY variance DESC, account_code))::INT
@@ -88,7 +85,7 @@ SELECT cost_center_code, budget_month, planned, spent, saving_target, planned -
 FROM (SELECT cost_center_code, budget_month, sum(planned) AS planned, sum(spent) AS spent
     FROM ({BUDGET_VS_ACTUAL}) GROUP BY ALL)
 JOIN (SELECT cost_center_code, budget_month, {total(cents("target_reduction"))} AS saving_target
-    FROM ({_plan()}) GROUP BY ALL) USING (cost_center_code, budget_month)
+    FROM ({_PLAN}) GROUP BY ALL) USING (cost_center_code, budget_month)
 WHERE budget_month >= DATE '2025-07-01'"""
 
 ACTIVITY_SPEND_ALLOCATION = f"""
@@ -97,7 +94,7 @@ WITH shares AS (
         pennies * (plan_weight * 100)::HUGEINT AS claim,
         (sum(plan_weight) OVER (PARTITION BY {_KEY}) * 100)::HUGEINT AS whole
     FROM ({BUDGET_VS_ACTUAL}) LEFT JOIN (
-        SELECT {_KEY}, running_code, sum(amount) AS plan_weight FROM ({_plan()})
+        SELECT {_KEY}, running_code, sum(amount) AS plan_weight FROM ({_PLAN})
         WHERE running_code IS NOT NULL GROUP BY ALL HAVING plan_weight > 0) USING ({_KEY})
     WHERE spent <> 0),
 ranked AS (
@@ -223,18 +220,19 @@ reach(supplier_code, code) AS (
 SELECT supplier_code, min(code) AS group_code, count(DISTINCT code) AS group_size, sum(net) AS group_net
 FROM reach JOIN spellings USING (code) GROUP BY 1"""
 
-# DuckDB's edit distance counts bytes, so each pair is first rewritten with one byte per code point.
+# DuckDB's edit distance counts bytes, so a pair that isn't ASCII is rewritten with one byte per code point.
+_ONE_BYTE_EACH = """array_to_string(list_distinct(split(name_a || name_b, '')), ''),
+    array_to_string([chr(n::INT) FOR n IN range(1, 128)], '')"""
+
 SUPPLIER_NAME_NEAR_MATCHES = f"""
 WITH spellings AS (
     SELECT DISTINCT {name("supplier_name")} AS spelled FROM ledger_lines WHERE length(spelled) >= 8),
 pairs AS (
-    SELECT a.spelled AS name_a, b.spelled AS name_b,
-        array_to_string(list_distinct(split(name_a || name_b, '')), '') AS letters,
-        array_to_string([chr(n::INT) FOR n IN range(1, 128)], '') AS bytes
-    FROM spellings AS a JOIN spellings AS b
+    SELECT a.spelled AS name_a, b.spelled AS name_b FROM spellings AS a JOIN spellings AS b
         ON a.spelled < b.spelled AND abs(length(a.spelled) - length(b.spelled)) <= 2)
 SELECT name_a, name_b,
-    levenshtein(translate(name_a, letters, bytes), translate(name_b, letters, bytes))::INT AS edit_distance
+    if(strlen(name_a || name_b) = length(name_a || name_b), levenshtein(name_a, name_b),
+        levenshtein(translate(name_a, {_ONE_BYTE_EACH}), translate(name_b, {_ONE_BYTE_EACH})))::INT AS edit_distance
 FROM pairs WHERE edit_distance <= 2"""
 
 EXACT_SUPPLIERS_TO_DATE = f"""
