@@ -21,7 +21,7 @@ from costloom.models.forecast import run_forecast
 from costloom.plans import cycle, expense_table, export, refresh, reshape, upsert
 from costloom.reports.from_sheets import run_comparison
 from costloom.session import build_session
-from costloom.sources.database import run_publish
+from costloom.sources.database import run_list_columns, run_publish
 from costloom.sources.ingest import run_ingest
 from costloom.sources.store import save_table
 from costloom.sources.tables import adopt_table
@@ -44,6 +44,7 @@ def run_query(spark: SparkSession, name: str, source: str, target: str | None =
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "ingest": run_ingest,
+    "list-columns": run_list_columns,
     "adopt": adopt_table,
     "reshape": reshape.run_reshape,
     "export-workbooks": export.run_export,

@@ -1,7 +1,8 @@
 """Suggesting the account of a posting from its wording, supplier and cost centre.
 
-The model is naive Bayes over those clues. It has a row per clue and account, so it grows with the
-suppliers and cost centres; it is therefore trained by aggregation, kept as a table and applied by a join.
+The model is naive Bayes. It starts from how the posting's cost centre spreads over accounts, and each
+word and the supplier are clues that make some accounts likelier. The model grows with the suppliers and
+cost centres, so it is trained by aggregation, kept as a table and applied by joins.
 """
 
 from dataclasses import dataclass
@@ -14,64 +15,86 @@ from costloom.layouts import ROW_ID
 from costloom.ledger.extracts import data_rows
 from costloom.operators.joins import lookup_join
 from costloom.session import checkpoint, spread
-from costloom.sources.store import save_table
+from costloom.sources.store import Table, save_table
 from costloom.sources.tables import read_table
 
+CENTRES = "centres"
+
 # A clue counts for an account if it makes the account this much likelier, and at least this likely.
 MIN_LIFT = 2
 MIN_SHARE = 0.03
 
+# Each clue starts with this many imagined postings, spread like all postings, so that a rare one is weak.
+IMAGINED_POSTINGS = 10
+
+# How often a cost centre books to just any account rather than to one of its own.
+STRAY_SHARE = 0.01
+
+_CENTRE = f"{strip('cost_center_code')} AS centre"
+_WORDS = words("concat_ws(' ', description, line_description)")
+
 # Every posting has the empty clue, so that clue's counts are the accounts' overall counts.
-_CLUES = f"""concat({words("concat_ws(' ', description, line_description)")}, array(
-    '', 'supplier ' || {strip("supplier_code")},
-    'supplier ' || coalesce({strip("supplier_code")}, 'none') || ' at ' || {strip("cost_center_code")}))"""
+_EACH_CLUE = f"explode(concat({_WORDS}, array('', 'supplier ' || {strip('supplier_code')}))) AS clue"
+
+
+def train(ledger: DataFrame, model: str) -> Table:
+    """Save at `model` the weight of each clue for each account, and each centre's `share` of its accounts."""
+    lines = ledger.where(f"NOT {is_blank('account_code')}").selectExpr(
+        f"{strip('account_code')} AS account", _CENTRE, "description", "line_description", "supplier_code"
+    )
+    used = checkpoint(lines.groupBy("centre", "account").agg(*named(lines="count(*)")))
+    sizes = used.groupBy("centre").agg(*named(all_lines="sum(lines)"))
+    shares = lookup_join(used, sizes, ["centre"], "inner").selectExpr("centre", "account", "lines / all_lines AS share")
+
+    change = Table(ledger.sparkSession, model).begin()
+    change.replace(_clue_weights(lines))
+    change.replace(shares, CENTRES)
+    return change.commit()
 
 
-def train(ledger: DataFrame) -> DataFrame:
-    """The model: `clue`, `account`, the account's `prior` share, and the log of the clue's lift as `weight`.
+def _clue_weights(lines: DataFrame) -> DataFrame:
+    """`clue`, `account`, the account's overall share as `prior`, and the log of the clue's lift as `weight`.
 
     The empty clue points to the commonest account, the suggestion when nothing else is known.
     """
-    counts = checkpoint(
-        ledger.where(f"NOT {is_blank('account_code')}")
-        .selectExpr(f"{strip('account_code')} AS account", f"{_CLUES} AS clues")
-        .selectExpr("account", "explode(clues) AS clue")
-        .where("clue IS NOT NULL")
-        .groupBy("clue", "account")
-        .agg(*named(together="count(*)"))
-    )
+    clues = lines.selectExpr("account", _EACH_CLUE).where("clue IS NOT NULL")
+    counts = checkpoint(clues.groupBy("clue", "account").agg(*named(together="count(*)")))
     accounts = counts.where("clue = ''")
     postings = accounts.selectExpr("coalesce(sum(together), 1)").collect()[0][0]
     priors = accounts.selectExpr("account", f"together / {postings} AS prior")
-    clues = counts.groupBy("clue").agg(*named(seen="sum(together)"))
-    # One imagined posting, spread like the priors, keeps a clue that was seen once from being certain.
-    share = "((together + prior) / (seen + 1))"
+    sightings = counts.groupBy("clue").agg(*named(seen="sum(together)"))
+    share = f"((together + {IMAGINED_POSTINGS} * prior) / (seen + {IMAGINED_POSTINGS}))"
     evidence = (
-        lookup_join(lookup_join(counts, clues, ["clue"], "inner"), priors, ["account"], "inner")
-        .where(f"{share} >= greatest(least({MIN_LIFT} * prior, (1 + prior) / 2), {MIN_SHARE})")
+        lookup_join(lookup_join(counts, sightings, ["clue"], "inner"), priors, ["account"], "inner")
+        .where(f"{share} >= greatest({MIN_LIFT} * prior, {MIN_SHARE})")
         .selectExpr("clue", "account", "prior", f"ln({share} / prior) AS weight")
     )
     commonest = priors.orderBy(["prior", "account"], ascending=[False, True]).limit(1)
     return evidence.unionByName(commonest.selectExpr("'' AS clue", "account", "prior", "0D AS weight"))
 
 
-def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
+def suggest(rows: DataFrame, model: Table) -> DataFrame:
     """Each data row's stated account beside the suggested one and its probability."""
-    odds = "exp(if(score > 600, 600, score))"
     # If the model is small enough to be broadcast, this shuffle of single rows is the only one.
-    return (
+    candidates = (
         rows.repartition(*ROW_ID)
-        .selectExpr(*ROW_ID, "account_code", f"explode({_CLUES}) AS clue")
-        .join(model, "clue", "left")
+        .selectExpr("*", _CENTRE)
+        .selectExpr(*ROW_ID, "account_code", "centre", _EACH_CLUE)
+        .join(model.read(), "clue", "left")
         .where("account IS NOT NULL OR clue = ''")
-        .groupBy(*ROW_ID, "account_code", "account")
-        .agg(*named(score="sum(weight) + ln(max(prior))", prior="max(prior)"))
+        .groupBy(*ROW_ID, "account_code", "centre", "account")
+        .agg(*named(weight="sum(weight)", prior="max(prior)"))
+    )
+    expected = f"({1 - STRAY_SHARE}D * coalesce(share, 0) + {STRAY_SHARE}D * prior)"
+    odds = f"{expected} * exp(least(weight, 600))"
+    return (
+        lookup_join(candidates, model.read(CENTRES), ["centre", "account"])
         .groupBy(*ROW_ID, "account_code")
         .agg(
             *named(
                 stated_account=strip_to_null("account_code"),
-                suggested_account="min_by(account, struct(-round(score, 9), account))",
-                confidence=f"max({odds}) / (sum({odds}) + greatest(1 - sum(prior), 0))",
+                suggested_account=f"min_by(account, struct(-rint(1e9 * (weight + ln({expected}))), account))",
+                confidence=f"max({odds}) / (sum({odds}) + greatest(1 - sum({expected}), 0))",
             )
         )
         .drop("account_code")
@@ -90,8 +113,7 @@ class SuggestionResult:
 def run_suggestions(spark: SparkSession, source: str, model: str, target: str) -> SuggestionResult:
     """Train on the ledger in folder `source`, save the `model`, and store suggestions for its extracts."""
     ledger, sheet = read_table(spark, source, "ledger_lines"), read_table(spark, source, "ledger_sheet")
-    saved = save_table(train(spread(ledger)), model)
-    stored = save_table(suggest(data_rows(sheet), saved), target)
+    stored = save_table(suggest(data_rows(sheet), train(spread(ledger), model)), target)
     stated, agreeing = stored.selectExpr(
         "count(stated_account)", "count_if(stated_account = suggested_account)"
     ).collect()[0]

@@ -49,7 +49,7 @@ def plan_reshape(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_workbook_reshape(spark: SparkSession, folder: str) -> DataFrame:
     """Go from XLSX workbooks straight to the month folders, and return their rows."""
-    sheets = WorkbookSheets.read(read_table(spark, folder, "plan_workbooks"), PLAN_SHEET_NAME)
+    sheets = WorkbookSheets.read(read_table(spark, folder, "plan_workbooks"), PLAN_SHEET_NAME, dates=True)
     return save_table(month_rows(master_rows(sheets.grid(PLAN_WIDTH))), scratch_folder(spark, "months"), BY_MONTH_LABEL)
 
 

@@ -15,13 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES = 8 * 1024 * 1024
 SMALL_INPUT_TASKS = 8
 
+START_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 # Results never depend on these; they suit long loads with skewed keys and large streaming state.
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,8 +29,13 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str = "costloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with `DEFAULT_SETTINGS`, overridden by `settings`."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Get a session. `SQL_DEFAULTS` apply where neither `settings` nor the cluster says otherwise."""
+    settings = START_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    for setting, value in SQL_DEFAULTS.items():
+        if setting not in settings and not spark.sparkContext.getConf().contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -17,6 +17,7 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 ID_FROM_NAME = """coalesce(try_cast(substring_index(_metadata.file_name, '.', 1) AS bigint),
     raise_error('no delivery number in the file name ' || _metadata.file_name))"""
 
+# A record runs to the next line break outside quotes. A byte order mark before the first is skipped.
 _RECORD = r'\G(?:\A\x{FEFF})?+(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
 _CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
 _NEXT_CELL = r'\G(?!\z)(?:"((?:[^"]++|"")*+)"|([^,]*+))(,|\z)'
@@ -38,12 +39,13 @@ def read_records(
     ).selectExpr("file_id", "place + 1L AS row_no", "record")
     if not large.isEmpty():
         records = records.unionByName(_records_from_lines(large, file_id))
+    glued = f"contains(record, '\\n') AND record NOT RLIKE {literal(_WELL_QUOTED)}"
+    failure = "raise_error(format_string('unbalanced quote in record %d of file %d', row_no, file_id))"
+    # The check is part of row_no so that it also covers the banner records that a filter on row_no skips.
     return records.selectExpr(
-        *ROW_ID,
-        f"""CASE WHEN contains(record, '\\n') AND record NOT RLIKE {literal(_WELL_QUOTED)}
-                THEN raise_error(format_string('unbalanced quote in record %d of file %d', row_no, file_id))
-            WHEN endswith(record, '\\r') THEN left(record, length(record) - 1)
-            ELSE record END AS record""",
+        "file_id",
+        f"if({glued}, {failure}, row_no) AS row_no",
+        "if(endswith(record, '\\r'), left(record, length(record) - 1), record) AS record",
     )
 
 

@@ -57,7 +57,7 @@ def _from_csv(spark: SparkSession, folder: str, kind: FileKind, file_id: str) ->
 def _from_workbooks(
     spark: SparkSession, folder: str, kind: FileKind, file_id: str
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    sheets = WorkbookSheets.read(workbook_files(spark, folder, file_id), kind.sheet_name)
+    sheets = WorkbookSheets.read(workbook_files(spark, folder, file_id), kind.sheet_name, dates=True)
     if kind.width:
         return sheets.grid(kind.width), {REJECTS: sheets.unreadable()}
     grid = sheets.grid(sheets.header_width())
@@ -98,6 +98,8 @@ def run_ingest(
         raise JobError(f"{files} does not exist")
     layout = FILE_KINDS[kind] if sheet_name is None else FILE_KINDS[kind]._replace(sheet_name=sheet_name)
     listing = _list_files(spark, files, kind, file_format, file_id)
+    registry = Table(spark, f"{target}/source_files").begin()
+    _check_ids(listing, registry.base, kind)
 
     change = Table(spark, f"{target}/{layout.table}").begin()
     rows, reports = _READERS[file_format](spark, files, layout, file_id)
@@ -110,7 +112,6 @@ def run_ingest(
     else:
         listing = listing.selectExpr("*", "CAST(NULL AS array<string>) AS header_labels")
 
-    registry = Table(spark, f"{target}/source_files").begin()
     listed_files = registry.replace(listing, by=Layout({"kind": "file_kind"}), partitions=[kind])
     registry.commit()
     table = change.commit()
@@ -119,7 +120,7 @@ def run_ingest(
 
 def _list_files(spark: SparkSession, folder: str, kind: str, file_format: str, file_id: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{file_format}").load(folder)
-    listing = materialize(
+    return materialize(
         found.selectExpr(
             f"{file_id} AS file_id",
             f"'{kind}' AS file_kind",
@@ -127,6 +128,11 @@ def _list_files(spark: SparkSession, folder: str, kind: str, file_format: str, f
             "CAST(modificationTime AS timestamp_ntz) AS received_at",
         )
     )
-    if not listing.groupBy("file_id").count().where("count > 1 OR file_id IS NULL").isEmpty():
-        raise JobError(f"not every file in {folder} has a file_id of its own")
-    return listing
+
+
+def _check_ids(listing: DataFrame, registry: Table, kind: str) -> None:
+    ids = listing.select("file_id")
+    if registry.has():
+        ids = ids.unionByName(registry.read().where(f"file_kind <> '{kind}'").select("file_id"))
+    if clash := ids.groupBy("file_id").count().where("count > 1 OR file_id IS NULL").first():
+        raise JobError(f"file ids must be unique across all kinds, but {clash['count']} files have {clash.file_id}")

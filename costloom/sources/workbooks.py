@@ -38,8 +38,11 @@ class WorkbookSheets:
     parsed: DataFrame
 
     @classmethod
-    def read(cls, workbooks: DataFrame, sheet_name: str | None = None) -> "WorkbookSheets":
-        """Parse the sheet with exactly this name, or the first. A bad workbook doesn't stop the others."""
+    def read(cls, workbooks: DataFrame, sheet_name: str | None = None, dates: bool = False) -> "WorkbookSheets":
+        """Parse the sheet with exactly this name, or the first. A bad workbook doesn't stop the others.
+
+        Cells come as stored, except that with `dates` a day number shown as a date is written out.
+        """
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             schema = pa.schema(
@@ -50,7 +53,7 @@ class WorkbookSheets:
                     try:
                         rows = [
                             {"file_id": file_id, "row_no": row_no, "cells": cells}
-                            for row_no, cells in xlsx.sheet_rows(content.as_py(), sheet_name)
+                            for row_no, cells in xlsx.sheet_rows(content.as_py(), sheet_name, dates)
                         ]
                     except xlsx.UnreadableWorkbook as error:
                         rows = [{"file_id": file_id, "reason": str(error)}]

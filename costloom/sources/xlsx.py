@@ -7,6 +7,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.sax.saxutils import escape, quoteattr
@@ -30,6 +31,11 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000FFFE\U0000FFFF]|_(?=x[0-9A-Fa-f]{4})")
 
+# The standard's own formats that show a date, and the parts of a custom format that are shown as they are.
+_BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+_LAST_DAY = (datetime.max - datetime(1904, 1, 1)).days
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -40,16 +46,20 @@ class UnreadableWorkbook(Exception):
     """The workbook is damaged or lacks the wanted sheet."""
 
 
-def sheet_rows(content: bytes, sheet_name: str | None) -> list[SheetRow]:
-    """Number and cells of each stored row of the named sheet, or of the first. Empty cells are None."""
+def sheet_rows(content: bytes, sheet_name: str | None, dates: bool = False) -> list[SheetRow]:
+    """Number and cells of each stored row of the named sheet, or of the first. Empty cells are None.
+
+    A date is stored as a day number with a date format. With `dates` it reads as '2025-04-01 00:00:00'.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet_part, strings_part = _find_parts(archive, sheet_name)
-            strings = [_joined_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
+            parts = _find_parts(archive, sheet_name)
+            strings = [_joined_text(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
+            day_zero = _date_styles(archive, parts.get("styles")) if dates else {}
             rows, row_no = [], 0
-            for row in _elements(archive, sheet_part, "row"):
+            for row in _elements(archive, parts["worksheet"], "row"):
                 row_no = int(row.get("r", row_no + 1))
-                rows.append((row_no, _cells(row, strings)))
+                rows.append((row_no, _cells(row, strings, day_zero)))
             return rows
     except _DAMAGE as error:
         raise UnreadableWorkbook(f"damaged: {error}") from error
@@ -59,7 +69,9 @@ def _name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+def _elements(archive: zipfile.ZipFile, part: str | None, name: str) -> Iterator[Element]:
+    if part is None:
+        return
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
             if _name(element) == name:
@@ -67,20 +79,31 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
                 element.clear()
 
 
-def _find_parts(archive: zipfile.ZipFile, sheet_name: str | None) -> tuple[str, str | None]:
-    parts, strings_part = {}, None
+def _find_parts(archive: zipfile.ZipFile, sheet_name: str | None) -> dict[str, str]:
+    """Where the workbook's parts are, by their kind. 'worksheet' is the wanted sheet."""
+    by_id, by_kind = {}, {}
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.attrib["Id"]] = part
-        if link.attrib["Type"].endswith("/sharedStrings"):
-            strings_part = part
+        by_id[link.attrib["Id"]] = by_kind[link.attrib["Type"].rpartition("/")[2]] = part
     for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
         attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
         if sheet_name in (None, attributes["name"]):
-            return parts[attributes["id"]], strings_part
+            return by_kind | {"worksheet": by_id[attributes["id"]]}
     raise UnreadableWorkbook(f"no sheet named {sheet_name!r}")
 
 
+def _date_styles(archive: zipfile.ZipFile, styles: str | None) -> dict[str, datetime]:
+    """The cell styles that show a date, each with the day from which the workbook counts."""
+    formats = set(_BUILT_IN_DATE_FORMATS)
+    for custom in _elements(archive, styles, "numFmt"):
+        if re.search("[dyDY]", _FORMAT_LITERAL.sub("", custom.attrib["formatCode"])):
+            formats.add(custom.attrib["numFmtId"])
+    calendars = {options.get("date1904") for options in _elements(archive, "xl/workbook.xml", "workbookPr")}
+    day_zero = datetime(1904, 1, 1) if calendars & {"1", "true"} else datetime(1899, 12, 30)
+    used = [style.get("numFmtId") for listing in _elements(archive, styles, "cellXfs") for style in listing]
+    return {str(style): day_zero for style, number_format in enumerate(used) if number_format in formats}
+
+
 def _joined_text(item: Element) -> str:
     """Plain text or formatted runs, without phonetic guides."""
     pieces = [piece for child in item for piece in (child if _name(child) == "r" else [child])]
@@ -97,17 +120,26 @@ def _position(address: str) -> int:
     return number - 1
 
 
-def _cells(row: Element, strings: list[str]) -> list[str | None]:
+def _cells(row: Element, strings: list[str], day_zero: dict[str, datetime]) -> list[str | None]:
     values, position = {}, -1
     for cell in row:
         address = cell.get("r")
         position = _position(address) if address else position + 1
-        for child in cell:
-            if _name(child) == "is":
-                values[position] = _joined_text(child)
-            elif _name(child) == "v" and child.text:
-                values[position] = strings[int(child.text)] if cell.get("t") == "s" else child.text
-    return [values.get(place) or None for place in range(max(values, default=-1) + 1)]
+        if value := _value(cell, strings, day_zero):
+            values[position] = value
+    return [values.get(place) for place in range(max(values, default=-1) + 1)]
+
+
+def _value(cell: Element, strings: list[str], day_zero: dict[str, datetime]) -> str | None:
+    kind, style = cell.get("t", "n"), cell.get("s")
+    for child in cell:
+        if _name(child) == "is":
+            return _joined_text(child)
+        if _name(child) == "v" and child.text:
+            if kind == "n" and style in day_zero and 0 <= float(child.text) < _LAST_DAY:
+                return str(day_zero[style] + timedelta(seconds=round(float(child.text) * 86_400)))
+            return strings[int(child.text)] if kind == "s" else child.text
+    return None
 
 
 def workbook_bytes(rows: Iterable[Sequence[str | float | None]], sheet_name: str = "Sheet1") -> bytes:

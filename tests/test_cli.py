@@ -5,8 +5,10 @@ import json
 import pytest
 
 from costloom.cli import COMMANDS, main
+from costloom.errors import JobError
 from costloom.layouts import LEDGER_WIDTH, PLAN_SHEET_NAME, PLAN_WIDTH, grid_cells
 from costloom.sources import xlsx
+from costloom.sources.ingest import run_ingest
 from costloom.sources.store import Table
 from tests.builders import expense_listing, extract_row, wide_sheet, write_tables
 
@@ -24,6 +26,15 @@ def test_failure_gives_exit_code_one(tmp_path):
     assert main(["append", "--source", str(tmp_path), "--target", str(tmp_path / "ledger")]) == 1
 
 
+def test_a_delivery_number_cannot_be_used_by_two_kinds(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.csv").write_text("Month\nJan\n")
+    inbox, data = str(tmp_path / "inbox"), str(tmp_path / "data")
+    assert run_ingest(spark, inbox, "long", data, "csv").rows == 1
+    with pytest.raises(JobError, match="unique"):
+        run_ingest(spark, inbox, "month", data, "csv")
+
+
 def test_from_delivered_files_to_a_report(spark, tmp_path, capsys):
     def run(command: str, **options: object) -> object:
         assert main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())]) == 0

@@ -40,12 +40,12 @@ def test_csv_records_survive_in_whole_and_in_split_files(spark, configure, tmp_p
 
 @pytest.mark.parametrize(
     ("name", "content", "message"),
-    [("1.csv", 'a,5" pipe\nb,6" pipe\n', "unbalanced quote"), ("x.csv", "a", "file name")],
+    [("1.csv", 'a,5" pipe\nb,6" pipe\n', "unbalanced quote"), ("x.csv", "a\nb", "file name")],
 )
 def test_csv_that_would_lose_rows_stops_the_job(spark, tmp_path, name, content, message):
     (tmp_path / name).write_text(content)
     with pytest.raises(Exception, match=message):
-        read_records(spark, str(tmp_path)).collect()
+        read_records(spark, str(tmp_path)).where("row_no > 1").collect()
 
 
 def test_labelled_csv_follows_each_files_own_header(spark, tmp_path):
@@ -71,7 +71,11 @@ def saved_workbook(sheet_name: str = PLAN_SHEET_NAME, ending: str = "</sheetData
         "xl/_rels/workbook.xml.rels": """<Relationships>
             <Relationship Id="b" Type="x/worksheet" Target="/xl/worksheets/first.xml"/>
             <Relationship Id="a" Type="x/worksheet" Target="worksheets/second.xml"/>
+            <Relationship Id="d" Type="x/styles" Target="styles.xml"/>
             <Relationship Id="c" Type="x/sharedStrings" Target="strings.xml"/></Relationships>""",
+        "xl/styles.xml": """<styleSheet><numFmts><numFmt numFmtId="164" formatCode="[$-409]dd/mm/yyyy"/>
+            <numFmt numFmtId="165" formatCode='[Red]0 "days"'/></numFmts><cellStyleXfs><xf/></cellStyleXfs>
+            <cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
         "xl/strings.xml": """<sst xmlns="urn:main"><si><t> a &amp; b_x000D_\n</t></si><si><t/></si>
             <si><r><rPr><b/></rPr><t>bold </t></r><r><t>plain</t></r><rPh><t>guide</t></rPh></si></sst>""",
         "xl/worksheets/first.xml": f"""<worksheet xmlns="urn:main"><sheetData>
@@ -104,6 +108,14 @@ def test_workbook_cells_and_failures(spark, tmp_path):
     assert reasons == {1: "damaged", 2: "damaged", 3: "damaged", 4: "no"}
 
 
+def test_day_numbers_become_dates_only_on_request_and_only_under_a_date_format():
+    cells = "".join(f'<c s="{style}"><v>45748.75</v></c>' for style in range(4)) + '<c s="1"><v>1e9</v></c>'
+    content = saved_workbook(ending=f"<row>{cells}</row></sheetData></worksheet>")
+    assert xlsx.sheet_rows(content, PLAN_SHEET_NAME)[-1][1] == ["45748.75"] * 4 + ["1e9"]
+    shown = ["45748.75", "2025-04-01 18:00:00", "2025-04-01 18:00:00", "45748.75", "1e9"]
+    assert xlsx.sheet_rows(content, PLAN_SHEET_NAME, dates=True)[-1][1] == shown
+
+
 def test_no_damaged_byte_raises_anything_but_unreadable():
     good = saved_workbook()
     for place in range(len(good)):

@@ -31,12 +31,12 @@ def test_suggestions_are_accurate_on_rows_the_model_has_not_seen(spark, sample_f
 
     accounts = Counter((line["account_code"] or "").strip() for line in read_rows(sample_folder, "ledger_lines"))
     clueless = data_rows(frame_of(spark, "ledger_sheet", [extract_row(1, 13, account_code=" ", account_name="Travel")]))
-    row = account_suggestion.suggest(clueless, Table(spark, model).read()).first()
+    row = account_suggestion.suggest(clueless, Table(spark, model)).first()
     assert (row.stated_account, row.suggested_account) == (None, accounts.most_common(1)[0][0])
 
 
-def test_no_suggestion_without_labels(spark):
-    model = account_suggestion.train(frame_of(spark, "ledger_lines", [ledger_line(account_code=" ")]))
+def test_no_suggestion_without_labels(spark, tmp_path):
+    model = account_suggestion.train(frame_of(spark, "ledger_lines", [ledger_line(account_code=" ")]), str(tmp_path))
     rows = data_rows(frame_of(spark, "ledger_sheet", [extract_row(1, 13, account_code="A")]))
     assert rows_of(account_suggestion.suggest(rows, model)) == [(1, 13, "A", None, None)]
 
