@@ -15,7 +15,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES = 8 * 1024 * 1024
 SMALL_INPUT_TASKS = 8
 
-START_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 # Results never depend on these; they suit long loads with skewed keys and large streaming state.
 SQL_DEFAULTS = {
