@@ -49,7 +49,7 @@ def assign_clusters(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> Da
 
     random = np.random.default_rng(seed)
     _, centres = min((_weighted_kmeans(points, weights, clusters, random) for _ in range(RESTARTS)), key=lambda t: t[0])
-    distances = listed(_squared_distance([f"{share}D" for share in centre]) for centre in centres)
+    distances = listed(_squared_distance(f"array({listed(f'{share}D' for share in centre)})") for centre in centres)
     return profiles.selectExpr("*", f"array({distances}) AS distances").selectExpr(
         "* EXCEPT (distances)", "int(array_position(distances, array_min(distances))) - 1 AS cluster_no"
     )
@@ -63,15 +63,15 @@ def cluster_centres(assigned: DataFrame) -> DataFrame:
 
 def distances_to_centres(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Each budget with its cluster and its squared distance from that cluster's centre."""
-    distance = _squared_distance([f"centre[{place}]" for place in range(len(SHARES))])
-    # There is one centre per cluster.
+    # The number of clusters bounds what is broadcast.
     return assigned.join(F.broadcast(centres), "cluster_no").selectExpr(
-        *BUDGET, "annual_plan", "cluster_no", f"{distance} AS squared_distance"
+        *BUDGET, "annual_plan", "cluster_no", f"{_squared_distance('centre')} AS squared_distance"
     )
 
 
-def _squared_distance(centre: list[str]) -> str:
-    return " + ".join(f"power({share} - {value}, 2)" for share, value in zip(SHARES, centre, strict=True))
+def _squared_distance(centre: str) -> str:
+    gaps = f"zip_with(array({listed(SHARES)}), {centre}, (share, mean) -> share - mean)"
+    return f"aggregate({gaps}, 0D, (so_far, gap) -> so_far + gap * gap)"
 
 
 def _weighted_kmeans(

@@ -159,7 +159,7 @@ def expense_upsert_resume(spark: SparkSession, folder: str) -> DataFrame:
     month_sheet, source_files = read_table(spark, folder, "month_sheet"), read_table(spark, folder, "source_files")
     stop_in_second_commit(staged_upserts(month_sheet, source_files, target, commits=2))
     run_resumable_upsert(spark, folder, target, commits=1)
-    earliest = month_sheet.join(month_sheet.selectExpr("min(file_id) AS file_id"), "file_id", "left_semi")
+    earliest = month_sheet.where(month_sheet.file_id == month_sheet.selectExpr("min(file_id)").collect()[0][0])
     commit_all(staged_upserts(earliest, source_files, target, commits=1))
     return with_applied(Table(spark, target).read()).selectExpr(*EXPENSE_COLUMNS, "applied_file_id")
 

@@ -29,10 +29,13 @@ KEY_CODE_LENGTH = 20
 APPLIED = ("applied_file_id", "applied_row_no")
 
 
+def _passing_files(source_files: DataFrame) -> DataFrame:
+    return required_columns(source_files).where("passed").select("file_id")
+
+
 def passing_rows(month_sheet: DataFrame, source_files: DataFrame) -> DataFrame:
     """The rows of those month files that have all required columns."""
-    passed = required_columns(source_files).where("passed").select("file_id")
-    return lookup_join(month_sheet, passed, ["file_id"], "left_semi")
+    return lookup_join(month_sheet, _passing_files(source_files), ["file_id"], "left_semi")
 
 
 def usable_rows(rows: DataFrame, year: int = PLAN_YEAR, **more: str) -> DataFrame:
@@ -133,7 +136,7 @@ def staged_upserts(
     def stage(change: Change, rows: DataFrame) -> None:
         stage_upsert(change, usable_rows(rows, year))
 
-    return staged_deliveries(passing_rows(month_sheet, source_files), target, stage, commits)
+    return staged_deliveries(month_sheet, target, stage, commits, _passing_files(source_files))
 
 
 def run_resumable_upsert(spark: SparkSession, source: str, target: str, commits: int = 4, year: int = PLAN_YEAR) -> int:
