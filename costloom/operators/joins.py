@@ -23,6 +23,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, spread: str, how: str = "left"
+) -> DataFrame:
+    """A `lookup_join` that splits hot keys itself, whatever the session's adaptive settings are.
+
+    The lookup's column `weight` says how many rows have each key. A key with more than one task's share
+    is dealt over as many tasks as it would fill, by a hash of the expression `spread` over `rows`. Only
+    those keys are broadcast, and there are fewer of them than tasks. `lookup` is read three times.
+    """
+    total = lookup.selectExpr(f"sum({weight})").collect()[0][0] or 1
+    ways = f"greatest(ceil({weight} / {total:d}D * {shuffle_partitions(rows.sparkSession):d}), 1)"
+    hot = lookup.selectExpr(*keys, f"{ways} AS _ways").where("_ways > 1")
+    salted = lookup_join(rows, F.broadcast(hot), keys).selectExpr(
+        "*", f"coalesce(pmod(xxhash64({spread}), _ways), 0) AS _salt"
+    )
+    replicas = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
+    return lookup_join(salted, replicas, [*keys, "_salt"], how).drop("_ways", "_salt")
+
+
 def nearby_pairs(
     frame: DataFrame, keys: Sequence[str], item: str, position: str, distance: int, tile_rows: int = 500
 ) -> DataFrame:
