@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,14 +36,33 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, location: str, text: str) -> bool:
-        """Make a small file appear whole, by renaming a draft. False if the name is already taken."""
-        draft = self._path(f"{location}.{uuid.uuid4().hex}.draft")
+        """Make a small file appear whole. False if the name is already taken.
+
+        Of several writers exactly one succeeds on POSIX file systems, by a hard link, and where a rename
+        refuses a taken name in one step, as on HDFS. Object stores such as S3 need one writer at a time.
+        """
+        draft, target = self._path(f"{location}.{uuid.uuid4().hex}.draft"), self._path(location)
         stream = self._hadoop.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(location) and self._hadoop.rename(draft, self._path(location))
+        try:
+            address = self._hadoop.resolvePath(draft).toUri()
+            if address.getScheme() != "file":
+                return not self._hadoop.exists(target) and self._hadoop.rename(draft, target)
+            os.link(address.getPath(), os.path.join(os.path.dirname(address.getPath()), target.getName()))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._hadoop.delete(draft, False)
+
+    def move_into(self, location: str, folder: str) -> bool:
+        """Move a file or folder into `folder`, which is made if it is missing. False if that fails."""
+        source = self._path(location)
+        self._hadoop.mkdirs(self._path(folder))
+        return self._hadoop.rename(source, self._path(f"{folder}/{source.getName()}"))
 
     def make_temporary(self, folder: str) -> None:
         """Create a folder that doesn't exist yet, and have it removed when the application ends."""

@@ -15,6 +15,7 @@ files are never altered or removed, so a reader keeps a consistent view while a
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple
 
@@ -27,6 +28,7 @@ from costloom.sources.files import FileSystem
 
 ROWS = "rows"
 REJECTS = "rejects"
+MERGE_AT = 8
 
 
 class Layout(NamedTuple):
@@ -50,12 +52,13 @@ class Layout(NamedTuple):
 class Folder(NamedTuple):
     """Parquet files of one partition, or of any partitions if `partition` is None.
 
-    `path` is relative to the table unless the folder is `external`.
+    `path` is relative to the table unless the folder is `external`. `tier` counts the merges behind it.
     """
 
     path: str
     partition: str | None = None
     external: bool = False
+    tier: int = 0
 
     def may_hold(self, partitions: Collection[str] | None) -> bool:
         """Whether rows of `partitions` can be in this folder. None stands for all partitions."""
@@ -151,12 +154,19 @@ class Change:
         self.base = base
         self._parts = dict(base.parts)
 
-    def append(self, frame: DataFrame, part: str = ROWS, by: Layout | None = None) -> DataFrame:
-        """Add rows to `part`, and return them as read back from the written files."""
-        self._merged_schema(part, frame.schema)
-        written = Part(frame.schema, self._write(frame, f"{part}/{uuid.uuid4().hex}", by))
-        self.attach(written, part)
-        return self.base.scan(written)
+    def append(
+        self, frame: DataFrame, part: str = ROWS, by: Layout | None = None, unlisted: Collection[str] = ()
+    ) -> DataFrame:
+        """Add rows to `part`, and return them as read back from the written files.
+
+        `unlisted` columns are written and returned too, but don't become columns of the table.
+        """
+        schema = StructType([field for field in frame.schema if field.name not in unlisted])
+        self._merged_schema(part, schema)
+        folders = self._write(frame, part, by)
+        self.attach(Part(schema, folders), part)
+        self._merge_crowded(part, by)
+        return self.base.scan(Part(frame.schema, folders))
 
     def replace(
         self, frame: DataFrame, part: str = ROWS, by: Layout | None = None, partitions: Collection[str] | None = None
@@ -171,6 +181,12 @@ class Change:
         """Count existing Parquet files as rows of `part`."""
         self._parts[part] = Part(self._merged_schema(part, addition.schema), self._folders(part) + addition.folders)
 
+    def undo(self, part: str) -> None:
+        """Leave `part` as it was before this change."""
+        self.forget(part)
+        if self.base.has(part):
+            self._parts[part] = self.base.parts[part]
+
     def forget(self, part: str) -> None:
         """Leave `part` out of the table from this commit on."""
         self._parts.pop(part, None)
@@ -200,7 +216,22 @@ class Change:
             raise JobError(f"{self.base.location} holds {stored.simpleString()}, not {schema.simpleString()}")
         return wide
 
-    def _write(self, frame: DataFrame, path: str, by: Layout | None) -> list[Folder]:
+    def _merge_crowded(self, part: str, by: Layout | None, tier: int = 0) -> None:
+        """Rewrite `MERGE_AT` folders of one partition and tier as one of the next tier.
+
+        The number of folders, and how often a row is rewritten, then grow with the logarithm of the appends.
+        """
+        schema, folders = self._parts[part]
+        peers = [f for f in folders if f.tier == tier and not f.external and (f.partition is None) == (by is None)]
+        sizes = Counter(folder.partition for folder in peers)
+        if crowded := [folder for folder in peers if sizes[folder.partition] >= MERGE_AT]:
+            merged = self._write(self.base.scan(Part(schema, crowded)), part, by and by.gathered())
+            kept = [folder for folder in folders if folder not in crowded]
+            self._parts[part] = Part(schema, kept + [folder._replace(tier=tier + 1) for folder in merged])
+            self._merge_crowded(part, by, tier + 1)
+
+    def _write(self, frame: DataFrame, part: str, by: Layout | None) -> list[Folder]:
+        path = f"{part}/{uuid.uuid4().hex}"
         location = f"{self.base.location}/{path}"
         if by is None:
             frame.write.parquet(location)

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from costloom.operators.components import connected_components
-from costloom.operators.joins import lookup_join, nearby_pairs
+from costloom.operators.joins import lookup_join, nearby_pairs, salted_lookup
 from costloom.operators.ordered import following, group_sum, lower_median, previous, running_sum, split_window
 from costloom.operators.repeat import repeat_rows
 from costloom.operators.similarity import near_matches
@@ -114,3 +114,13 @@ def test_near_matches_finds_every_pair_whatever_the_bucket_size(spark, bucket_an
     expected = all_pairs.selectExpr("a", "b", "levenshtein(a, b) AS edits").where("edits <= 2")
     frame = spark.createDataFrame([(text,) for text in texts], "name string")
     assert_same_rows(rows_of(near_matches(frame, "name", bucket_anchors)), rows_of(expected))
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, id, NULL) AS code")
+    joined = salted_lookup(rows, rows.groupBy("code").count(), ["code"], "count", "id")
+    placed = joined.selectExpr("id", "count AS copies", "spark_partition_id() AS task").toPandas().sort_values("id")
+    assert list(placed.copies) == [2700 if number % 10 else 1 for number in range(3000)]
+    assert placed.task.value_counts().max() < 1500

@@ -1,11 +1,14 @@
 """Committed tables: what a reader sees after stops, failures and competing writers."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from costloom.errors import ConcurrentCommit, JobError
 from costloom.session import CHECKPOINT_SETTING, scratch_folder
+from costloom.sources import store
 from costloom.sources.store import REJECTS, Layout, Table, save_table
 from costloom.sources.tables import adopt_table, read_table, working_copy
 from tests.builders import expense_row, write_tables
@@ -41,6 +44,35 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert Table(spark, str(tmp_path)).marks == {"writer": 1}
 
 
+def test_of_simultaneous_writers_exactly_one_wins(spark, tmp_path):
+    together = Barrier(4)
+
+    def wins(writer: int) -> bool:
+        change = Table(spark, str(tmp_path)).begin()
+        together.wait()
+        try:
+            change.commit(writer=writer)
+        except ConcurrentCommit:
+            return False
+        return True
+
+    with ThreadPoolExecutor(4) as pool:
+        for _ in range(60):
+            winners = [writer for writer, won in enumerate(pool.map(wins, range(4))) if won]
+            assert winners == [Table(spark, str(tmp_path)).marks["writer"]]
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_AT", 3)
+    for batch in range(10):
+        change = Table(spark, str(tmp_path)).begin()
+        change.append(spark.range(2 * batch, 2 * batch + 2, 1, 1), by=BY_PARITY)
+        change.append(spark.range(batch, batch + 1, 1, 1), REJECTS)
+        table = change.commit()
+    assert [[folder.tier for folder in part.folders] for part in table.parts.values()] == [[2, 2, 0, 0], [2, 0]]
+    assert (ids(table.read(partitions=["1"])), ids(table.read(REJECTS))) == (list(range(1, 20, 2)), list(range(10)))
+
+
 def test_the_latest_commit_is_found_in_a_history_of_any_length(spark, tmp_path):
     for version in range(20):
         table = Table(spark, str(tmp_path))
