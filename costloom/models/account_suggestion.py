@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.functions.sql import named
+from costloom.functions.sql import literal, named
 from costloom.functions.text import is_blank, strip, strip_to_null, words
 from costloom.layouts import ROW_ID
 from costloom.ledger.extracts import data_rows
-from costloom.operators.joins import lookup_join
-from costloom.session import checkpoint, spread
+from costloom.operators.joins import lookup_join, salted_lookup
+from costloom.session import checkpoint
 from costloom.sources.store import Table, save_table
 from costloom.sources.tables import read_table
 
@@ -32,9 +32,7 @@ STRAY_SHARE = 0.01
 
 _CENTRE = f"{strip('cost_center_code')} AS centre"
 _WORDS = words("concat_ws(' ', description, line_description)")
-
-# Every posting has the empty clue, so that clue's counts are the accounts' overall counts.
-_EACH_CLUE = f"explode(concat({_WORDS}, array('', 'supplier ' || {strip('supplier_code')}))) AS clue"
+_EACH_CLUE = f"explode(concat({_WORDS}, array('supplier ' || {strip('supplier_code')}))) AS clue"
 
 
 def train(ledger: DataFrame, model: str) -> Table:
@@ -45,59 +43,64 @@ def train(ledger: DataFrame, model: str) -> Table:
     used = checkpoint(lines.groupBy("centre", "account").agg(*named(lines="count(*)")))
     sizes = used.groupBy("centre").agg(*named(all_lines="sum(lines)"))
     shares = lookup_join(used, sizes, ["centre"], "inner").selectExpr("centre", "account", "lines / all_lines AS share")
+    postings = used.selectExpr("coalesce(sum(lines), 1)").collect()[0][0]
+    priors = used.groupBy("account").agg(*named(prior=f"sum(lines) / {postings}"))
+    commonest = priors.orderBy(["prior", "account"], ascending=[False, True]).first()
 
     change = Table(ledger.sparkSession, model).begin()
-    change.replace(_clue_weights(lines))
+    change.replace(_clue_weights(lines, priors))
     change.replace(shares, CENTRES)
-    return change.commit()
+    return change.commit(commonest=commonest)
 
 
-def _clue_weights(lines: DataFrame) -> DataFrame:
-    """`clue`, `account`, the account's overall share as `prior`, and the log of the clue's lift as `weight`.
+def _clue_weights(lines: DataFrame, priors: DataFrame) -> DataFrame:
+    """Each `clue`, how often it was `seen`, and its `evidence` for at most 1 / `MIN_SHARE` accounts.
 
-    The empty clue points to the commonest account, the suggestion when nothing else is known.
+    Evidence is the account, its overall share as `prior`, and the log of the clue's lift as `weight`.
     """
     clues = lines.selectExpr("account", _EACH_CLUE).where("clue IS NOT NULL")
     counts = checkpoint(clues.groupBy("clue", "account").agg(*named(together="count(*)")))
-    accounts = counts.where("clue = ''")
-    postings = accounts.selectExpr("coalesce(sum(together), 1)").collect()[0][0]
-    priors = accounts.selectExpr("account", f"together / {postings} AS prior")
     sightings = counts.groupBy("clue").agg(*named(seen="sum(together)"))
     share = f"((together + {IMAGINED_POSTINGS} * prior) / (seen + {IMAGINED_POSTINGS}))"
-    evidence = (
+    telling = f"WHERE {share} >= greatest({MIN_LIFT} * prior, {MIN_SHARE})"
+    return (
         lookup_join(lookup_join(counts, sightings, ["clue"], "inner"), priors, ["account"], "inner")
-        .where(f"{share} >= greatest({MIN_LIFT} * prior, {MIN_SHARE})")
-        .selectExpr("clue", "account", "prior", f"ln({share} / prior) AS weight")
+        .groupBy("clue", "seen")
+        .agg(*named(evidence=f"collect_list(struct(account, prior, ln({share} / prior) AS weight)) FILTER ({telling})"))
     )
-    commonest = priors.orderBy(["prior", "account"], ascending=[False, True]).limit(1)
-    return evidence.unionByName(commonest.selectExpr("'' AS clue", "account", "prior", "0D AS weight"))
 
 
 def suggest(rows: DataFrame, model: Table) -> DataFrame:
-    """Each data row's stated account beside the suggested one and its probability."""
-    # If the model is small enough to be broadcast, this shuffle of single rows is the only one.
+    """Each data row's stated account beside the suggested one and its probability.
+
+    A row without a telling clue gets the commonest account.
+    """
+    clues = rows.selectExpr(*ROW_ID, _CENTRE, _EACH_CLUE).where("clue IS NOT NULL")
     candidates = (
-        rows.repartition(*ROW_ID)
-        .selectExpr("*", _CENTRE)
-        .selectExpr(*ROW_ID, "account_code", "centre", _EACH_CLUE)
-        .join(model.read(), "clue", "left")
-        .where("account IS NOT NULL OR clue = ''")
-        .groupBy(*ROW_ID, "account_code", "centre", "account")
+        salted_lookup(clues, model.read(), ["clue"], "seen", "file_id, row_no", "inner")
+        .selectExpr(*ROW_ID, "centre", "inline(evidence)")
+        .groupBy(*ROW_ID, "centre", "account")
         .agg(*named(weight="sum(weight)", prior="max(prior)"))
     )
     expected = f"({1 - STRAY_SHARE}D * coalesce(share, 0) + {STRAY_SHARE}D * prior)"
     odds = f"{expected} * exp(least(weight, 600))"
-    return (
+    best = (
         lookup_join(candidates, model.read(CENTRES), ["centre", "account"])
-        .groupBy(*ROW_ID, "account_code")
+        .groupBy(*ROW_ID)
         .agg(
             *named(
-                stated_account=strip_to_null("account_code"),
-                suggested_account=f"min_by(account, struct(-rint(1e9 * (weight + ln({expected}))), account))",
+                account=f"min_by(account, struct(-rint(1e9 * (weight + ln({expected}))), account))",
                 confidence=f"max({odds}) / (sum({odds}) + greatest(1 - sum({expected}), 0))",
             )
         )
-        .drop("account_code")
+    )
+    commonest = model.marks["commonest"]
+    account, prior = (literal(commonest[0]), f"{commonest[1]!r}D") if commonest else ("NULL", "NULL")
+    return rows.join(best, list(ROW_ID), "left").selectExpr(
+        *ROW_ID,
+        f"{strip_to_null('account_code')} AS stated_account",
+        f"coalesce(account, {account}) AS suggested_account",
+        f"coalesce(confidence, {prior}) AS confidence",
     )
 
 
@@ -113,7 +116,7 @@ class SuggestionResult:
 def run_suggestions(spark: SparkSession, source: str, model: str, target: str) -> SuggestionResult:
     """Train on the ledger in folder `source`, save the `model`, and store suggestions for its extracts."""
     ledger, sheet = read_table(spark, source, "ledger_lines"), read_table(spark, source, "ledger_sheet")
-    stored = save_table(suggest(data_rows(sheet), train(spread(ledger), model)), target)
+    stored = save_table(suggest(data_rows(sheet), train(ledger, model)), target)
     stated, agreeing = stored.selectExpr(
         "count(stated_account)", "count_if(stated_account = suggested_account)"
     ).collect()[0]

@@ -2,7 +2,8 @@
 
 An aspect looks at one property of a posting in the context of another, such as the size of the amount
 for its account. A value's surprise is the log of its rarity in that context, less the context's entropy:
-a new value means little where values always vary, and much where they never do.
+a new value means little where values always vary, and much where they never do. In a context that the
+ledger has never seen, a value is judged against all postings, and the new context is a surprise itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from costloom.functions.text import strip
 from costloom.layouts import BUDGET, ROW_ID
 from costloom.ledger.extracts import AMOUNTS, clean_columns, data_rows
 from costloom.operators.joins import lookup_join
-from costloom.session import checkpoint, spread
+from costloom.session import checkpoint
 from costloom.sources.store import Table
 from costloom.sources.tables import read_table
 
@@ -40,6 +41,13 @@ ASPECTS = {
     "delay_for_account": ("account_code", "months_late"),
     "weekday_for_issuer": ("issuer", "weekday"),
 }
+# Each kind of new code, with the aspect that has that code as its context.
+NOVELTIES = {
+    "new_supplier": "account_for_supplier",
+    "new_account": "amount_for_account",
+    "new_centre": "account_for_centre",
+}
+_CONTEXT_KEY = ["aspect", "overall", "context"]
 
 
 def _observations(lines: DataFrame, *kept: str) -> DataFrame:
@@ -51,45 +59,56 @@ def _observations(lines: DataFrame, *kept: str) -> DataFrame:
 
 
 def train(ledger: DataFrame, model: str) -> Table:
-    """Save at `model` the surprise of every value seen in each context, and that of any other value."""
-    counts = checkpoint(_observations(ledger).groupBy("aspect", "context", "value").agg(*named(seen="count(*)")))
+    """Save at `model` the surprise of every value seen in each context and overall, and that of any other value."""
+    seen = checkpoint(_observations(ledger).groupBy("aspect", "context", "value").agg(*named(seen="count(*)")))
+    counts = seen.selectExpr("*", "false AS overall").unionByName(
+        seen.groupBy("aspect", "value").agg(*named(seen="sum(seen)", overall="true")), allowMissingColumns=True
+    )
     entropy = "ln(sum(seen)) - sum(seen * ln(seen)) / sum(seen)"
     change = Table(ledger.sparkSession, model).begin()
     # Every value gets half a sighting extra, so a value seen n times is 2n + 1 times as likely as a new one.
-    contexts = change.replace(
-        counts.groupBy("aspect", "context").agg(*named(surprise_if_new=f"ln(2 * sum(seen) + 1) - ({entropy})")),
-        CONTEXTS,
-    )
+    figures = named(postings="sum(seen)", surprise_if_new=f"ln(2 * sum(seen) + 1) - ({entropy})")
+    contexts = change.replace(counts.groupBy(*_CONTEXT_KEY).agg(*figures), CONTEXTS)
     change.replace(
-        lookup_join(counts, contexts, ["aspect", "context"], "inner").selectExpr(
-            "aspect", "context", "value", "greatest(surprise_if_new - ln(2 * seen + 1), 0) AS surprise"
+        lookup_join(counts, contexts, _CONTEXT_KEY, "inner").selectExpr(
+            *_CONTEXT_KEY, "value", "greatest(surprise_if_new - ln(2 * seen + 1), 0) AS surprise"
         )
     )
-    return change.commit()
+    # A new context is as likely as a posting has so far been to be the first of its own.
+    per_aspect = contexts.groupBy("aspect").agg(
+        *named(value="max(surprise_if_new) FILTER (WHERE overall)", context="ln(max(postings) / (count(*) - 1))")
+    )
+    surprises = {name: [0.0, 0.0] for name in ASPECTS}
+    surprises |= {list(ASPECTS)[aspect]: [value, context] for aspect, value, context in per_aspect.collect()}
+    return change.commit(new_value_and_context=surprises)
 
 
 def score(rows: DataFrame, model: Table) -> DataFrame:
-    """Per data row: each aspect's surprise, the `anomaly_score`, and the largest aspect as `main_reason`.
+    """Per data row: the surprise of each aspect and novelty, the `anomaly_score`, and the largest as `main_reason`.
 
     The score is the root of the summed squares, so one strong surprise outweighs several mild ones.
-    A context that the ledger has never seen says nothing about its value, and scores 0.
     """
     lines = clean_columns(rows, *_CODES, "period_sort", "posting_date", *AMOUNTS)
-    judged = lookup_join(_observations(lines, *ROW_ID), model.read(), ["aspect", "context", "value"])
+    known = model.read(CONTEXTS).where("NOT overall").select("aspect", "context", "surprise_if_new")
+    placed = lookup_join(_observations(lines, *ROW_ID), known, ["aspect", "context"]).selectExpr(
+        "* EXCEPT (context)", "surprise_if_new IS NULL AS overall", "if(overall, NULL, context) AS context"
+    )
+    unseen, number = model.marks["new_value_and_context"], list(ASPECTS).index
+    values = {name: (name, f"coalesce(surprise, surprise_if_new, {unseen[name][0]!r}D)") for name in ASPECTS}
+    values |= {name: (aspect, f"if(overall, {unseen[aspect][1]!r}D, 0)") for name, aspect in NOVELTIES.items()}
     surprises = {
-        name: f"round(sum(if(aspect = {number}, coalesce(surprise, surprise_if_new, 0), 0)), 6)"
-        for number, name in enumerate(ASPECTS)
+        name: f"round(sum(if(aspect = {number(aspect)}, {value}, 0)), 6)" for name, (aspect, value) in values.items()
     }
-    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in ASPECTS)
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in surprises)
     return (
-        lookup_join(judged, model.read(CONTEXTS), ["aspect", "context"])
+        lookup_join(placed, model.read(), [*_CONTEXT_KEY, "value"])
         .groupBy(*ROW_ID)
         .agg(*named(**surprises))
         .selectExpr(
             *ROW_ID,
-            f"sqrt({' + '.join(f'{name} * {name}' for name in ASPECTS)}) AS anomaly_score",
-            f"CASE greatest({listed(ASPECTS)}) WHEN 0 THEN NULL {reasons} END AS main_reason",
-            *ASPECTS,
+            f"sqrt({' + '.join(f'{name} * {name}' for name in surprises)}) AS anomaly_score",
+            f"CASE greatest({listed(surprises)}) WHEN 0 THEN NULL {reasons} END AS main_reason",
+            *surprises,
         )
     )
 
@@ -97,4 +116,4 @@ def score(rows: DataFrame, model: Table) -> DataFrame:
 def score_extracts(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Train on the ledger in folder `source`, save the `model`, and score the folder's extracts with it."""
     ledger, sheet = read_table(spark, source, "ledger_lines"), read_table(spark, source, "ledger_sheet")
-    return score(spread(data_rows(sheet)), train(spread(ledger), model))
+    return score(data_rows(sheet), train(ledger, model))

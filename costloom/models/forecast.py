@@ -2,7 +2,8 @@
 
 One budget's history is too short and noisy to show a season, so the season is learned per account over
 all cost centres. A budget's level is the median of its months with the season taken out; the median
-minimises absolute error and ignores one-off purchases.
+minimises absolute error and ignores one-off purchases. All months since the budget began count, recent
+ones the most.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,10 @@ from costloom.sources.store import save_table
 from costloom.sources.tables import read_table
 
 LAST_CLOSED = date(PLAN_YEAR, 9, 1)
-LOOKBACK_MONTHS = 24
+HALF_LIFE_MONTHS = 24
+
+# A budget's months begin with this many empty ones, so that a first purchase isn't taken for a habit.
+EMPTY_LEAD_MONTHS = 2
 
 # An account's own pattern counts half once its budgets have this many months with spending.
 HALF_TRUST_MONTHS = 24
@@ -49,7 +53,7 @@ def forecast(ledger: DataFrame, last_closed: date = LAST_CLOSED, horizon: int =
     """
     closed = f"DATE'{last_closed:%Y-%m}'"
     monthly = checkpoint(per_booked_month(ledger.where(all_present(BUDGET)), BUDGET, net=total(NET)))
-    history = monthly.where(f"booked_month BETWEEN add_months({closed}, {1 - LOOKBACK_MONTHS}) AND {closed}")
+    history = monthly.where(f"booked_month <= {closed}")
     months = sorted(month for (month,) in history.select("booked_month").distinct().collect())
 
     def net_of(month: str) -> str:
@@ -58,9 +62,12 @@ def forecast(ledger: DataFrame, last_closed: date = LAST_CLOSED, horizon: int =
     def season_of(month: str) -> str:
         return f"coalesce(try_element_at(season, month({month})), 1D)"
 
-    calendar = [f"DATE'{month}'" for month in months] or [closed]
-    levels = f"sort_array(transform(array({listed(calendar)}), past -> {net_of('past')} / {season_of('past')}))"
-    median = f"(levels[{(len(calendar) - 1) // 2}] + levels[{len(calendar) // 2}]) / 2"
+    past = f"add_months({closed}, -age)"
+    levels = f"""sort_array(transform(sequence(0, int(months_between({closed}, first_month)) + {EMPTY_LEAD_MONTHS}),
+        age -> struct({net_of(past)} / {season_of(past)} AS level, pow(0.5, age / {HALF_LIFE_MONTHS}) AS weight)))"""
+    half_weight = "aggregate(levels, 0D, (so_far, month) -> so_far + month.weight) / 2"
+    median = f"""aggregate(levels, struct(0D AS level, {half_weight} AS weight), (found, month) ->
+        if(found.weight > 0, struct(month.level AS level, found.weight - month.weight AS weight), found)).level"""
     budgets = (
         monthly.groupBy(*BUDGET)
         .agg(*named(nets="map_from_entries(collect_list(struct(booked_month, net)))", first_month="min(booked_month)"))
@@ -69,13 +76,14 @@ def forecast(ledger: DataFrame, last_closed: date = LAST_CLOSED, horizon: int =
     return (
         lookup_join(budgets, seasons(history, months), ["account_code"])
         .selectExpr("*", f"{levels} AS levels")
+        .selectExpr("*", f"{median} AS level")
         .selectExpr("*", f"explode(sequence(1, {horizon:d})) AS ahead")
         .selectExpr("*", f"add_months({closed}, ahead) AS forecast_month")
         .selectExpr(
             *BUDGET,
             "forecast_month",
             f"{net_of('forecast_month')} AS actual_net",
-            f"{median} * {season_of('forecast_month')} AS forecast_net",
+            f"level * {season_of('forecast_month')} AS forecast_net",
             f"{net_of(closed)} AS last_net",
         )
     )

@@ -35,6 +35,12 @@ def test_suggestions_are_accurate_on_rows_the_model_has_not_seen(spark, sample_f
     assert (row.stated_account, row.suggested_account) == (None, accounts.most_common(1)[0][0])
 
 
+def test_only_words_and_suppliers_are_clues(spark, tmp_path):
+    ledger = frame_of(spark, "ledger_lines", [ledger_line(description="Rent", supplier_code="S1"), ledger_line()])
+    model = account_suggestion.train(ledger, str(tmp_path))
+    assert sorted(row.clue for row in model.read().collect()) == ["rent", "supplier S1"]
+
+
 def test_no_suggestion_without_labels(spark, tmp_path):
     model = account_suggestion.train(frame_of(spark, "ledger_lines", [ledger_line(account_code=" ")]), str(tmp_path))
     rows = data_rows(frame_of(spark, "ledger_sheet", [extract_row(1, 13, account_code="A")]))
@@ -73,6 +79,19 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, sample_folder,
         assert (planted.main_reason == reason).mean() > 0.8
 
 
+def test_unknown_codes_raise_the_score(spark, sample_folder, tmp_path):
+    model = anomalies.train(read_table(spark, sample_folder, "ledger_lines"), str(tmp_path))
+    suppliers = {line["supplier_code"] for line in read_rows(sample_folder, "ledger_lines")} - {None}
+    usual = [row for row in read_rows(sample_folder, "ledger_sheet") if row["c34"] in suppliers][::20]
+    # Made-up codes that the ledger has never seen.
+    variants = enumerate([{}, {"c34": "NEW"}, dict.fromkeys(("c8", "c16", "c28", "c34"), "NEW")])
+    rows = [row | codes | {"file_id": n, "row_no": 13 + k} for n, codes in variants for k, row in enumerate(usual)]
+    scored = anomalies.score(data_rows(frame_of(spark, "ledger_sheet", rows)), model).toPandas()
+    scores = scored.pivot(index="row_no", columns="file_id", values="anomaly_score")
+    assert (scores[1] > scores[0]).mean() > 0.95
+    assert scores[2].min() > scores[0].quantile(0.99)
+
+
 def test_forecast_beats_both_baselines_on_the_held_out_quarter(spark, sample_folder, tmp_path):
     errors = run_forecast(spark, str(Path(sample_folder).with_name("sf0.1")), str(tmp_path))
     assert errors.forecast < 0.75 * min(errors.always_zero, errors.repeat_last)
@@ -92,6 +111,41 @@ def test_a_budget_that_ended_long_ago_is_forecast_as_zero(spark):
     assert sorted(rows_of(forecast(lines))) == expected
 
 
+def test_a_young_budget_is_forecast_at_its_own_level(spark):
+    old = [ledger_line(f"{year}{month:02d}", 7, account_code="old") for year in (2023, 2024) for month in range(1, 13)]
+    young = [ledger_line(f"2025{month:02d}", 5000) for month in range(1, 10)]
+    steady = [ledger_line(line["period_sort"], 90_000, cost_center_code="D2") for line in old + young]
+    result = forecast(frame_of(spark, "ledger_lines", old + young + steady))
+    found = [row.forecast_net for row in result.where("cost_center_code = 'D1' AND account_code = 'A1'").collect()]
+    assert found == pytest.approx([5000] * 3, rel=0.05)
+
+
+def test_history_of_any_age_moves_a_forecast(spark):
+    periods = [f"{year}{month:02d}" for year in range(2021, 2026) for month in range(1, 13)]
+
+    def december(spent_in_2021: int) -> float:
+        lines = [ledger_line(period, spent_in_2021 if period == "202112" else 100) for period in periods]
+        return max(forecast(frame_of(spark, "ledger_lines", lines)).collect()).forecast_net
+
+    assert december(100) == pytest.approx(100)
+    assert december(500) > 150
+
+
+def test_clusters_gain_nearly_as_much_as_the_best_of_many_restarts(spark, sample_folder):
+    profiles = phasing.phasing_profiles(read_table(spark, sample_folder, "expense")).toPandas()
+    shares, chance = profiles[list(phasing.SHARES)].to_numpy(), np.random.default_rng(0)
+    undivided = least = ((shares - shares.mean(axis=0)) ** 2).sum()
+    for _ in range(200):
+        centres = chance.choice(shares, 6, replace=False)
+        for _ in range(15):
+            distances = ((shares[:, None] - centres) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            centres = np.array([shares[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
+        least = min(least, distances.min(axis=1).sum())
+    found = QUERIES["plan_phasing_clusters"](spark, sample_folder).toPandas().squared_distance.sum()
+    assert undivided - found >= 0.9 * (undivided - least)
+
+
 def test_clusters_recover_planted_profiles_of_any_size(spark):
     chance, rows = random.Random(1), []
     for number in range(120):
