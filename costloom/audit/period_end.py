@@ -10,6 +10,24 @@ from costloom.layouts import BUDGET, CREDIT, DEBIT
 from costloom.reports.spending import per_booked_month
 
 
+def _in_months_of(rows: DataFrame) -> str:
+    """True for the posting dates in months that `rows` have, as ranges that a scan can skip data by."""
+    # The calendar bounds this list at twelve rows a year.
+    indexes = rows.selectExpr(month_index("CAST(posting_date AS date)")).distinct().dropna()
+    months = {index - 1 for (index,) in indexes.collect()}
+    starts = sorted(month for month in months if month - 1 not in months)
+    stops = sorted(month + 1 for month in months if month + 1 not in months)
+
+    def first_moment(month: int) -> str:
+        return f"make_timestamp_ntz({month // 12}, {month % 12 + 1}, 1, 0, 0, 0)"
+
+    ranges = (
+        f"posting_date >= {first_moment(start)} AND posting_date < {first_moment(stop)}"
+        for start, stop in zip(starts, stops, strict=True)
+    )
+    return " OR ".join(ranges) or "false"
+
+
 def reconcile(ledger: DataFrame, actuals: DataFrame) -> DataFrame:
     """Days, invoices and cost centres on which the tables disagree, in the months that `actuals` covers."""
     keys = ("posting_day", "invoice_no", "cost_center_code")
@@ -19,15 +37,11 @@ def reconcile(ledger: DataFrame, actuals: DataFrame) -> DataFrame:
         return rows.where("posting_date IS NOT NULL").selectExpr(
             "CAST(posting_date AS date) AS posting_day",
             *keys[1:],
-            f"{month_start('posting_date')} AS month",
             f"{in_ledger} AS in_ledger",
             f"{sign}{DEBIT} AS debit",
             f"{sign}{CREDIT} AS credit",
         )
 
-    reported = side(actuals, in_ledger=False)
-    # The calendar bounds this list at twelve rows a year.
-    months = F.broadcast(reported.select("month").distinct())
     finding = """CASE WHEN actuals_rows = 0 THEN 'only_ledger' WHEN ledger_rows = 0 THEN 'only_actuals'
         WHEN debit_gap <> 0 OR credit_gap <> 0 THEN 'amount' WHEN ledger_rows <> actuals_rows THEN 'count' END"""
     figures = {
@@ -37,9 +51,8 @@ def reconcile(ledger: DataFrame, actuals: DataFrame) -> DataFrame:
         "credit_gap": total("credit"),
     }
     return (
-        side(ledger, in_ledger=True)
-        .join(months, "month", "left_semi")
-        .unionByName(reported)
+        side(ledger.where(_in_months_of(actuals)), in_ledger=True)
+        .unionByName(side(actuals, in_ledger=False))
         .groupBy(*keys)
         .agg(*named(**figures))
         .selectExpr(*keys, f"{finding} AS finding", *figures)

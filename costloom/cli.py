@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.catalog import ready_made_queries
 from costloom.errors import JobError
 from costloom.ledger import ledger_table, loads
+from costloom.ledger.database_loads import run_database_append, run_database_import
 from costloom.models.account_suggestion import run_suggestions
 from costloom.models.forecast import run_forecast
-from costloom.plans import cycle, expense_table, export, refresh, reshape, upsert
+from costloom.plans import cycle, expense_table, export, month_folder, refresh, reshape, upsert
+from costloom.plans.database_loads import run_database_refresh, run_database_upsert
 from costloom.reports.from_sheets import run_comparison
 from costloom.session import build_session
 from costloom.sources.database import run_list_columns, run_publish
@@ -51,10 +53,16 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "refresh": refresh.run_refresh,
     "upsert": upsert.run_upsert,
     "upsert-resumable": upsert.run_resumable_upsert,
+    "upsert-folder": month_folder.run_folder_upsert,
     "cycle": cycle.run_cycle,
     "republish-month": expense_table.republish_month,
     "publish": run_publish,
+    "database-refresh": run_database_refresh,
+    "database-upsert": run_database_upsert,
+    "database-append": run_database_append,
+    "database-import": run_database_import,
     "append": loads.run_append,
+    "append-workbooks": loads.run_workbook_append,
     "append-resumable": loads.run_resumable_append,
     "append-new-lines": loads.run_append_new_lines,
     "load-actuals": loads.run_actuals_load,

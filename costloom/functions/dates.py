@@ -71,9 +71,9 @@ def is_period(period_sort: str) -> str:
     return f"({period_sort} RLIKE {literal(_PERIOD)})"
 
 
-def is_period_of(period_sort: str, year: int) -> str:
-    """True for the twelve periods of `year`, in a form that Parquet scans can skip data by."""
-    return f"{period_sort} IN ({listed(literal(f'{year:d}{month:02d}') for month in MONTH_NUMBERS)})"
+def is_period_of(period_sort: str, year: int, first_month: int = 1) -> str:
+    """True for the periods of `year` from `first_month` on, in a form that Parquet scans can skip data by."""
+    return f"{period_sort} IN ({listed(literal(f'{year:d}{month:02d}') for month in range(first_month, 13))})"
 
 
 def period_start(period_sort: str) -> str:
@@ -81,9 +81,9 @@ def period_start(period_sort: str) -> str:
     return f"try_cast(concat(left({period_sort}, 4), '-', substr({period_sort}, 5)) AS date)"
 
 
-def in_year(day: str, year: int) -> str:
-    """True for the dates of `year`, in a form that Parquet scans can skip data by."""
-    return f"({day} >= DATE'{year:d}-01-01' AND {day} <= DATE'{year:d}-12-31')"
+def in_year(day: str, year: int, first_month: int = 1) -> str:
+    """True for the dates of `year` from `first_month` on, in a form that Parquet scans can skip data by."""
+    return f"({day} >= DATE'{year:d}-{first_month:02d}-01' AND {day} <= DATE'{year:d}-12-31')"
 
 
 def month_start(moment: str) -> str:

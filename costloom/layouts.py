@@ -21,6 +21,7 @@ class LedgerCell(NamedTuple):
     column: str
 
 
+LEDGER_SHEET_NAME = "oracle"
 LEDGER_HEADER_ROW = 12
 LEDGER_WIDTH = 37
 LEDGER_TEXT_LIMIT = 255
@@ -118,6 +119,7 @@ _POSTING_DETAILS = _text(
 # Column names and types of every table, in stored order.
 TABLES: dict[str, dict[str, str]] = {
     "ledger_sheet": _ROW_ID_TYPES | _text(*grid_cells(LEDGER_WIDTH)),
+    "ledger_workbooks": {"file_id": "bigint", "file_bytes": "binary"},
     "plan_sheet": _ROW_ID_TYPES | _text(*grid_cells(PLAN_WIDTH)),
     "plan_workbooks": {"file_id": "bigint", "file_bytes": "binary"},
     "plan_long": _LABELLED_ROWS,

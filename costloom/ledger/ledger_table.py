@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.functions.dates import is_period
 from costloom.functions.money import total
 from costloom.functions.sql import listed, literal, named
-from costloom.layouts import CREDIT, DEBIT, LEDGER_COLUMNS, LEDGER_HEADER_ROW, ROW_ID
-from costloom.ledger.extracts import CLEANED, accepted_lines, data_rows
+from costloom.layouts import CREDIT, DEBIT, LEDGER_COLUMNS, LEDGER_HEADER_ROW, PLAN_YEAR, ROW_ID
+from costloom.ledger.extracts import CLEANED, accepted_lines, data_rows, rejected_rows
 from costloom.operators.repeat import repeat_rows
+from costloom.results import LoadCounts
 from costloom.session import materialize
-from costloom.sources.store import ROWS, Layout, Table
+from costloom.sources.store import REJECTS, ROWS, Layout, Table
 from costloom.sources.tables import read_table
 
 REMOVED = "removed"
@@ -26,11 +27,21 @@ def period_folder(period_sort: str) -> str:
 BY_PERIOD = Layout({"period": period_folder("period_sort")})
 
 
+def folders_of_year(year: int = PLAN_YEAR, first_month: int = 1) -> list[str]:
+    """The partitions of a year's periods from `first_month` on."""
+    return [f"{year:d}{month:02d}" for month in range(first_month, 13)]
+
+
 def folders_of(rows: DataFrame, period_sort: str = "period_sort") -> list[str]:
     """The partitions that `rows` belong in."""
     return [folder for (folder,) in rows.selectExpr(period_folder(period_sort)).distinct().collect()]
 
 
+def line_counts(ledger: DataFrame, year: int = PLAN_YEAR) -> tuple[int, int]:
+    """How many lines the ledger has, and how many of them have a period label that ends in the year."""
+    return tuple(ledger.selectExpr("count(*)", f"count_if(endswith(period_label, '{year % 100:02d}'))").collect()[0])
+
+
 def period_totals(lines: DataFrame) -> DataFrame:
     """Line count, debit and credit per period_sort, malformed and null ones included."""
     return lines.groupBy("period_sort").agg(*named(line_count="count(*)", debit=total(DEBIT), credit=total(CREDIT)))
@@ -40,9 +51,9 @@ def period_totals(lines: DataFrame) -> DataFrame:
 class LineTotals:
     """The control totals of some ledger lines."""
 
-    line_count: int
-    debit: Decimal
-    credit: Decimal
+    line_count: int = 0
+    debit: Decimal = Decimal(0)
+    credit: Decimal = Decimal(0)
 
     @classmethod
     def of(cls, lines: DataFrame) -> "LineTotals":
@@ -50,21 +61,37 @@ class LineTotals:
         return cls(*lines.selectExpr("count(*)", total(DEBIT), total(CREDIT)).collect()[0])
 
 
+@dataclass(frozen=True)
+class RestatementResult(LoadCounts):
+    """How the extract rows of a restated period were judged."""
+
+    @property
+    def succeeded(self) -> bool:
+        """Whether the period's lines were swapped."""
+        return self.accepted_rows > 0
+
+
 def replace_period(
     spark: SparkSession, source: str, target: str, period: str, leading_rows: int = LEDGER_HEADER_ROW
-) -> bool:
-    """Swap the lines of one period_sort for those extracted in folder `source`. False if it has none."""
+) -> RestatementResult:
+    """Swap the lines of one period_sort for those extracted in folder `source`, if it has any that fit.
+
+    The period's other rows join the quarantine in the same commit, once however often the job is run.
+    """
     rows = data_rows(read_table(spark, source, "ledger_sheet"), leading_rows)
-    restated = materialize(accepted_lines(rows.where(f"{CLEANED['period_sort']} = {literal(period)}")).drop(*ROW_ID))
-    folders = folders_of(restated)
-    if not folders:
-        return False
-    table = Table(spark, target)
-    sharing_the_folder = table.read(partitions=folders).where(f"period_sort IS DISTINCT FROM {literal(period)}")
+    rows = materialize(rows.where(f"{CLEANED['period_sort']} = {literal(period)}"))
+    if not (processed := rows.count()):
+        return RestatementResult(0, 0)
+    table, rejected = Table(spark, target), materialize(rejected_rows(rows))
     change = table.begin()
-    change.replace(sharing_the_folder.unionByName(restated), by=BY_PERIOD, partitions=folders)
+    change.append(rejected.subtract(table.read(REJECTS)) if table.has(REJECTS) else rejected, REJECTS)
+    restated = accepted_lines(rows)
+    if folders := folders_of(restated):
+        others = table.read(partitions=folders).where(f"period_sort IS DISTINCT FROM {literal(period)}")
+        change.replace(others.unionByName(restated.select(*others.columns)), by=BY_PERIOD, partitions=folders)
     change.commit()
-    return True
+    set_aside = rejected.count()
+    return RestatementResult(processed - set_aside, set_aside)
 
 
 def count_copies(ledger: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from costloom.functions.text import is_blank
 from costloom.layouts import CREDIT, DEBIT, LEDGER_CELLS, LEDGER_HEADER_ROW
 from costloom.ledger.extracts import CLEANED, HAS_LOADED_CELL, LINE_FINGERPRINT, is_rejected
 from costloom.operators.joins import lookup_join
-from costloom.operators.ordered import running_sum, split_window
 from costloom.session import checkpoint
 
 # Rules of thumb for loading an extract row by row into a SQL database.
@@ -81,7 +80,8 @@ def batch_totals(rows: DataFrame, batch_rows: int = BATCH_ROWS, leading_rows: in
             )
         )
     )
-    return split_window(batches, ["file_id"], ["batch_no"], running_balance=running_sum("debit - credit"))
+    so_far = "OVER (PARTITION BY file_id ORDER BY batch_no ROWS UNBOUNDED PRECEDING)"
+    return batches.selectExpr("*", f"sum(debit - credit) {so_far} AS running_balance")
 
 
 def resent_files(fingerprints: DataFrame) -> DataFrame:

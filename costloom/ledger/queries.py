@@ -88,9 +88,19 @@ def ledger_append_load(spark: SparkSession, folder: str) -> DataFrame:
     return Table(spark, target).read().selectExpr(*LEDGER_COLUMNS)
 
 
+def ledger_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after the extracts that are still XLSX workbooks were read, cleaned and appended to it."""
+    target = working_copy(spark, folder, "ledger_lines")
+    loads.run_workbook_append(spark, folder, target)
+    return Table(spark, target).read().selectExpr(*LEDGER_COLUMNS)
+
+
 def ledger_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The control totals of appending all extracts to the ledger, in one row."""
-    return as_row(spark, loads.run_append(spark, folder, working_copy(spark, folder, "ledger_lines")))
+    target = working_copy(spark, folder, "ledger_lines")
+    totals = as_row(spark, loads.run_append(spark, folder, target))
+    table_rows, year_rows = ledger_table.line_counts(Table(spark, target).read())
+    return totals.selectExpr("*", f"{table_rows}L AS table_rows", f"{year_rows}L AS year_rows")
 
 
 def ledger_append_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +128,7 @@ def ledger_period_replace(spark: SparkSession, folder: str, period: str = f"{PLA
     """The ledger's totals per period after one period was restated from the extracts."""
     target = scratch_folder(spark, "ledger")
     save_table(read_table(spark, folder, "ledger_lines"), target, ledger_table.BY_PERIOD)
-    swapped = ledger_table.replace_period(spark, folder, target, period)
+    swapped = ledger_table.replace_period(spark, folder, target, period).succeeded
     totals = ledger_table.period_totals(Table(spark, target).read())
     return totals.selectExpr("*", f"{swapped} AND period_sort <=> {literal(period)} AS replaced")
 

@@ -5,12 +5,19 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from costloom.functions.sql import aliased
+from costloom.layouts import PLAN_YEAR
 from costloom.plans.reshape import derived_measures
 from costloom.sources.store import Layout, Table
 
 BY_PLAN_MONTH = Layout({"month": "coalesce(string(plan_month), 'none')"})
 
 
+def month_folders(year: int = PLAN_YEAR, first_month: int = 1) -> list[str]:
+    """The partitions that can hold a year's rows from `first_month` on. Adopted rows may have any day."""
+    days = range(date(year, first_month, 1).toordinal(), date(year + 1, 1, 1).toordinal())
+    return [date.fromordinal(day).isoformat() for day in days]
+
+
 def republish_month(spark: SparkSession, target: str, month: date) -> bool:
     """Derive one month's measures again from its planned amounts. False if the month has no rows."""
     table, partitions = Table(spark, target), [month.isoformat()]

@@ -1,7 +1,8 @@
 """Month upsert: month files update or insert the five measures by month, cost centre and account.
 
-Each stored row remembers the file and row that last set its measures. A source row only applies if it
-is at least that new, so files may come again or out of order without undoing a correction.
+Each stored row remembers the file and row that last set its measures. The plain upsert overwrites them
+regardless. The resumable and streaming ones apply a source row only if it is at least that new, so that
+files may come again or out of order without undoing a correction.
 """
 
 import logging
@@ -65,15 +66,17 @@ def with_applied(expense: DataFrame) -> DataFrame:
     return expense.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in APPLIED if name not in expense.columns))
 
 
-def merge_measures(expense: DataFrame, winners: DataFrame) -> DataFrame:
+def merge_measures(expense: DataFrame, winners: DataFrame, keep_newer: bool = False) -> DataFrame:
     """The table after the upsert, with the `APPLIED` columns.
 
-    A winner overwrites all five measures, nulls included, in every row with its key. A key that no
-    row has is inserted once.
+    A winner overwrites all five measures, nulls included, in every row with its key; with `keep_newer`,
+    only in those that no later source row has set. A key that no row has is inserted once.
     """
     incoming = {name: f"winner.{name}" for name in MEASURES} | {f"applied_{name}": f"winner.{name}" for name in ROW_ID}
-    applies = """winner IS NOT NULL AND (applied_file_id IS NULL OR winner.file_id > applied_file_id
-        OR (winner.file_id = applied_file_id AND winner.row_no >= applied_row_no))"""
+    applies = "winner IS NOT NULL"
+    if keep_newer:
+        applies += """ AND (applied_file_id IS NULL OR winner.file_id > applied_file_id
+            OR (winner.file_id = applied_file_id AND winner.row_no >= applied_row_no))"""
     kept = [name for name in EXPENSE_COLUMNS if name not in incoming]
     updated = (
         lookup_join(with_applied(expense), winners, PLAN_KEY)
@@ -84,14 +87,14 @@ def merge_measures(expense: DataFrame, winners: DataFrame) -> DataFrame:
     return updated.unionByName(inserted.selectExpr(*PLAN_KEY, *aliased(incoming)), allowMissingColumns=True)
 
 
-def stage_upsert(change: Change, usable: DataFrame, order: Sequence[str] = ROW_ID) -> int:
+def stage_upsert(change: Change, usable: DataFrame, order: Sequence[str] = ROW_ID, keep_newer: bool = False) -> int:
     """Rewrite just the months that `usable` touches, and return the number of usable rows."""
     winners = checkpoint(winning_rows(usable, order))
     # All labels are read as months of one year, so this is twelve rows at most.
     rows_per_month = dict(winners.groupBy("plan_month").sum("source_rows").collect())
     if rows_per_month:
         months = [month.isoformat() for month in rows_per_month]
-        merged = merge_measures(change.base.read(partitions=months), winners)
+        merged = merge_measures(change.base.read(partitions=months), winners, keep_newer)
         change.replace(merged, by=BY_PLAN_MONTH, partitions=months)
     return sum(rows_per_month.values())
 
@@ -113,15 +116,19 @@ class UpsertResult:
         return self.update_count + self.insert_count > 0
 
 
-def run_upsert(spark: SparkSession, source: str, target: str, year: int = PLAN_YEAR) -> UpsertResult:
-    """Apply the month files in folder `source` to the expense table at `target`, in one commit."""
-    month_sheet, source_files = read_table(spark, source, "month_sheet"), read_table(spark, source, "source_files")
+def report_refused(source_files: DataFrame) -> dict[str, int]:
+    """Log and return how many month files lack which required labels."""
     # Eight labels can be missing in at most 255 combinations.
     refused = dict(required_columns(source_files).where("NOT passed").groupBy("missing_labels").count().collect())
     for labels, files in refused.items():
         logger.warning("refusing %d month file(s) that lack %s", files, labels)
+    return refused
+
 
-    before = Table(spark, target)
+def run_upsert(spark: SparkSession, source: str, target: str, year: int = PLAN_YEAR) -> UpsertResult:
+    """Apply the month files in folder `source` to the expense table at `target`, in one commit."""
+    month_sheet, source_files = read_table(spark, source, "month_sheet"), read_table(spark, source, "source_files")
+    refused, before = report_refused(source_files), Table(spark, target)
     change = before.begin()
     usable = stage_upsert(change, usable_rows(passing_rows(month_sheet, source_files), year))
     inserted = change.commit().count() - before.count() if usable else 0
@@ -134,7 +141,7 @@ def staged_upserts(
     """The uncommitted steps of `run_resumable_upsert`."""
 
     def stage(change: Change, rows: DataFrame) -> None:
-        stage_upsert(change, usable_rows(rows, year))
+        stage_upsert(change, usable_rows(rows, year), keep_newer=True)
 
     return staged_deliveries(month_sheet, target, stage, commits, _passing_files(source_files))
 

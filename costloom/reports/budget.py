@@ -16,18 +16,18 @@ HAS_CODES = " AND ".join(map(is_filled, BUDGET))
 CLEAN_CODES = {code: clean_text(code, PLAN_FIELD[code].cut_to) for code in BUDGET}
 
 
-def plan_side(expense: DataFrame, year: int = PLAN_YEAR, **more: str) -> DataFrame:
+def plan_side(expense: DataFrame, year: int = PLAN_YEAR, first_month: int = 1, **more: str) -> DataFrame:
     """The year's expense rows by `BUDGET_KEY`, with `planned` in cents (never null) and `more` columns."""
-    return expense.where(f"{in_year('plan_month', year)} AND {HAS_CODES}").selectExpr(
+    return expense.where(f"{in_year('plan_month', year, first_month)} AND {HAS_CODES}").selectExpr(
         "trunc(plan_month, 'month') AS budget_month",
         *aliased(CLEAN_CODES | more),
         f"coalesce({to_cents('plan_amount')}, 0) AS planned",
     )
 
 
-def ledger_side(ledger: DataFrame, year: int = PLAN_YEAR, **more: str) -> DataFrame:
+def ledger_side(ledger: DataFrame, year: int = PLAN_YEAR, first_month: int = 1, **more: str) -> DataFrame:
     """The year's ledger lines by `BUDGET_KEY`, with their net as `spent` (never null) and `more` columns."""
-    return ledger.where(f"{is_period_of('period_sort', year)} AND {HAS_CODES}").selectExpr(
+    return ledger.where(f"{is_period_of('period_sort', year, first_month)} AND {HAS_CODES}").selectExpr(
         f"{period_start('period_sort')} AS budget_month", *aliased(CLEAN_CODES | more), f"{NET} AS spent"
     )
 
@@ -143,9 +143,8 @@ def largest_overspends(expense: DataFrame, ledger: DataFrame, top: int = 3, year
 def target_attainment(expense: DataFrame, ledger: DataFrame, first_month: int = 7, year: int = PLAN_YEAR) -> DataFrame:
     """Per planned cost centre and month from `first_month` on: the saving against its reduction target."""
     return (
-        plan_side(expense, year, target=to_cents("target_reduction"))
-        .unionByName(ledger_side(ledger, year), allowMissingColumns=True)
-        .where(f"month(budget_month) >= {first_month:d}")
+        plan_side(expense, year, first_month, target=to_cents("target_reduction"))
+        .unionByName(ledger_side(ledger, year, first_month), allowMissingColumns=True)
         .groupBy("cost_center_code", "budget_month")
         .agg(
             *named(

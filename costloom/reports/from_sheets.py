@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.dates import is_period, parse_month
-from costloom.functions.sql import computed_once, listed
+from costloom.functions.sql import computed_once, listed, named
 from costloom.layouts import BUDGET, PLAN_YEAR, ROW_ID
 from costloom.ledger.extracts import AMOUNTS, LINE_FINGERPRINT, clean_columns, data_rows, is_rejected, rejected_rows
 from costloom.ledger.profiles import resent_files
 from costloom.operators.joins import lookup_join
 from costloom.plans.reshape import master_rows
 from costloom.reports.budget import HAS_CODES, SPENDING_COLUMNS, compare
-from costloom.session import materialize, spread
+from costloom.session import concurrently, materialize
 from costloom.sources.store import REJECTS, Layout, Table
 from costloom.sources.tables import read_table
 
@@ -33,28 +33,30 @@ def run_comparison(spark: SparkSession, source: str, target: str, year: int = PL
 
     Extracts that were sent again count once.
     """
-    plan = materialize(
-        master_rows(spread(read_table(spark, source, "plan_sheet"))).selectExpr(
-            f"{parse_month('month_label', year)} AS plan_month",
-            "department_code AS cost_center_code",
-            "account_code",
-            "plan_amount",
-        )
+    planned = master_rows(read_table(spark, source, "plan_sheet")).selectExpr(
+        f"{parse_month('month_label', year)} AS plan_month",
+        "department_code AS cost_center_code",
+        "account_code",
+        "plan_amount",
+        "1L AS row_count",
     )
-    ledger, rejected = _read_extracts(data_rows(read_table(spark, source, "ledger_sheet")))
+    rows = data_rows(read_table(spark, source, "ledger_sheet"))
+    plan, (ledger, rejected) = concurrently(spark, lambda: materialize(planned), lambda: _read_extracts(rows))
 
     change = Table(spark, target).begin()
-    change.replace(compare(plan, ledger, year), by=BY_BUDGET_MONTH)
-    change.replace(rejected, REJECTS)
-    return ComparisonResult(
-        change.commit().count(REJECTS),
-        _count_unplaced(plan, "plan_month IS NOT NULL"),
-        _count_unplaced(ledger, is_period("period_sort")),
+    _, *unused = concurrently(
+        spark,
+        lambda: change.replace(compare(plan, ledger, year), by=BY_BUDGET_MONTH),
+        lambda: change.replace(rejected, REJECTS).count(),
+        lambda: _count_unplaced(plan, "plan_month IS NOT NULL"),
+        lambda: _count_unplaced(ledger, is_period("period_sort")),
     )
+    change.commit()
+    return ComparisonResult(*unused)
 
 
 def _read_extracts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted lines of first deliveries, and all rejected rows, from a single scan of the wide rows."""
+    """The accepted lines of first deliveries summed by period and budget, and all rejected rows, from one scan."""
     narrow = materialize(
         rows.selectExpr("*", computed_once({"rejected": is_rejected()}))
         .selectExpr("*", computed_once(LINE_FINGERPRINT))
@@ -71,8 +73,11 @@ def _read_extracts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     resent = materialize(resent_files(narrow).where("is_resent").select("file_id"))
     accepted = lookup_join(narrow.where("NOT rejected"), resent, ["file_id"], "left_anti")
     rejected = narrow.where("rejected").selectExpr("inline(array(whole_row))")
-    return clean_columns(accepted, *SPENDING_COLUMNS), rejected_rows(rejected)
+    sums = named(**{side: f"sum({side})" for side in AMOUNTS}, row_count="count(*)")
+    spending = clean_columns(accepted, *SPENDING_COLUMNS).groupBy("period_sort", *BUDGET).agg(*sums)
+    return materialize(spending), rejected_rows(rejected)
 
 
 def _count_unplaced(rows: DataFrame, has_month: str) -> int:
-    return rows.where(f"({has_month} AND {HAS_CODES}) IS NOT TRUE").count()
+    unplaced = rows.where(f"({has_month} AND {HAS_CODES}) IS NOT TRUE")
+    return unplaced.selectExpr("coalesce(sum(row_count), 0)").collect()[0][0]

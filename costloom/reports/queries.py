@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.layouts import PLAN_YEAR
+from costloom.ledger.ledger_table import folders_of_year
+from costloom.plans.expense_table import month_folders
 from costloom.reports import allocation, budget, plan_views, spending, suppliers
 from costloom.reports.directory import code_directory
 from costloom.reports.from_sheets import run_comparison
@@ -11,8 +14,13 @@ from costloom.sources.store import Table, save_table
 from costloom.sources.tables import read_table
 
 
-def _plan_and_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "expense"), read_table(spark, folder, "ledger_lines")
+def _plan(spark: SparkSession, folder: str, first_month: int = 1) -> DataFrame:
+    return read_table(spark, folder, "expense", month_folders(PLAN_YEAR, first_month))
+
+
+def _plan_and_ledger(spark: SparkSession, folder: str, first_month: int = 1) -> tuple[DataFrame, DataFrame]:
+    ledger = read_table(spark, folder, "ledger_lines", folders_of_year(PLAN_YEAR, first_month))
+    return _plan(spark, folder, first_month), ledger
 
 
 def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +55,9 @@ def top_overspends(spark: SparkSession, folder: str) -> DataFrame:
     return budget.largest_overspends(*_plan_and_ledger(spark, folder))
 
 
-def reduction_target_attainment(spark: SparkSession, folder: str) -> DataFrame:
+def reduction_target_attainment(spark: SparkSession, folder: str, first_month: int = 7) -> DataFrame:
     """Whether each cost centre saved as much as its reduction target asks, from July on."""
-    return budget.target_attainment(*_plan_and_ledger(spark, folder))
+    return budget.target_attainment(*_plan_and_ledger(spark, folder, first_month), first_month)
 
 
 def activity_spend_allocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +72,8 @@ def service_cost_reallocation(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_rephase_to_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The plan cut by a tenth per cost centre, with months that follow last year's seasonal pattern."""
-    return allocation.rephase(*_plan_and_ledger(spark, folder))
+    last_year = read_table(spark, folder, "ledger_lines", folders_of_year(PLAN_YEAR - 1))
+    return allocation.rephase(_plan(spark, folder), last_year)
 
 
 def ratio_plan_vs_result(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +83,7 @@ def ratio_plan_vs_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def expense_wide_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the plan as CSV files in the planners' twelve-month layout, and return it as read back."""
-    report = plan_views.wide_plan(read_table(spark, folder, "expense"))
+    report = plan_views.wide_plan(_plan(spark, folder))
     return export_csv(report, f"{scratch_folder(spark, 'report')}/wide")
 
 

@@ -12,8 +12,6 @@ from costloom.errors import JobError
 from costloom.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-SMALL_INPUT_TASKS = 8
 
 START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,16 +45,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Before heavy work per row: deal a small input out over several tasks, by `keys` if given.
-
-    A few megabytes of Parquet hold many rows but are read by one task. Larger input is left as it is.
-    """
-    if frame._jdf.queryExecution().analyzed().stats().sizeInBytes() > SMALL_INPUT_BYTES:
-        return frame
-    return frame.repartition(min(frame.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_TASKS), *keys)
-
-
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that one fills the cores that the other leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

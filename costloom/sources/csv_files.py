@@ -2,85 +2,95 @@
 
 Banner rows and per-file headers need record numbers, which Spark's CSV reader doesn't give, and with
 line breaks inside cells it reads each file in one task. So the files are first cut into records here,
-large ones in parallel, and Spark's CSV parser then splits each record into cells.
+split by split, and Spark's CSV parser then splits each record into cells.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.functions.sql import listed, literal, named
 from costloom.layouts import ROW_ID, grid_cells
+from costloom.operators.joins import lookup_join
 from costloom.session import materialize
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
+MAX_RECORD_BYTES = 16 * 1024 * 1024
 
-# By default a file is named after its delivery number, as in 42.csv.
+# The id of a file that is named after its delivery number, as in 42.csv.
 ID_FROM_NAME = """coalesce(try_cast(substring_index(_metadata.file_name, '.', 1) AS bigint),
     raise_error('no delivery number in the file name ' || _metadata.file_name))"""
 
-# A record runs to the next line break outside quotes. A byte order mark before the first is skipped.
-_RECORD = r'\G(?:\A\x{FEFF})?+(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
-_CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _NEXT_CELL = r'\G(?!\z)(?:"((?:[^"]++|"")*+)"|([^,]*+))(,|\z)'
-_WELL_QUOTED = rf"^{_CELL}(?:,{_CELL})*+\r?\z"
+# Whole cells, of which the last may still be open.
+_WELL_QUOTED = literal(rf'^(?:{_CELL},)*+(?:{_CELL}\r?|"(?:[^"]++|"")*+)\z')
 
 
-def read_records(
-    spark: SparkSession, folder: str, file_id: str = ID_FROM_NAME, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """file_id, row_no and the text of each `record`. `file_id` is an expression over `_metadata`.
+class CsvRecords(NamedTuple):
+    """file_id, row_no and text of each `record`, and file_id and `reason` of each file that was set aside."""
 
-    A stray quote would glue records together, so it stops the job instead.
-    """
-    is_small = f"_metadata.file_size <= {whole_file_bytes:d}"
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
-    large = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT ({is_small})")
-    records = small.selectExpr(
-        f"{file_id} AS file_id", f"posexplode(regexp_extract_all(value, {literal(_RECORD)})) AS (place, record)"
-    ).selectExpr("file_id", "place + 1L AS row_no", "record")
-    if not large.isEmpty():
-        records = records.unionByName(_records_from_lines(large, file_id))
-    glued = f"contains(record, '\\n') AND record NOT RLIKE {literal(_WELL_QUOTED)}"
-    failure = "raise_error(format_string('unbalanced quote in record %d of file %d', row_no, file_id))"
-    # The check is part of row_no so that it also covers the banner records that a filter on row_no skips.
-    return records.selectExpr(
-        "file_id",
-        f"if({glued}, {failure}, row_no) AS row_no",
-        "if(endswith(record, '\\r'), left(record, length(record) - 1), record) AS record",
-    )
+    records: DataFrame
+    unreadable: DataFrame
 
 
-def _records_from_lines(lines: DataFrame, file_id: str) -> DataFrame:
-    """Join lines into records, split by split.
+def read_records(
+    spark: SparkSession, folder: str, file_id: str = ID_FROM_NAME, max_record_bytes: int = MAX_RECORD_BYTES
+) -> CsvRecords:
+    """Join the lines of the .csv files below `folder` into records. `file_id` is an expression over `_metadata`.
 
     A line starts a record if an even number of quotes stands before it in the file. Each split counts
     its own starts for both cases, and a pass over the splits' totals then settles which case holds.
+
+    A stray quote would glue records together. Its file is set aside whole before any lines are joined,
+    as is one in which quotes enclose more than `max_record_bytes`.
     """
-    in_split = "OVER (PARTITION BY file_id, split ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    numbered = materialize(
-        lines.selectExpr(
-            f"{file_id} AS file_id",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS flips""",
-        )
-        .selectExpr("*", f"(sum(flips) {in_split} - flips) % 2 AS parity")
-        .selectExpr("*", f"sum(1 - parity) {in_split} AS even_starts", f"sum(parity) {in_split} AS odd_starts")
-    )
+    lines = materialize(_number_lines(spark, folder, file_id))
     earlier = "OVER (PARTITION BY file_id ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     starts = "if(inherited = 0, even_starts, odd_starts)"
     splits = (
-        numbered.groupBy("file_id", "split")
+        lines.groupBy("file_id", "split")
         .agg(*named(flips="sum(flips)", even_starts="max(even_starts)", odd_starts="max(odd_starts)"))
         .selectExpr("*", f"coalesce(sum(flips) {earlier}, 0) % 2 AS inherited")
         .selectExpr("file_id", "split", "inherited", f"coalesce(sum({starts}) {earlier}, 0) AS records_before")
     )
-    placed = numbered.join(materialize(splits), ["file_id", "split"]).selectExpr(
+    placed = lines.join(materialize(splits), ["file_id", "split"]).selectExpr(
         "*", f"records_before + {starts} AS row_no", "parity = inherited AND flips = 0 AS whole"
     )
+    faulty = f"""sum(flips) % 2 = 1 OR NOT every(if(parity = inherited, can_start, can_continue))
+        OR sum(bytes) > {max_record_bytes:d}"""
+    unreadable = materialize(
+        placed.where("NOT whole")
+        .groupBy(*ROW_ID)
+        .agg(*named(faulty=faulty))
+        .where("faulty")
+        .groupBy("file_id")
+        .agg(*named(reason="'unbalanced quote in record ' || min(row_no)"))
+    )
+    sound = lookup_join(placed, unreadable, ["file_id"], "left_anti")
     in_order = "sort_array(collect_list(struct(split, place, line))).line"
-    rejoined = placed.where("NOT whole").groupBy(*ROW_ID).agg(*named(record=f"array_join({in_order}, '\\n')"))
-    return placed.where("whole").selectExpr(*ROW_ID, "line AS record").unionByName(rejoined)
+    rejoined = sound.where("NOT whole").groupBy(*ROW_ID).agg(*named(line=f"array_join({in_order}, '\\n')"))
+    records = sound.where("whole").select(*rejoined.columns).union(rejoined)
+    record = "if(endswith(line, '\\r'), left(line, length(line) - 1), line) AS record"
+    return CsvRecords(records.selectExpr(*ROW_ID, record), unreadable)
+
+
+def _number_lines(spark: SparkSession, folder: str, file_id: str) -> DataFrame:
+    in_split = "OVER (PARTITION BY file_id, split ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    return (
+        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+        .selectExpr(
+            f"{file_id} AS file_id",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+            "value AS line",
+            "octet_length(value) + 1 AS bytes",
+            """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS flips""",
+            f"flips = 0 OR value RLIKE {_WELL_QUOTED} AS can_start",
+            f"""NOT contains(value, '"') OR concat('"', value) RLIKE {_WELL_QUOTED} AS can_continue""",
+        )
+        .selectExpr("*", f"(sum(flips) {in_split} - flips) % 2 AS parity")
+        .selectExpr("*", f"sum(1 - parity) {in_split} AS even_starts", f"sum(parity) {in_split} AS odd_starts")
+    )
 
 
 def parse_grid(records: DataFrame, width: int) -> DataFrame:

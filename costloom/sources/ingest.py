@@ -1,20 +1,22 @@
 """From folders of delivered CSV files or workbooks to the sheet tables that the jobs read."""
 
+import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.errors import JobError
 from costloom.layouts import LEDGER_WIDTH, PLAN_SHEET_NAME, PLAN_WIDTH
 from costloom.session import materialize
 from costloom.sources.csv_files import ID_FROM_NAME, header_width, parse_grid, read_records
-from costloom.sources.files import FileSystem
+from costloom.sources.inbox import FILE_KEY, listed_workbooks, register_files, with_registered_ids
 from costloom.sources.sheets import header_labels, label_report, labelled_rows
 from costloom.sources.store import REJECTS, Layout, Table
-from costloom.sources.workbooks import WorkbookSheets, workbook_files
+from costloom.sources.tables import ARRIVAL, release_arrival
+from costloom.sources.workbooks import WorkbookSheets
 
 LABELS = "labels"
+BY_KIND = Layout({"kind": "file_kind"})
 
 
 class FileKind(NamedTuple):
@@ -33,39 +35,53 @@ FILE_KINDS = {
 }
 
 
-def read_positional_csv(spark: SparkSession, folder: str, width: int, file_id: str = ID_FROM_NAME) -> DataFrame:
-    """Ledger extracts or wide plan sheets saved as CSV, as a grid of `width` text columns, banner included."""
-    return parse_grid(read_records(spark, folder, file_id), width)
-
-
-def read_labelled_csv(spark: SparkSession, folder: str, file_id: str = ID_FROM_NAME) -> tuple[DataFrame, DataFrame]:
-    """Long plan or month files saved as CSV, in the layout of table `plan_long`, and their `label_report`."""
-    records = read_records(spark, folder, file_id)
-    first_records = materialize(records.where("row_no = 1"))
-    width = header_width(first_records)
-    headers = header_labels(parse_grid(first_records, width), header_row=1)
-    return labelled_rows(parse_grid(records, width), headers), label_report(headers)
+class Sheets(NamedTuple):
+    """The rows of some files, the files that were set aside, and the `label_report` if they have labels."""
 
+    rows: DataFrame
+    unreadable: DataFrame
+    labels: DataFrame | None = None
 
-def _from_csv(spark: SparkSession, folder: str, kind: FileKind, file_id: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    if kind.width:
-        return read_positional_csv(spark, folder, kind.width, file_id), {}
-    rows, report = read_labelled_csv(spark, folder, file_id)
-    return rows, {LABELS: report}
+    def file_entries(self, listing: DataFrame) -> DataFrame:
+        """The registered files in the layout of table `source_files`."""
+        entries = listing.selectExpr(
+            "file_id", "file_kind", "file_name", "CAST(modified_at AS timestamp_ntz) AS received_at"
+        )
+        if self.labels is None:
+            return entries.selectExpr("*", "CAST(NULL AS array<string>) AS header_labels")
+        return entries.join(self.labels.select("file_id", "header_labels"), "file_id", "left")
 
 
-def _from_workbooks(
-    spark: SparkSession, folder: str, kind: FileKind, file_id: str
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    sheets = WorkbookSheets.read(workbook_files(spark, folder, file_id), kind.sheet_name, dates=True)
+def read_positional_csv(spark: SparkSession, folder: str, width: int, file_id: str = ID_FROM_NAME) -> Sheets:
+    """Ledger extracts or wide plan sheets saved as CSV, as a grid of `width` text columns, banner included."""
+    records, unreadable = read_records(spark, folder, file_id)
+    return Sheets(parse_grid(records, width), unreadable)
+
+
+def read_labelled_csv(spark: SparkSession, folder: str, file_id: str = ID_FROM_NAME, header_row: int = 1) -> Sheets:
+    """Long plan or month files saved as CSV, in the layout of table `plan_long`."""
+    records, unreadable = read_records(spark, folder, file_id)
+    header_records = materialize(records.where(f"row_no = {header_row:d}"))
+    width = header_width(header_records, header_row)
+    headers = header_labels(parse_grid(header_records, width), header_row)
+    return Sheets(labelled_rows(parse_grid(records, width), headers, header_row), unreadable, label_report(headers))
+
+
+def read_listed(folder: str, listing: DataFrame, kind: FileKind, file_format: str, header_row: int = 1) -> Sheets:
+    """The registered files in `listing`, which lie below `folder`."""
+    spark = listing.sparkSession
+    if file_format == "csv":
+        if kind.width:
+            by_key = read_positional_csv(spark, folder, kind.width, FILE_KEY)
+        else:
+            by_key = read_labelled_csv(spark, folder, FILE_KEY, header_row)
+        return Sheets(*(with_registered_ids(frame, listing) for frame in by_key if frame is not None))
+    sheets = WorkbookSheets.read(listed_workbooks(folder, listing), kind.sheet_name, dates=True)
     if kind.width:
-        return sheets.grid(kind.width), {REJECTS: sheets.unreadable()}
-    grid = sheets.grid(sheets.header_width())
-    headers = header_labels(grid, header_row=1)
-    return labelled_rows(grid, headers), {REJECTS: sheets.unreadable(), LABELS: label_report(headers)}
-
-
-_READERS = {"csv": _from_csv, "xlsx": _from_workbooks}
+        return Sheets(sheets.grid(kind.width), sheets.unreadable())
+    grid = sheets.grid(sheets.header_width(header_row))
+    headers = header_labels(grid, header_row)
+    return Sheets(labelled_rows(grid, headers, header_row), sheets.unreadable(), label_report(headers))
 
 
 @dataclass(frozen=True)
@@ -84,55 +100,47 @@ def run_ingest(
     target: str,
     file_format: str = "xlsx",
     sheet_name: str | None = None,
-    file_id: str = ID_FROM_NAME,
+    header_row: int = 1,
 ) -> IngestResult:
     """Make the folder `files` the current delivery of one `kind` in the data folder `target`.
 
-    `kind` is ledger, plan, long or month, and `file_format` is xlsx or csv. The kind's sheet table and
-    its entries in `source_files` are replaced. Unreadable workbooks are listed in the table's `rejects`
-    part, and missing or unknown header labels in its `labels` part.
+    `kind` is ledger, plan, long or month, and `file_format` is xlsx or csv. Files may have any name; the
+    later a file was modified, the greater its id. Long and month files have their labels in `header_row`.
+
+    The kind's sheet table and its entries in `source_files` are replaced, and streams are handed the
+    files that no earlier run has seen. Unreadable files are listed in the table's `rejects` part, and
+    missing or unknown header labels in its `labels` part.
     """
-    if kind not in FILE_KINDS or file_format not in _READERS:
-        raise ValueError(f"kind must be one of {list(FILE_KINDS)}, and file_format one of {list(_READERS)}")
-    if not FileSystem(spark, files).exists(files):
-        raise JobError(f"{files} does not exist")
+    if kind not in FILE_KINDS or file_format not in ("csv", "xlsx"):
+        raise ValueError(f"kind must be one of {list(FILE_KINDS)}, and file_format csv or xlsx")
     layout = FILE_KINDS[kind] if sheet_name is None else FILE_KINDS[kind]._replace(sheet_name=sheet_name)
-    listing = _list_files(spark, files, kind, file_format, file_id)
-    registry = Table(spark, f"{target}/source_files").begin()
-    _check_ids(listing, registry.base, kind)
-
-    change = Table(spark, f"{target}/{layout.table}").begin()
-    rows, reports = _READERS[file_format](spark, files, layout, file_id)
-    change.replace(rows)
-    for part in (REJECTS, LABELS):
-        change.forget(part)
-    stored = {part: change.append(report, part) for part, report in reports.items()}
-    if LABELS in stored:
-        listing = listing.join(stored[LABELS].select("file_id", "header_labels"), "file_id", "left")
-    else:
-        listing = listing.selectExpr("*", "CAST(NULL AS array<string>) AS header_labels")
-
-    listed_files = registry.replace(listing, by=Layout({"kind": "file_kind"}), partitions=[kind])
-    registry.commit()
-    table = change.commit()
-    return IngestResult(listed_files.count(), table.count(REJECTS), table.count())
-
-
-def _list_files(spark: SparkSession, folder: str, kind: str, file_format: str, file_id: str) -> DataFrame:
-    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{file_format}").load(folder)
-    return materialize(
-        found.selectExpr(
-            f"{file_id} AS file_id",
-            f"'{kind}' AS file_kind",
-            "_metadata.file_name",
-            "CAST(modificationTime AS timestamp_ntz) AS received_at",
-        )
-    )
-
-
-def _check_ids(listing: DataFrame, registry: Table, kind: str) -> None:
-    ids = listing.select("file_id")
-    if registry.has():
-        ids = ids.unionByName(registry.read().where(f"file_kind <> '{kind}'").select("file_id"))
-    if clash := ids.groupBy("file_id").count().where("count > 1 OR file_id IS NULL").first():
-        raise JobError(f"file ids must be unique across all kinds, but {clash['count']} files have {clash.file_id}")
+    registering = Table(spark, f"{target}/source_files").begin()
+    listing = register_files(registering, files, kind, file_format)
+    sheets = read_listed(files, listing, layout, file_format, header_row)
+
+    # The old entries stay until their rows have gone, so that rows have their entries wherever a run stops.
+    entries = either = materialize(sheets.file_entries(listing))
+    if registering.base.has():
+        either = entries.unionByName(registering.base.read(partitions=[kind]).join(entries, "file_id", "left_anti"))
+    stored = registering.replace(either, by=BY_KIND, partitions=[kind])
+    retiring = registering.commit().begin()
+    table = _store_sheets(Table(spark, f"{target}/{layout.table}"), sheets, listing)
+    retiring.replace(entries.unionByName(stored.where(f"file_kind <> '{kind}'")), by=BY_KIND, partitions=[kind])
+    retiring.commit()
+    return IngestResult(listing.count(), table.count(REJECTS), table.count())
+
+
+def _store_sheets(table: Table, sheets: Sheets, listing: DataFrame) -> Table:
+    release_arrival(table)
+    change = table.begin()
+    rows = change.replace(sheets.rows)
+    change.replace(sheets.unreadable, REJECTS)
+    if sheets.labels is not None:
+        change.replace(sheets.labels, LABELS)
+
+    arrival, seen = uuid.uuid4().hex, table.marks.get("last_file_id", 0)
+    rows.where(f"file_id > {seen:d}L").write.parquet(f"{table.location}/pending/{arrival}")
+    last_file_id = listing.selectExpr(f"greatest(max(file_id), {seen:d}L)").collect()[0][0]
+    table = change.commit(**{ARRIVAL: arrival}, last_file_id=last_file_id)
+    release_arrival(table)
+    return table

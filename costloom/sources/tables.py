@@ -4,7 +4,7 @@ A table is either plain Parquet at `<folder>/<name>.parquet`, as a file or a fol
 committed table (see `costloom.sources.store`) at `<folder>/<name>`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ from costloom.session import scratch_folder
 from costloom.sources.files import FileSystem
 from costloom.sources.store import Folder, Part, Table
 
+# The mark of a sheet table that names the folder, under `pending`, with the rows of its newest files.
+ARRIVAL = "arrival"
+
 
 def _plain_location(spark: SparkSession, folder: str, name: str) -> str:
     files, location = FileSystem(spark, folder), f"{folder}/{name}.parquet"
@@ -24,19 +27,37 @@ def _plain_location(spark: SparkSession, folder: str, name: str) -> str:
     return files.qualify(location)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` of a data folder. A missing table fails here, before any job has written."""
+def read_table(spark: SparkSession, folder: str, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+    """The table `name` of a data folder. A missing table fails here, before any job has written.
+
+    With `partitions`, the folders of other partitions are skipped. That is no filter: rows that aren't
+    stored by partition all come.
+    """
     committed = Table(spark, f"{folder}/{name}")
     if committed.has():
-        return committed.read().selectExpr(*TABLES[name])
+        return committed.read(partitions=partitions).selectExpr(*TABLES[name])
     return spark.read.schema(schema_of(name)).parquet(_plain_location(spark, folder, name))
 
 
+def release_arrival(table: Table) -> None:
+    """Show streams the new rows of the last commit, if that is still due. Uncommitted rows are never shown."""
+    pending = f"{table.location}/pending/{table.marks.get(ARRIVAL)}"
+    if table.files.exists(pending):
+        table.files.move_into(pending, f"{table.location}/arrivals")
+    if table.files.exists(pending):
+        raise JobError(f"{pending} could not be moved")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The plain Parquet table `name` as a stream, which picks up files as they are added to it."""
+    """The table `name` as a stream: each ingested file once, or the files added to a plain Parquet table."""
     reader = spark.readStream.schema(schema_of(name))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    committed = Table(spark, f"{folder}/{name}")
+    if ARRIVAL in committed.marks:
+        release_arrival(committed)
+        return reader.parquet(f"{committed.location}/arrivals/*")
+    _plain_location(spark, folder, name)
     # A stream takes a single file only when it is named by a pattern; the braces make one.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

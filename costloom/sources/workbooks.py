@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 
 def workbook_files(spark: SparkSession, folder: str, file_id: str = ID_FROM_NAME) -> DataFrame:
-    """file_id and file_bytes of the .xlsx files in a folder. `file_id` is an expression over `_metadata`."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    """file_id and file_bytes of the .xlsx files below a folder. `file_id` is an expression over `_metadata`."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     return files.selectExpr(f"{file_id} AS file_id", "content AS file_bytes")
 
 
@@ -42,6 +42,7 @@ class WorkbookSheets:
         """Parse the sheet with exactly this name, or the first. A bad workbook doesn't stop the others.
 
         Cells come as stored, except that with `dates` a day number shown as a date is written out.
+        Blank rows count up to the last stored row, whether or not the workbook stores them.
         """
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +52,10 @@ class WorkbookSheets:
             for batch in batches:
                 for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"], strict=True):
                     try:
+                        stored = dict(xlsx.sheet_rows(content.as_py(), sheet_name, dates))
                         rows = [
-                            {"file_id": file_id, "row_no": row_no, "cells": cells}
-                            for row_no, cells in xlsx.sheet_rows(content.as_py(), sheet_name, dates)
+                            {"file_id": file_id, "row_no": row_no, "cells": stored.get(row_no, [])}
+                            for row_no in range(1, max(stored, default=0) + 1)
                         ]
                     except xlsx.UnreadableWorkbook as error:
                         rows = [{"file_id": file_id, "reason": str(error)}]

@@ -15,6 +15,7 @@ from xml.sax.saxutils import escape, quoteattr
 SheetRow = tuple[int, list[str | None]]
 
 MAX_COLUMNS = 16_384
+MAX_ROWS = 1_048_576
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -31,8 +32,8 @@ _DAMAGE = (
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000FFFE\U0000FFFF]|_(?=x[0-9A-Fa-f]{4})")
 
-# The standard's own formats that show a date, and the parts of a custom format that are shown as they are.
-_BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
+# The standard's formats for dates and times, and the parts of a custom format that are shown as they are.
+_BUILT_IN_DATE_FORMATS = tuple(map(str, range(14, 23)))
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _LAST_DAY = (datetime.max - datetime(1904, 1, 1)).days
 
@@ -59,6 +60,8 @@ def sheet_rows(content: bytes, sheet_name: str | None, dates: bool = False) -> l
             rows, row_no = [], 0
             for row in _elements(archive, parts["worksheet"], "row"):
                 row_no = int(row.get("r", row_no + 1))
+                if not 0 < row_no <= MAX_ROWS:
+                    raise ValueError(f"no such row: {row_no}")
                 rows.append((row_no, _cells(row, strings, day_zero)))
             return rows
     except _DAMAGE as error:
@@ -96,7 +99,7 @@ def _date_styles(archive: zipfile.ZipFile, styles: str | None) -> dict[str, date
     """The cell styles that show a date, each with the day from which the workbook counts."""
     formats = set(_BUILT_IN_DATE_FORMATS)
     for custom in _elements(archive, styles, "numFmt"):
-        if re.search("[dyDY]", _FORMAT_LITERAL.sub("", custom.attrib["formatCode"])):
+        if re.search("(?i)[dmyhs]", _FORMAT_LITERAL.sub("", custom.attrib["formatCode"])):
             formats.add(custom.attrib["numFmtId"])
     calendars = {options.get("date1904") for options in _elements(archive, "xl/workbook.xml", "workbookPr")}
     day_zero = datetime(1904, 1, 1) if calendars & {"1", "true"} else datetime(1899, 12, 30)

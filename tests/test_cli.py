@@ -5,10 +5,8 @@ import json
 import pytest
 
 from costloom.cli import COMMANDS, main
-from costloom.errors import JobError
 from costloom.layouts import LEDGER_WIDTH, PLAN_SHEET_NAME, PLAN_WIDTH, grid_cells
 from costloom.sources import xlsx
-from costloom.sources.ingest import run_ingest
 from costloom.sources.store import Table
 from tests.builders import expense_listing, extract_row, wide_sheet, write_tables
 
@@ -26,15 +24,6 @@ def test_failure_gives_exit_code_one(tmp_path):
     assert main(["append", "--source", str(tmp_path), "--target", str(tmp_path / "ledger")]) == 1
 
 
-def test_a_delivery_number_cannot_be_used_by_two_kinds(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "1.csv").write_text("Month\nJan\n")
-    inbox, data = str(tmp_path / "inbox"), str(tmp_path / "data")
-    assert run_ingest(spark, inbox, "long", data, "csv").rows == 1
-    with pytest.raises(JobError, match="unique"):
-        run_ingest(spark, inbox, "month", data, "csv")
-
-
 def test_from_delivered_files_to_a_report(spark, tmp_path, capsys):
     def run(command: str, **options: object) -> object:
         assert main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())]) == 0
@@ -45,10 +34,10 @@ def test_from_delivered_files_to_a_report(spark, tmp_path, capsys):
     plans.mkdir()
     extracts.mkdir()
     sheet = [["banner"], [], *([row.get(cell) for cell in grid_cells(PLAN_WIDTH)] for row in wide_sheet(1, ["100"]))]
-    (plans / "1.xlsx").write_bytes(xlsx.workbook_bytes(sheet, PLAN_SHEET_NAME))
+    (plans / "plan 2025.xlsx").write_bytes(xlsx.workbook_bytes(sheet, PLAN_SHEET_NAME))
     (plans / "2.xlsx").write_bytes(b"not a workbook")
     posting = extract_row(3, 13, "80", period_label="Jul-25", cost_center_code="D1", account_code="A1")
-    (extracts / "3.csv").write_text("banner\n" * 12 + ",".join(posting.get(c) or "" for c in grid_cells(LEDGER_WIDTH)))
+    (extracts / "July.csv").write_text("banner\n" * 12 + ",".join(posting.get(c) or "" for c in grid_cells(LEDGER_WIDTH)))
 
     assert run("ingest", files=plans, kind="plan", target=data) == {"files": 2, "unreadable_files": 1, "rows": 4}
     run("ingest", files=extracts, kind="ledger", target=data, file_format="csv")
@@ -56,9 +45,8 @@ def test_from_delivered_files_to_a_report(spark, tmp_path, capsys):
     run("reshape", source=data, master=f"{data}/master", months=f"{data}/months")
     run("export-workbooks", master=f"{data}/master", months=f"{data}/months", target=export)
 
-    by_name = "xxhash64(_metadata.file_name)"
-    run("ingest", files=export / "master", kind="long", target=data, file_id=by_name)
-    run("ingest", files=export / "months", kind="month", target=data, file_id=by_name)
+    run("ingest", files=export / "master", kind="long", target=data)
+    run("ingest", files=export / "months", kind="month", target=data)
     assert run("refresh", source=data, target=f"{data}/expense")["rows_after"] == 12
     assert run("upsert", source=data, target=f"{data}/expense")["update_count"] == 12
 

@@ -5,25 +5,29 @@ import io
 import random
 import re
 import zipfile
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
-from costloom.layouts import PLAN_SHEET_NAME, PLAN_WIDTH, grid_cells
+from costloom.layouts import DEBIT, LEDGER_SHEET_NAME, PLAN_SHEET_NAME, PLAN_WIDTH, grid_cells
+from costloom.ledger.loads import run_workbook_append
 from costloom.plans.expected_sql import PLAN_RESHAPE
 from costloom.plans.queries import plan_workbook_reshape
 from costloom.sources import xlsx
 from costloom.sources.csv_files import export_csv, parse_grid, read_records
 from costloom.sources.ingest import read_labelled_csv
 from costloom.sources.queries import plan_workbook_failures, plan_workbook_read
+from costloom.sources.store import REJECTS, Table
 from costloom.sources.workbooks import build_workbooks
 from tests.builders import read_rows, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_data import TEXTS
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 2000, 10**6])
-def test_csv_records_survive_in_whole_and_in_split_files(spark, configure, tmp_path, whole_file_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+@pytest.mark.parametrize("split_bytes", ["700", "1000000"])
+def test_csv_records_survive_in_whole_and_in_split_files(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
     chance, expected = random.Random(1), []
     files = [(120, "\r\n", "utf-8-sig"), (3, "\r\n", "utf-8-sig"), (60, "\n", "utf-8")]
     for file_id, (records, ending, encoding) in enumerate(files):
@@ -34,24 +38,32 @@ def test_csv_records_survive_in_whole_and_in_split_files(spark, configure, tmp_p
     (tmp_path / "8.csv").write_text("")
     (tmp_path / "9.csv").write_text('banner\n\n1,2,"3",4')
     expected += [(9, 1, "banner", None, None), (9, 2, None, None, None), (9, 3, "1", "2", "3")]
-    grid = parse_grid(read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes), 3)
+    grid = parse_grid(read_records(spark, str(tmp_path)).records, 3)
     assert_same_rows(rows_of(grid), expected)
 
 
-@pytest.mark.parametrize(
-    ("name", "content", "message"),
-    [("1.csv", 'a,5" pipe\nb,6" pipe\n', "unbalanced quote"), ("x.csv", "a\nb", "file name")],
-)
-def test_csv_that_would_lose_rows_stops_the_job(spark, tmp_path, name, content, message):
-    (tmp_path / name).write_text(content)
-    with pytest.raises(Exception, match=message):
-        read_records(spark, str(tmp_path)).where("row_no > 1").collect()
+@pytest.mark.parametrize("split_bytes", ["900", "1000000"])
+def test_a_csv_file_with_a_stray_quote_is_set_aside_at_any_size(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+    many = "x,y\n" * 300
+    faulty = ['h\na,5" pipe\n' + many, 'h\na,"b\n', 'h\na,5" pipe\nb,6" pipe\n', f'h\n"Premium\n{many}pipe 5"\n']
+    for file_id, content in enumerate([*faulty, 'h\na,5" x 6" plate\n"b\nc"\n']):
+        (tmp_path / f"{file_id}.csv").write_text(content)
+    records, unreadable = read_records(spark, str(tmp_path), max_record_bytes=1000)
+    assert sorted(unreadable.collect()) == [(file_id, "unbalanced quote in record 2") for file_id in range(4)]
+    assert sorted(records.collect()) == [(4, 1, "h"), (4, 2, 'a,5" x 6" plate'), (4, 3, '"b\nc"')]
+
+
+def test_a_file_that_should_be_named_by_number_and_is_not_stops_the_job(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("a\nb")
+    with pytest.raises(Exception, match="file name"):
+        read_records(spark, str(tmp_path))
 
 
 def test_labelled_csv_follows_each_files_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("Plan,Remark,Month,Plan\n007,note,Jan,second\n,only unknown,,\n")
     (tmp_path / "2.csv").write_text("Month,PLAN\n Feb ,5\n")
-    rows, report = read_labelled_csv(spark, str(tmp_path))
+    rows, _, report = read_labelled_csv(spark, str(tmp_path))
     cells = rows.select("file_id", "month_label", "plan_amount")
     assert sorted(cells.collect()) == [(1, "Jan", "007"), (2, " Feb ", None)]
     findings = report.selectExpr("file_id", "unknown_labels", "array_contains(missing_labels, 'Plan')")
@@ -146,6 +158,25 @@ def test_workbooks_reshape_like_the_sheets_they_were_made_from(spark, odd_folder
     assert_matches_sql(plan_workbook_reshape(spark, folder), PLAN_RESHAPE, folder)
 
 
+def test_blank_plan_lines_count_although_the_workbook_does_not_store_them(spark, tmp_path):
+    header = '<row r="3"><c r="L3" t="inlineStr"><is><t>Jan</t></is></c></row></sheetData></worksheet>'
+    folder = write_tables(tmp_path, plan_workbooks=[{"file_id": 1, "file_bytes": saved_workbook(ending=header)}])
+    assert sorted(row.row_no for row in plan_workbook_reshape(spark, folder).collect()) == [4, 5, 6, 7, 8]
+
+
+def test_ledger_workbooks_are_appended_whole_or_not_at_all(spark, tmp_path):
+    rows = """<row r="13"><c r="C13" s="2"><v>45748.75</v></c><c r="X13" s="3"><v>12.345</v></c></row>
+        <row r="20"><c r="Y20"><v>1e17</v></c></row>"""
+    good, broken = (saved_workbook(LEDGER_SHEET_NAME, rows + end) for end in ("</sheetData></worksheet>", "<row"))
+    workbooks = [{"file_id": n, "file_bytes": data} for n, data in enumerate([good, good, broken, saved_workbook()])]
+    target = str(tmp_path / "ledger")
+    result = run_workbook_append(spark, write_tables(tmp_path, ledger_workbooks=workbooks), target)
+    assert (result.accepted_rows, result.rejected_rows, result.unreadable_files) == (2, 2, 2)
+    stored = Table(spark, target)
+    assert rows_of(stored.read().select("posting_date", DEBIT)) == [(datetime(2025, 4, 1, 18), Decimal("12.35"))] * 2
+    assert sorted(rows_of(stored.read(REJECTS).select("file_id", "row_no"))) == [(0, 20), (1, 20)]
+
+
 def test_a_long_export_continues_in_further_workbooks(spark):
     rows = spark.range(5).selectExpr("id", "'_x0041_' || char(id) AS note")
     built = dict(build_workbooks(rows, "'plan'", ["id"], {"id": "No.", "note": "Note"}, max_rows=3).collect())

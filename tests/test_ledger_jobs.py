@@ -5,10 +5,11 @@ from decimal import Decimal
 import pytest
 
 from costloom.errors import ConcurrentCommit
+from costloom.layouts import DEBIT
 from costloom.ledger import ledger_table, loads
 from costloom.sources.deliveries import stop_in_second_commit
 from costloom.sources.store import REJECTS, Table, save_table
-from costloom.sources.tables import read_table
+from costloom.sources.tables import adopt_table, read_table
 from tests.builders import extract_row, frame_of, ledger_line, write_tables
 from tests.comparison import assert_same_rows, rows_of
 
@@ -25,7 +26,8 @@ def test_append_quarantines_whole_rows_and_reports_control_totals(spark, tmp_pat
         extract_row(1, 4, "7", description="x" * 256, credit_accounted_amount="inf"),
     ]
     result = loads.run_append(spark, write_tables(tmp_path, ledger_sheet=rows), target, leading_rows=2)
-    assert (result.accepted_rows, result.rejected_rows, result.success_rate, result.year_rows) == (1, 1, 50, 1)
+    assert (result.accepted_rows, result.rejected_rows, result.success_rate) == (1, 1, 50)
+    assert ledger_table.line_counts(Table(spark, target).read()) == (1, 1)
     assert (result.loaded_debit, result.balance) == (Decimal("1000.01"), Decimal("1003.01"))
     quarantined = Table(spark, target).read(REJECTS).first()
     assert (quarantined.row_no, quarantined.description) == (4, "x" * 256)
@@ -77,6 +79,7 @@ def test_typed_load_uses_the_callers_rule_and_the_declared_lengths(spark, tmp_pa
     result = loads.run_actuals_load(spark, source, target, combined_code="period_sort || '/' || account_code")
     assert result.rejected_rows == 1
     assert rows_of(Table(spark, target).read().select("combined_acc_code")) == [("202504/61",)]
+    assert (len(Table(spark, target).read().columns), result.appended.first()[:2]) == (15, (1, 13))
 
 
 def test_replacing_a_period_leaves_the_others_as_they_are(spark, tmp_path, target):
@@ -86,12 +89,31 @@ def test_replacing_a_period_leaves_the_others_as_they_are(spark, tmp_path, targe
     rows = [extract_row(1, 13, "7"), extract_row(1, 14, "8", period_label="x-25")]
     source = write_tables(tmp_path, ledger_sheet=rows)
     replaced = [ledger_table.replace_period(spark, source, target, period) for period in ("202503", "202504", "2025")]
-    assert replaced == [False, True, True]
+    assert [result.succeeded for result in replaced] == [False, True, True]
     totals = ledger_table.period_totals(Table(spark, target).read()).selectExpr("period_sort", "int(debit)")
     assert_same_rows(rows_of(totals), [("202503", 1), ("202504", 7), ("2025", 8), (None, 1)])
     assert Table(spark, target).read(partitions=["202503"]).inputFiles() == march
 
 
+def test_a_period_of_a_resumable_ledger_is_replaced_and_its_refused_rows_are_kept_once(spark, tmp_path, target):
+    first = [extract_row(1, 13, "1"), extract_row(1, 14, "2", period_label="May-25")]
+    loads.run_resumable_append(spark, write_tables(tmp_path / "first", ledger_sheet=first), target, commits=1)
+    restated = write_tables(tmp_path / "second", ledger_sheet=[extract_row(2, 13, "7"), extract_row(2, 14, "inf")])
+    for _ in range(2):
+        assert ledger_table.replace_period(spark, restated, target, "202504") == ledger_table.RestatementResult(1, 1)
+    table = Table(spark, target)
+    assert sorted(rows_of(table.read().select("file_id", "row_no", DEBIT))) == [(1, 14, 2), (2, 13, 7)]
+    assert rows_of(table.read(REJECTS).select("file_id", "row_no")) == [(2, 14)]
+
+
+def test_an_append_reads_no_earlier_line(spark, tmp_path, target):
+    source = write_tables(tmp_path, ledger_sheet=[extract_row(1, 13)])
+    # The earlier lines are corrupted for the test, so any read of them would fail.
+    (tmp_path / "ledger_lines.parquet").write_text("not Parquet")
+    adopt_table(spark, source, "ledger_lines", target)
+    assert loads.run_append(spark, source, target).accepted_rows == 1
+
+
 def test_purging_moves_copies_aside_and_a_second_purge_finds_none(spark, target):
     lines = [ledger_line(debit=5, credit=1)] * 3 + [ledger_line(debit=5, credit=1, issuer="")]
     save_table(frame_of(spark, "ledger_lines", lines), target)

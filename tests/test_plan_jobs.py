@@ -99,6 +99,14 @@ def test_upsert_updates_every_match_inserts_once_and_leaves_other_months_alone(s
     assert february_files(spark, expense) == untouched
 
 
+def test_a_corrected_file_overwrites_even_with_a_lower_row_number_or_file_id(spark, tmp_path, expense):
+    for file_id, row_no, value in ((2, 3, 5.0), (2, 2, 99.0), (1, 2, 7.0)):
+        rows = [long_row(file_id, row_no, month_label="Feb", target_reduction=str(value))]
+        source = write_tables(tmp_path / str(value), month_sheet=rows, source_files=[delivered(file_id, "month")])
+        assert run_upsert(spark, source, expense).update_count == 1
+        assert max(targets(spark, expense)) == (2, "A1", value)
+
+
 def test_upsert_without_usable_rows_commits_nothing(spark, tmp_path, expense):
     rows = [long_row(1, 2, month_label="13")]
     source = write_tables(tmp_path, month_sheet=rows, source_files=[delivered(1, "month")])
@@ -115,9 +123,11 @@ def test_a_stopped_upsert_resumes_and_an_old_file_cannot_undo_it(spark, tmp_path
     assert max(targets(spark, expense)) == (3, "A1", 1.0)
 
     assert run_resumable_upsert(spark, source, expense) == 1
-    run_upsert(spark, write_tables(tmp_path / "again", month_sheet=rows[:1], source_files=files), expense)
+    older = [long_row(0, 2, month_label="Mar", target_reduction="0")]
+    late = write_tables(tmp_path / "late", month_sheet=older + rows[:1], source_files=[delivered(0, "month"), *files])
+    assert run_resumable_upsert(spark, late, expense) == 1
     assert [row for row in targets(spark, expense) if row[0] == 3] == [(3, "A1", 2.0)]
-    assert Table(spark, expense).count(FILES) == 2
+    assert Table(spark, expense).count(FILES) == 3
 
 
 def test_republishing_touches_only_its_month(spark, expense):

@@ -1,14 +1,20 @@
 """Properties of the physical plans that the library's speed at scale rests on."""
 
 import re
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from costloom.catalog import ready_made_queries
 from costloom.ledger.extracts import accepted_lines, data_rows, rejected_rows
+from costloom.ledger.ledger_table import BY_PERIOD
+from costloom.plans.expense_table import BY_PLAN_MONTH
 from costloom.plans.refresh import PlanLoad
 from costloom.plans.upsert import usable_rows
+from costloom.sources.store import save_table
 from costloom.sources.tables import read_table
+from tests.builders import expense_row, frame_of, ledger_line, write_tables
 
 QUERIES = ready_made_queries()
 
@@ -49,3 +55,26 @@ def test_the_budget_comparison_is_one_shuffle_of_partial_sums_over_the_plan_year
 
 def test_top_overspends_are_cut_before_the_shuffle(spark, sample_folder, explain):
     assert "row_number(), 3, Partial" in explain(QUERIES["top_overspends"](spark, sample_folder))
+
+
+def test_target_attainment_reads_only_its_own_months(spark, tmp_path, configure, explain):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    ledger = [ledger_line(period) for period in ("202407", "202506", "202507", None)]
+    save_table(frame_of(spark, "ledger_lines", ledger), str(tmp_path / "ledger_lines"), BY_PERIOD)
+    save_table(frame_of(spark, "expense", [expense_row(6), expense_row(12)]), str(tmp_path / "expense"), BY_PLAN_MONTH)
+    report = QUERIES["reduction_target_attainment"](spark, str(tmp_path))
+    assert sorted(Path(file).parent.name for file in report.inputFiles()) == ["month=2025-12-01", "period=202507"]
+    plan = explain(report)
+    assert "GreaterThanOrEqual(plan_month,2025-07-01)" in plan and "In(period_sort, [202507," in plan
+
+
+def test_reconciliation_pushes_the_reported_months_to_the_ledger_scan(spark, tmp_path, explain):
+    actuals = [{"posting_date": date(2025, month, 15)} for month in (3, 11, 12)]
+    folder = write_tables(tmp_path, actuals=actuals, ledger_lines=[ledger_line()])
+    pushed = re.search("PushedFilters: (.*)", explain(QUERIES["ledger_actuals_reconciliation"](spark, folder)))[1]
+    assert re.findall(r"(\w+)\(posting_date,(\d+-\d+)", pushed) == [
+        ("GreaterThanOrEqual", "2025-03"),
+        ("LessThan", "2025-04"),
+        ("GreaterThanOrEqual", "2025-11"),
+        ("LessThan", "2026-01"),
+    ]
