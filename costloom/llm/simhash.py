@@ -125,8 +125,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_rows: int =
         members, leaders = index.fingerprints.view(np.int64), index.leaders(max_distance).view(np.int64)
         return pa.table({"a": members, "b": leaders}).filter(members != leaders)
 
-    by_shard = entries.selectExpr("*", f"pmod(bucket, {shards:d}) AS shard").groupBy("shard")
-    return by_shard.applyInArrow(link, "a bigint, b bigint")
+    dealt = entries.selectExpr("*", f"int(pmod(bucket, {shards:d})) AS shard").repartitionById(shards, "shard")
+    return dealt.groupBy("shard").applyInArrow(link, "a bigint, b bigint")
 
 
 def _bucket_entries(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
