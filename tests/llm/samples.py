@@ -19,7 +19,8 @@ def prose(seed: int, length: int, language: str = "en") -> str:
     for _ in range(length):
         word = "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 3)))
         opens = not words or "." in words[-1]
-        words.append((word.capitalize() if opens else word) + chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0])
+        [gap] = chance.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])
+        words.append((word.capitalize() if opens else word) + gap)
     return "".join(words).rstrip()
 
 

@@ -14,7 +14,8 @@ from tests.llm.samples import documents, odd_rows
 
 # The split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"    \n\n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'!-0٣éßà語😀\u0301\x00", "'s", "'ll", "the", "aaa", "<|endoftext|>"]
+FRAGMENTS = [*"    \n\n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'!-0٣éßà語😀\u0301\x00"]
+FRAGMENTS += ["'s", "'ll", "the", "aaa", "<|endoftext|>"]
 
 
 def by_tiktoken(name: str) -> tiktoken.Encoding:

@@ -53,5 +53,6 @@ def test_awkward_markup(html, text):
 def test_odd_rows(spark):
     rows = [(1, None), (None, ""), (3, "<p>same</p>"), (3, "<p>same</p>"), (4, f"<p>{FIRST}</p>" * 5000)]
     pages = spark.createDataFrame(rows, "page_id bigint, html string").selectExpr("*", "7 AS text")
-    assert [row.text for row in extract_main_text(pages).collect()] == ["", "", "same", "same", " ".join([FIRST] * 5000)]
+    texts = [row.text for row in extract_main_text(pages).collect()]
+    assert texts == ["", "", "same", "same", " ".join([FIRST] * 5000)]
     assert extract_main_text(pages.where("page_id < 0")).collect() == []
