@@ -37,7 +37,8 @@ def test_from_delivered_files_to_a_report(spark, tmp_path, capsys):
     (plans / "plan 2025.xlsx").write_bytes(xlsx.workbook_bytes(sheet, PLAN_SHEET_NAME))
     (plans / "2.xlsx").write_bytes(b"not a workbook")
     posting = extract_row(3, 13, "80", period_label="Jul-25", cost_center_code="D1", account_code="A1")
-    (extracts / "July.csv").write_text("banner\n" * 12 + ",".join(posting.get(c) or "" for c in grid_cells(LEDGER_WIDTH)))
+    record = ",".join(posting.get(cell) or "" for cell in grid_cells(LEDGER_WIDTH))
+    (extracts / "July.csv").write_text("banner\n" * 12 + record)
 
     assert run("ingest", files=plans, kind="plan", target=data) == {"files": 2, "unreadable_files": 1, "rows": 4}
     run("ingest", files=extracts, kind="ledger", target=data, file_format="csv")

@@ -253,7 +253,8 @@ def test_reconciliation_names_each_kind_of_difference_in_reported_months(run):
 
 def test_cutoff_counts_calendar_months_either_way(run):
     days = [datetime(2024, 12, 31), datetime(2024, 12, 1), datetime(2025, 2, 28), datetime(2025, 3, 1), None]
-    assert run("ledger_cutoff_check", ledger_lines=[ledger_line("202502", 10, 1, posting_date=day) for day in days]) == [
+    ledger = [ledger_line("202502", 10, 1, posting_date=day) for day in days]
+    assert run("ledger_cutoff_check", ledger_lines=ledger) == [
         ("D1", FEB, date(2024, 12, 1), 2, 2, 18),
         ("D1", FEB, MAR, -1, 1, 9),
     ]
