@@ -5,8 +5,8 @@ into that partition's count table and joined to it, and the counts go back to be
 Nothing is pruned, broadcast or collected.
 
 Documents travel in blocks of a few megabytes. A block sends each distinct n-gram once, so a frequent
-one makes no hot key, and it sends all those of a partition as one row of arrays, which takes a third
-of the bytes of a row each. N-grams are compared by 64-bit hashes.
+one makes no hot key, and it sends all those of a partition as one row of arrays, which spares the
+overhead of a row each. N-grams are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator

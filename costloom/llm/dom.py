@@ -21,16 +21,20 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe""".split()
+    copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar""".split()
 )
 # Class names that begin so describe the article itself, as in has-sidebar or tag-cookies.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # The open elements that a start tag ends although their end tag is missing.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_BROKEN_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 
 @dataclass(eq=False)
@@ -60,6 +64,7 @@ def _marks_furniture(tag: str, attributes: dict[str, str | None], in_article: bo
             words = [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)]
             if _QUALIFIERS.isdisjoint(words[:-1]):
                 marks |= FURNITURE_WORDS.intersection(words)
+            in_article |= not _ARTICLE_WORDS.isdisjoint(words)
     # An article's own header holds its headline.
     return bool(marks - {"header"} if in_article else marks)
 
@@ -77,8 +82,9 @@ class Page(HTMLParser):
         self.nodes, self.pieces = [Node("body", None, 0)], []
         self._open, self._open_tags = [self.nodes[0]], Counter()
         self._blocks, self._unseen = [0], None
-        # Marked sections are comments in HTML, and a tag that the page breaks off in is no text.
-        self.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html).replace("<![", "<! ["))
+        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", _BROKEN_OFF_TAG.sub("", html))
+        # Marked sections are comments in HTML, but errors to the parser.
+        self.feed(html.replace("<![", "<! ["))
         self.close()
         self._close_from(0)
 

@@ -6,6 +6,7 @@ threshold that further parts of the article must reach. What a page itself marks
 comment and the like is its furniture: it counts as link text, and is never returned.
 """
 
+from itertools import pairwise
 from math import e, log
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from costloom.llm.dom import HEADINGS, INLINE, VOID, Node, Page
 # Elements that hold running text: they are parts of an article, never its frame.
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "li", "figure"}
 _NO_FRAME = _PROSE | INLINE | VOID | {""}
+# Outside the headline's element, a block this much shorter than the densest one is taken for a notice.
+_LEAST_SHARE = 0.2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -124,22 +127,27 @@ def _declared_article(content: list[Node]) -> Node | None:
 
 def _continuations(path: list[Node], threshold: float) -> list[Node]:
     """The nodes beside the path that belong to the densest one: its headline, and further blocks of its kind."""
-    found, titled = [], path[0].has_title
-    for node in path[:-1]:
-        siblings = [other for other in node.parent.children if other is not node and not other.furniture]
-        found += [
+    found, body = [], path[-1]
+    for node, parent in pairwise(path):
+        siblings = [other for other in parent.children if other is not node and not other.furniture]
+        alike = [
             other
             for other in siblings
             if (other.tag, other.classes) == (node.tag, node.classes)
-            and (node.classes or node.tag == "section")
             and (other.density >= threshold or other.link_chars == other.furniture_chars)
         ]
-        if not titled and node.parent.has_title:
-            # The element that has the headline as its own child frames all the prose in it.
-            if any(other.tag in ("h1", "header") for other in siblings):
-                found += [other for other in siblings if other.tag in _PROSE or other.tag == "header"]
-            titled = True
-    return found
+        under_headline = body.has_title and not node.has_title
+        if under_headline and parent is not body:
+            found += alike
+        elif node.classes or node.tag == "section" or not node.has_title:
+            found += [other for other in alike if other.chars - other.link_chars >= _LEAST_SHARE * path[0].chars]
+        if under_headline and parent.has_title:
+            found += [other for other in siblings if other.tag in _PROSE or _is_heading_block(other, threshold)]
+    return list(dict.fromkeys(found))
+
+
+def _is_heading_block(node: Node, threshold: float) -> bool:
+    return node.has_title and (node.link_chars == node.furniture_chars or node.density >= threshold)
 
 
 def _is_link_list(node: Node, threshold: float) -> bool:

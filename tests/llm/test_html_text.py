@@ -1,5 +1,7 @@
 """Main text extraction on made-up pages whose article is known."""
 
+import random
+
 import pytest
 
 from costloom.llm.html_text import extract_main_text, main_text
@@ -23,6 +25,12 @@ LAYOUTS = {
         <div class=part><p>Short.<p>{SECOND}<p>{THIRD}</div></div><div>Imprint</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><b>Headline</b><br>{FIRST}<br>Short.<br>{SECOND}<br>{THIRD}
         <tr><td>Imprint</table>""",
+    "plain sections": f"""<div>{LINKS}</div><div>We use small files.</div><div><div><h1>Headline</h1></div>
+        <div><p>{FIRST}<p>Short.</div><div><p>{SECOND}<p>{THIRD}</div></div><div><p>{OTHER}</div>""",
+    "header of the post": f"""<div class=site-header><h1>Site</h1>{LINKS}</div><div><div class=post-header>
+        <h1>Headline</h1></div><div class=post-body>{BODY}</div><div class=post-footer>Tags</div></div>""",
+    "paragraphs as divs": f"""<div class=box>{LINKS}</div><div class=box>A short notice.</div><div class=box>
+        <h2>Headline</h2><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div><div>{THIRD}</div></div>""",
     "all in a form": f"<form>{LINKS}<div><h1>Headline</h1>{BODY}<p hidden>Unseen</div></form>",
 }
 
@@ -37,6 +45,7 @@ def test_only_the_article_is_returned(layout):
     ("html", "text"),
     [
         ("<p>a &amp;lt; &#x1F600; caf&eacute;\n\t un<b>break</b>able<br>next", "a &lt; 😀 café unbreakable next"),
+        ("x&#" + "1" * 5000 + ";y", "x\ufffdy"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<p><b>open<p>see <a href=x>this</a></i></div> too<a href='cut", "open see this too"),
         ("<![odd[ x ]]><p>kept</p><script>never closed", "kept"),
@@ -44,12 +53,22 @@ def test_only_the_article_is_returned(layout):
         (f"<nav>{LINKS}</nav><div class=ad>Buy</div><article></article>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_awkward_markup(html, text):
     assert main_text(html) == text
 
 
+def test_no_jumble_of_markup_raises_or_repeats_text():
+    chance = random.Random(0)
+    tags = "div p a h1 article header li td tr b br form script section main svg".split()
+    marks = [*(f"<{tag}>" for tag in tags), *(f"</{tag}>" for tag in tags), "<a href=x>", "<p hidden>", "<!--", "<?"]
+    for _ in range(3000):
+        words = main_text("".join(chance.choice([*marks, *[f" w{n} "] * 20]) for n in range(40))).split()
+        numbers = [int(word[1:]) for word in words if word[1:].isdigit()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (None, ""), (3, "<p>same</p>"), (3, "<p>same</p>"), (4, f"<p>{FIRST}</p>" * 5000)]
     pages = spark.createDataFrame(rows, "page_id bigint, html string").selectExpr("*", "7 AS text")
