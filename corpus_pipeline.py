@@ -4,11 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given, extra ones included. An empty table passes through empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm import byte_bpe, language, mixing, simhash, substring_dedup
 from costloom.llm.corpus import limit_batches, read_corpus, staged
+from costloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
