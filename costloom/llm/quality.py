@@ -91,9 +91,12 @@ def _in_repeated_window(words: Words) -> np.ndarray:
 
 def fit_forest(statistics: DataFrame, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 0) -> IsolationForest:
     """Grow a forest on at most `trees * tree_rows` rows, drawn by hash from all that pass the base rules."""
+    eligible = statistics.where("NOT base_failed")
+    draw = f"shiftrightunsigned(xxhash64({seed:d}, doc_id, {listed(STATISTICS)}), 11) / pow(2, 53) AS draw"
+    # Without the filter, every task would send its own least draws to the one that picks among them.
     drawn = (
-        statistics.where("NOT base_failed")
-        .selectExpr(f"xxhash64({seed:d}, doc_id, {listed(STATISTICS)}) AS draw", *aliased(FEATURES))
+        eligible.selectExpr(draw, *aliased(FEATURES))
+        .where(F.col("draw") * eligible.count() < 2 * trees * tree_rows)
         .orderBy("draw")
         .limit(trees * tree_rows)
         .toArrow()
