@@ -33,6 +33,7 @@ def run_folder_upsert(
 
     The file that was modified later wins. New files are registered in the same commit as their measures,
     and those that are unreadable or lack a column are listed with the reason in the table's `refused` part.
+    The table numbers these files itself, so don't also feed it ingested month files.
     """
     before = Table(spark, target)
     change = before.begin()

@@ -23,11 +23,13 @@ def _files_below(spark: SparkSession, folder: str, file_format: str) -> DataFram
     return spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True)
 
 
-def register_files(change: Change, folder: str, kind: str, file_format: str) -> DataFrame:
+def register_files(
+    change: Change, folder: str, kind: str, file_format: str, other_files: DataFrame | None = None
+) -> DataFrame:
     """file_id, file_kind, file_name, modified_at, file_key and `is_new` of each file below `folder`.
 
-    New files are added to the table's `deliveries` part, with ascending ids after the greatest there, by
-    time of modification. Paths only settle ties.
+    New files are added to the table's `deliveries` part, with ascending ids after the greatest there or
+    in `other_files`, by time of modification. Paths only settle ties.
     """
     found = _files_below(change.base.spark, folder, file_format).selectExpr(
         f"'{kind}' AS file_kind",
@@ -39,7 +41,8 @@ def register_files(change: Change, folder: str, kind: str, file_format: str) ->
     known = found.selectExpr("0L AS file_id", "*").limit(0)
     if change.base.has(DELIVERIES):
         known = change.base.read(DELIVERIES)
-    identity, greatest = ["file_kind", "file_key"], known.selectExpr("coalesce(max(file_id), 0)").collect()[0][0]
+    taken = known if other_files is None else known.select("file_id").union(other_files.select("file_id"))
+    identity, greatest = ["file_kind", "file_key"], taken.selectExpr("coalesce(max(file_id), 0)").collect()[0][0]
     placed = split_window(found.join(known, identity, "left_anti"), [], ["modified_at", "path"], place=running_sum("1"))
     new = change.append(placed.selectExpr(f"{greatest:d}L + place AS file_id", *found.columns), DELIVERIES)
     present = known.join(found, identity, "left_semi").unionByName(new)

@@ -115,17 +115,18 @@ def run_ingest(
         raise ValueError(f"kind must be one of {list(FILE_KINDS)}, and file_format csv or xlsx")
     layout = FILE_KINDS[kind] if sheet_name is None else FILE_KINDS[kind]._replace(sheet_name=sheet_name)
     registering = Table(spark, f"{target}/source_files").begin()
-    listing = register_files(registering, files, kind, file_format)
+    listed_before = registering.base.read() if registering.base.has() else None
+    listing = register_files(registering, files, kind, file_format, listed_before)
     sheets = read_listed(files, listing, layout, file_format, header_row)
 
     # The old entries stay until their rows have gone, so that rows have their entries wherever a run stops.
     entries = either = materialize(sheets.file_entries(listing))
     if registering.base.has():
         either = entries.unionByName(registering.base.read(partitions=[kind]).join(entries, "file_id", "left_anti"))
-    stored = registering.replace(either, by=BY_KIND, partitions=[kind])
+    registering.replace(either, by=BY_KIND, partitions=[kind])
     retiring = registering.commit().begin()
     table = _store_sheets(Table(spark, f"{target}/{layout.table}"), sheets, listing)
-    retiring.replace(entries.unionByName(stored.where(f"file_kind <> '{kind}'")), by=BY_KIND, partitions=[kind])
+    retiring.replace(entries, by=BY_KIND, partitions=[kind])
     retiring.commit()
     return IngestResult(listing.count(), table.count(REJECTS), table.count())
 

@@ -5,6 +5,7 @@ import io
 import random
 import re
 import zipfile
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ import pytest
 
 from costloom.layouts import DEBIT, LEDGER_SHEET_NAME, PLAN_SHEET_NAME, PLAN_WIDTH, grid_cells
 from costloom.ledger.loads import run_workbook_append
+from costloom.ledger.queries import ledger_workbook_load
 from costloom.plans.expected_sql import PLAN_RESHAPE
 from costloom.plans.queries import plan_workbook_reshape
 from costloom.sources import xlsx
@@ -19,6 +21,7 @@ from costloom.sources.csv_files import export_csv, parse_grid, read_records
 from costloom.sources.ingest import read_labelled_csv
 from costloom.sources.queries import plan_workbook_failures, plan_workbook_read
 from costloom.sources.store import REJECTS, Table
+from costloom.sources.tables import read_table
 from costloom.sources.workbooks import build_workbooks
 from tests.builders import read_rows, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -177,6 +180,13 @@ def test_ledger_workbooks_are_appended_whole_or_not_at_all(spark, tmp_path):
     assert sorted(rows_of(stored.read(REJECTS).select("file_id", "row_no"))) == [(0, 20), (1, 20)]
 
 
+def test_given_ledger_workbooks_restate_lines_of_the_ledger_to_the_cent_and_second(spark, sample_folder):
+    ledger = Counter(rows_of(read_table(spark, sample_folder, "ledger_lines")))
+    appended = Counter(rows_of(ledger_workbook_load(spark, sample_folder))) - ledger
+    # About a fifth of the sample workbooks' postings were loaded before.
+    assert 0.12 < sum(copies for line, copies in appended.items() if line in ledger) / appended.total() < 0.3
+
+
 def test_a_long_export_continues_in_further_workbooks(spark):
     rows = spark.range(5).selectExpr("id", "'_x0041_' || char(id) AS note")
     built = dict(build_workbooks(rows, "'plan'", ["id"], {"id": "No.", "note": "Note"}, max_rows=3).collect())

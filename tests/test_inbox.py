@@ -12,9 +12,9 @@ from costloom.plans.upsert import run_upsert
 from costloom.sources import xlsx
 from costloom.sources.ingest import run_ingest
 from costloom.sources.store import Change, Table, save_table
-from costloom.sources.tables import read_table
+from costloom.sources.tables import adopt_table, read_table
 from costloom.streaming.jobs import run_stream
-from tests.builders import expense_row, extract_row, frame_of
+from tests.builders import delivered, expense_row, extract_row, frame_of, write_tables
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -40,7 +40,8 @@ def expense(spark, tmp_path) -> str:
 
 
 def test_later_files_get_greater_ids_across_kinds_and_win(spark, tmp_path, expense):
-    data = str(tmp_path / "data")
+    data = write_tables(tmp_path / "data", source_files=[delivered(40, "plan")])
+    adopt_table(spark, data, "source_files", f"{data}/source_files")
     deliver(tmp_path / "long" / "expense.csv", b"Banner\nMonth\nJan\n", 9)
     deliver(tmp_path / "months" / "January.xlsx", month_workbook(1), 1)
     deliver(tmp_path / "months" / "Correction.xlsx", month_workbook(2), 2)
@@ -48,7 +49,8 @@ def test_later_files_get_greater_ids_across_kinds_and_win(spark, tmp_path, expen
     assert run_ingest(spark, str(tmp_path / "months"), "month", data, header_row=3).rows == 2
 
     entries = read_table(spark, data, "source_files").select("file_id", "file_name")
-    assert sorted(entries.collect()) == [(1, "expense.csv"), (2, "January.xlsx"), (3, "Correction.xlsx")]
+    names = ["40.xlsx", "expense.csv", "January.xlsx", "Correction.xlsx"]
+    assert sorted(entries.collect()) == list(enumerate(names, 40))
     run_upsert(spark, data, expense)
     assert_same_rows(rows_of(Table(spark, expense).read().select("target_reduction")), [(2.0,), (None,)])
 
