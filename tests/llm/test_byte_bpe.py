@@ -1,29 +1,18 @@
 """Byte-level BPE against tiktoken, against the library's own offsets, and by round trip."""
 
-import base64
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
-import tiktoken
 
 from costloom.llm.byte_bpe import MULTILINGUAL_RANKS, ByteBpe, decode, encode
+from tests.llm.brute_force import by_tiktoken
 from tests.llm.samples import documents, odd_rows
 
-# The split pattern that goes with the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FRAGMENTS = [*"    \n\n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'!-0٣éßà語😀\u0301\x00"]
 FRAGMENTS += ["'s", "'ll", "the", "aaa", "<|endoftext|>"]
 
 
-def by_tiktoken(name: str) -> tiktoken.Encoding:
-    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("expected", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def jumbles(count: int) -> list[str]:
     """Made-up texts that are dense in the places where the split pattern decides."""
     chance = random.Random(0)

@@ -1,28 +1,16 @@
 """Rule statistics against brute force, and the forest by held-out accuracy."""
 
-from collections import Counter
-
 import numpy as np
 
 from costloom.llm.isolation_forest import IsolationForest
 from costloom.llm.quality import UNCALIBRATED_THRESHOLD, calibrate, judge_quality
 from tests.comparison import assert_same_rows
+from tests.llm.brute_force import plain_statistics
 from tests.llm.samples import documents, odd_rows, prose, words_of
 
 LABELS = "doc_id bigint, quality int"
 
 
-def plain_statistics(text: str | None) -> tuple:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    counts = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
-    symbols = sum(letter in "#*$%&|<>" for letter in text or "")
-    failed = len(words) < 50 or 2 * repeated > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
-
-
 def spoiled(n: int) -> str:
     """Made-up junk of three kinds."""
     words = words_of(prose(n, 120))

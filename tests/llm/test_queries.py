@@ -13,9 +13,7 @@ import pytest
 from costloom.llm import expected_sql, queries
 from costloom.llm.byte_bpe import MULTILINGUAL_RANKS
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.test_byte_bpe import by_tiktoken
-from tests.llm.test_quality import plain_statistics
-from tests.llm.test_simhash import least_reachable, near_pairs, plain_simhash
+from tests.llm.brute_force import by_tiktoken, least_reachable, near_pairs, plain_simhash, plain_statistics
 
 
 def table(folder: str, name: str) -> pd.DataFrame:

@@ -1,23 +1,15 @@
 """SimHash, the Gray-order index and the near-duplicate groups, against brute force."""
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from costloom.llm.gray_index import GrayIndex, gray_rank
 from costloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.comparison import assert_same_rows
-from tests.llm.samples import documents, odd_rows, prose, words_of
-
-
-def plain_simhash(text: str | None) -> int:
-    words = words_of("".join(letter.lower() if letter.isascii() else letter for letter in text or ""))
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+from tests.llm.brute_force import least_reachable, near_pairs, plain_simhash
+from tests.llm.samples import documents, odd_rows, prose
 
 
 def clustered(seed: int, count: int) -> list[int]:
@@ -29,18 +21,6 @@ def clustered(seed: int, count: int) -> list[int]:
     return sorted(set(found))
 
 
-def near_pairs(fingerprints, distance: int = 3) -> list[tuple[int, int]]:
-    return [(a, b) for a, b in combinations(sorted(fingerprints), 2) if (a ^ b).bit_count() <= distance]
-
-
-def least_reachable(nodes, links) -> dict:
-    least = {node: node for node in nodes}
-    while apart := [(a, b) for a, b in links if least[a] != least[b]]:
-        for a, b in apart:
-            least[a] = least[b] = min(least[a], least[b])
-    return least
-
-
 def test_neighbours_in_gray_rank_differ_in_one_bit():
     values = np.arange(256, dtype=np.uint64) << 56
     in_order = values[np.argsort(gray_rank(values))]
