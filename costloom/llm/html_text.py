@@ -22,6 +22,8 @@ _PROSE = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "li", "figure"}
 _NO_FRAME = _PROSE | INLINE | VOID | {""}
 # Outside the headline's element, a block this much shorter than the densest one is taken for a notice.
 _LEAST_SHARE = 0.2
+# A density sum weighs this much more inside an article element that has the page's headline.
+_HEADLINE_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -49,14 +51,12 @@ def main_text(html: str) -> str:
     if not page.nodes[0].chars:
         return ""
 
-    frame = _declared_article(content)
-    candidates = [node for node in content if node.tag not in _NO_FRAME and _holds(frame or page.nodes[0], node)]
-    path = [max(candidates, key=_density_sum)]
+    path = [_densest(content)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
 
-    frame = frame or next((node for node in path if node.tag == "article"), None)
+    frame = next((node for node in path if node.tag == "article"), None)
     parts = [frame] if frame else sorted([path[0], *_continuations(path, threshold)], key=lambda node: node.first)
     on_path = set(path)
     _blank(page, [node for node in content if node not in on_path and _is_link_list(node, threshold)])
@@ -95,12 +95,13 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * log(purity) / log(log(link_load + max(usual_load, 1) + e))
 
 
-def _density_sum(node: Node) -> float:
-    return sum(child.density for child in node.children)
-
-
-def _holds(outer: Node, inner: Node) -> bool:
-    return outer.first <= inner.first and inner.last <= outer.last
+def _densest(content: list[Node]) -> Node:
+    """The framing element whose children's densities have the greatest sum."""
+    weights = {None: 1}
+    for node in content:
+        weights[node] = _HEADLINE_WEIGHT if node.tag == "article" and node.has_title else weights[node.parent]
+    frames = (node for node in content if node.tag not in _NO_FRAME)
+    return max(frames, key=lambda node: weights[node] * sum(child.density for child in node.children))
 
 
 def _blank(page: Page, nodes: list[Node]) -> None:
@@ -119,12 +120,6 @@ def _outside_furniture(page: Page) -> list[Node]:
     return [node for node in page.nodes if not node.furniture]
 
 
-def _declared_article(content: list[Node]) -> Node | None:
-    """The article element that has the page's headline, or the only one of a page without a headline."""
-    articles = [node for node in content if node.tag == "article" and node.has_title == content[0].has_title]
-    return articles[0] if len(articles) == 1 else None
-
-
 def _continuations(path: list[Node], threshold: float) -> list[Node]:
     """The nodes beside the path that belong to the densest one: its headline, and further blocks of its kind."""
     found, body = [], path[-1]

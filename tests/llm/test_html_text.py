@@ -49,11 +49,13 @@ def test_only_the_article_is_returned(layout):
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<p><b>open<p>see <a href=x>this</a></i></div> too<a href='cut", "open see this too"),
         ("<![odd[ x ]]><p>kept</p><script>never closed", "kept"),
-        (f"<div>{OTHER}</div><article><h1>Of.</h1><p>A</p></article>", "Of. A"),
+        (f"<div class=ad>{OTHER}</div><article><h1>Of.</h1><p>A</p></article>", "Of. A"),
+        (f"<div>{OTHER * 2}</div><article><h1>Of.</h1><p>{FIRST}</p></article>", f"Of. {FIRST}"),
+        (f"<article>A teaser</article><div><p>{FIRST}<p>{SECOND}</div>", f"{FIRST} {SECOND}"),
         (f"<nav>{LINKS}</nav><div class=ad>Buy</div><article></article>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_awkward_markup(html, text):
     assert main_text(html) == text
