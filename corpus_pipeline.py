@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, deduplicate, mix the sources and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given, extra ones included. An empty table passes through empty.
+last return the columns that they were given, extra ones of any name included. Every stage reads texts of
+any length whole and accepts null ids, and an empty table passes through empty.
 """
 
 import argparse
@@ -17,14 +18,18 @@ from costloom.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, empty or without a letter, and those for which no language is more likely than not.
 
-    The languages are learned from these documents' own labels. A null label doesn't drop a document.
+    The languages are learned from these documents' own labels. A null label doesn't drop a document, and
+    repeated rows are kept or dropped together.
     """
     limit_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs.where(f"NOT {language.HELD_OUT}")))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group, once. Texts without words are one group."""
+    """Keep the document with the least id of each SimHash group, and of a repeated row only one.
+
+    Null and empty texts are one group. A null id comes last, and a hash of the text settles equal ids.
+    """
     limit_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -32,7 +37,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated run of 35 words or more, restate n_chars, and drop documents that lose all their words.
 
-    Documents that lose nothing, such as those with a null or empty text, pass unchanged.
+    Documents that lose nothing, such as those with a null or empty text, pass unchanged. Repeated rows
+    cut each other.
     """
     limit_batches(spark)
     cleaned = substring_dedup.remove_repeats(docs.selectExpr("struct(*) AS original", "doc_id", "text"))
@@ -45,14 +51,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample to the same number of words, with sources weighing 5, 2, 1 in turn and a null source last.
 
-    A document is dropped, or returned up to three times under its own id.
+    A document is dropped, or returned up to three times under its own id; repeated rows fare alike. Null and
+    empty texts are drawn like the others, and count no words.
     """
     sized = mixing.measure(docs)
     return mixing.apply_mix(docs, mixing.plan_mix(sized, mixing.cycled_weights(sized)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token `ids` and `n_tokens`. Null and empty texts have no tokens."""
+    """Replace each row's text by its token `ids` and `n_tokens`, which take the place of columns so named.
+
+    Null and empty texts have no tokens, and a repeated row is encoded each time.
+    """
     limit_batches(spark)
     encoded = byte_bpe.encode(docs, byte_bpe.ByteBpe.load(), offsets=False)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint")).drop("text")
