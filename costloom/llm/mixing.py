@@ -125,6 +125,9 @@ def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row of `docs`, with all its columns, as often as the plan takes it."""
+    """The mixed corpus: each row of `docs`, with all its columns, as often as the plan takes it.
+
+    `seed` must be the one that the plan's sizes were measured with.
+    """
     rows = docs.selectExpr("struct(*) AS document", "string(source) AS source", _draw(seed))
     return with_copies(rows, plan).selectExpr("inline(array_repeat(document, int(copies)))")

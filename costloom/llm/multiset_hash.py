@@ -6,7 +6,8 @@ by adding or subtracting its vector, without the rest of the text.
 
 The first 1,024 lanes are uniform and make collisions infeasible while no paragraph's count differs by
 65,536. The other 512 hold only 1 or -1, so that the angle between two sums follows the overlap of the
-multisets. All functions work row by row on columns: they never shuffle, and they touch no other column.
+multisets. All functions work row by row on columns, without a shuffle. So repeated rows get equal results,
+an empty table gives no rows, and no other column matters, whatever its name.
 """
 
 import hashlib
