@@ -44,7 +44,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_passages:
     spans = staged(repeated_spans(docs, window, shard_passages))
     rows = docs.selectExpr("struct(*) AS document", *aliased(ROW_KEY)).join(spans, _KEY, "left")
     cut = F.arrow_udf(_cut_texts, f"text string, n_words bigint, n_removed bigint, removed_spans {_SPANS_TYPE}")
-    rows = rows.select("document", cut(F.expr(text_of("document.text")), "spans").alias("cut"))
+    # Marked so that a caller's filter doesn't get a copy that cuts every text again in a second worker.
+    rows = rows.select("document", cut.asNondeterministic()(F.expr(text_of("document.text")), "spans").alias("cut"))
     document = F.col("document").withField("text", F.expr("coalesce(cut.text, string(document.text))"))
     for name in ("n_words", "n_removed", "removed_spans"):
         document = document.withField(name, F.col("cut")[name])

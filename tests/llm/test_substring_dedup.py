@@ -98,5 +98,10 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, window):
     assert_like_brute_force(remove_repeats(documents(spark, rows), window, shard_passages=8).collect(), rows, window)
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    remove_repeats(documents(spark, [(1, "some words")])).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
