@@ -32,6 +32,13 @@ _IS_ASCII_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 _BATCH_BYTES = 8 << 20
 _PIECES_AT_ONCE = 2048
+_COLUMN_TYPES = {
+    "ids": "array<int>",
+    "starts": "array<int>",
+    "stops": "array<int>",
+    "packed_ids": "binary",
+    "decoded_bytes": "binary",
+}
 
 
 class ByteBpe(NamedTuple):
@@ -125,18 +132,32 @@ def encode(docs: DataFrame, bpe: ByteBpe, offsets: bool = True) -> DataFrame:
     encoded where it lies, so repeats repeat and an empty table gives no rows. Other columns, null or not,
     are kept, except that the new ones replace any of the same name. Only the vocabulary is broadcast.
     """
+    return _with_tokens(docs, bpe, ["ids", "starts", "stops"] if offsets else ["ids"])
+
+
+def round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """`encode` and `decode` in one pass, to verify a training shard while it is made.
+
+    Adds `packed_ids`, the ids as little-endian unsigned 32-bit integers, with starts, stops and decoded_bytes.
+    """
+    return _with_tokens(docs, bpe, ["packed_ids", "starts", "stops", "decoded_bytes"])
+
+
+def _with_tokens(docs: DataFrame, bpe: ByteBpe, names: list[str]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(bpe))
-    names = ["ids", "starts", "stops"] if offsets else ["ids"]
 
     def tokenize(texts: pa.Array) -> pa.Array:
         local = ByteBpe(*shared.value)
-        columns = [ids := local.encode(texts)]
-        if offsets:
+        columns = {"ids": (ids := local.encode(texts))}
+        if "starts" in names:
             parts = [local.offsets(texts[part], ids[part]) for part in slices(texts)]
-            columns += map(pa.concat_arrays, zip(*parts, strict=True))
-        return pa.StructArray.from_arrays(columns, names)
+            columns["starts"], columns["stops"] = map(pa.concat_arrays, zip(*parts, strict=True))
+        if "packed_ids" in names:
+            packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+            columns["packed_ids"], columns["decoded_bytes"] = pa.array(packed, pa.binary()), local.decode(ids)
+        return pa.StructArray.from_arrays([columns[name] for name in names], names)
 
-    fields = ", ".join(f"{name}: array<int>" for name in names)
+    fields = ", ".join(f"{name}: {_COLUMN_TYPES[name]}" for name in names)
     tokens = text_udf(tokenize, f"struct<{fields}>", _BATCH_BYTES)(F.expr(text_of()))
     return docs.withColumns({name: tokens[name] for name in names})
 

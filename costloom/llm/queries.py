@@ -1,10 +1,6 @@
 """Ready-made corpus queries: each applies one operator, with its usual settings, to a whole table."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costloom.llm import backoff_lm, byte_bpe, html_text, language, mixing, quality, simhash, substring_dedup
 from costloom.llm.corpus import SPACE, read_corpus, text_of
@@ -76,17 +72,10 @@ def backoff_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, digests of its ids and of the bytes they decode to, and where they end."""
-    bpe = byte_bpe.ByteBpe.load()
-    encoded = byte_bpe.encode(read_corpus(spark, sf_dir, "documents"), bpe)
-    tokens = encoded.selectExpr("doc_id", "ids", "bigint(coalesce(try_element_at(stops, -1), 0)) AS last_offset")
-    return byte_bpe.decode(tokens, bpe).select(
+    return byte_bpe.round_trip(read_corpus(spark, sf_dir, "documents"), byte_bpe.ByteBpe.load()).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "last_offset",
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
+        "bigint(coalesce(try_element_at(stops, -1), 0)) AS last_offset",
     )
-
-
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
