@@ -59,12 +59,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, shard_passages:
     """
     if window < 1:
         raise ValueError("window must be at least one word")
-    passages = _split_crowded(staged(_shared_passages(docs, window)), window, shard_passages)
-    shards = max(ceil(passages.count() / shard_passages), shuffle_partitions(docs.sparkSession))
+    shared, tasks = staged(_shared_passages(docs, window)), shuffle_partitions(docs.sparkSession)
+    passages = _split_crowded(shared, window, min(ceil(shared.count() / tasks), shard_passages))
+    shards = max(ceil(passages.count() / shard_passages), tasks)
     matches = (
         passages.groupBy("anchor", "passage")
         .agg(*named(copies="count(*)"))
-        .selectExpr(f"pmod(xxhash64(anchor), {shards:d}) AS shard", _DIGEST, "passage", "copies")
+        .selectExpr(f"int(pmod(xxhash64(anchor), {shards:d})) AS shard", _DIGEST, "passage", "copies")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(shard, window), f"digest binary, copies bigint, spans {_SPANS_TYPE}")
     )
