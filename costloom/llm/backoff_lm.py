@@ -4,9 +4,10 @@ There is no model object: for each order, the n-grams of all documents are dealt
 into that partition's count table and joined to it, and the counts go back to be summed per document.
 Nothing is pruned, broadcast or collected.
 
-Documents travel in blocks of a few megabytes. A block sends each distinct n-gram once, so a frequent
-one makes no hot key, and it sends all those of a partition as one row of arrays, which spares the
-overhead of a row each. N-grams are compared by 64-bit hashes.
+Documents travel in blocks of a few megabytes. A block sends each distinct n-gram once, and all those of
+a partition as one row of arrays, which spares the overhead of a row each. Counts are summed up a tree:
+blocks form teams, and each team sends its sums on like one large block. So no task meets an n-gram more
+often than a team has members, even if every document has it. N-grams are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,11 @@ from costloom.session import shuffle_partitions
 ORDER = 3
 BACKOFF = 0.4
 PARTITION_NGRAMS = 500_000
+TEAM_SIZE = 16_384
 
 _BLOCK_BYTES = 4 << 20
+_SENT_TYPE = "sender bigint, part bigint, ngrams array<bigint>, counts array<{}>"
+_ANSWER_TYPE = "sender bigint, part bigint, others array<bigint>"
 
 
 def score_documents(
@@ -35,6 +39,7 @@ def score_documents(
     order: int = ORDER,
     backoff: float = BACKOFF,
     partition_ngrams: int = PARTITION_NGRAMS,
+    team_size: int = TEAM_SIZE,
 ) -> DataFrame:
     """doc_id, n_words, n_unknown, n_backoffs, log10_score and perplexity for each row of `docs`.
 
@@ -45,27 +50,31 @@ def score_documents(
 
     Null and empty texts have no words, score 0 and a null perplexity; long texts are scored whole. Ids may
     be null or repeated, other columns are ignored, and an empty table gives no rows. `partition_ngrams`
-    sets a task's memory and doesn't change the result.
+    and `team_size` set a task's memory and don't change the result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
+    if team_size < 2:
+        raise ValueError("a team needs at least two members")
     blocks, in_corpus = _blocks(docs), corpus is None
     counted = blocks if in_corpus else _blocks(corpus)
-    corpus_words = _total_words(counted)
-    all_words = corpus_words if in_corpus else corpus_words + _total_words(blocks)
-    partitions = max(ceil(all_words / partition_ngrams), shuffle_partitions(docs.sparkSession))
+    senders, corpus_words = _totals(counted)
+    asking_blocks, asking_words = (0, 0) if in_corpus else _totals(blocks)
+    teams = max(ceil((senders + asking_blocks) / team_size), 1)
+    team_words = (corpus_words + asking_words) / teams
+    partitions = max(ceil(team_words / partition_ngrams), ceil(shuffle_partitions(docs.sparkSession) / teams))
 
     def exploded(source: DataFrame, size: int) -> DataFrame:
-        schema = "block bigint, part bigint, ngrams array<bigint>, counts array<int>"
-        return source.drop("doc_ids").mapInArrow(partial(_explode, size=size, partitions=partitions), schema)
+        explode = partial(_explode, size=size, partitions=partitions)
+        return source.drop("doc_ids").mapInArrow(explode, _SENT_TYPE.format("int"))
 
     def joined(size: int) -> DataFrame:
         ngrams = exploded(blocks, size)
         if not in_corpus:
             asking = ngrams.withColumn("counts", F.expr("array_repeat(0, size(ngrams))"))
-            ngrams = asking.union(exploded(counted, size).withColumn("block", F.lit(None)))
-        found = ngrams.groupBy("part").applyInArrow(_count_and_join, "block bigint, part bigint, others array<bigint>")
-        return staged(found).withColumn("size", F.lit(size))
+            ngrams = asking.union(exploded(counted, size).withColumn("sender", F.expr("-1 - sender")))
+        found = _counts_elsewhere(ngrams, partitions, teams, team_size)
+        return found.selectExpr("sender AS block", "part", "others", f"{size:d} AS size")
 
     # The longest n-grams shuffle the most, so they go while the least is stored.
     counts = reduce(DataFrame.union, map(joined, range(order, 0, -1)))
@@ -103,8 +112,26 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return staged(texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id()))
 
 
-def _total_words(blocks: DataFrame) -> int:
-    return blocks.selectExpr("sum(n_words)").collect()[0][0] or 0
+def _totals(blocks: DataFrame) -> tuple[int, int]:
+    """The numbers of blocks and of words."""
+    return tuple(blocks.selectExpr("count(*)", "coalesce(sum(n_words), 0)").collect()[0])
+
+
+def _counts_elsewhere(sent: DataFrame, partitions: int, teams: int, team_size: int) -> DataFrame:
+    """For each row of n-grams, how often all `others` than its sender have them.
+
+    A team counts its own members' n-grams, and learns the other teams' counts from the level above.
+    """
+    if teams == 1:
+        return staged(sent.groupBy("part").applyInArrow(_count_and_join, _ANSWER_TYPE))
+    teams_above = ceil(teams / team_size)
+    cuts = ceil(teams / teams_above)
+    tables = sent.selectExpr("*", f"pmod(xxhash64(sender), {teams:d}) AS team").groupBy("team", "part")
+    sums = tables.applyInArrow(lambda partition: _team_sums(partition, partitions * cuts), _SENT_TYPE.format("bigint"))
+    outside = _counts_elsewhere(staged(sums), partitions * cuts, teams_above, team_size).selectExpr(
+        "sender AS team", f"part div {cuts:d} AS team_part", "part", "others"
+    )
+    return staged(tables.cogroup(outside.groupBy("team", "team_part")).applyInArrow(_add_and_join, _ANSWER_TYPE))
 
 
 def _decode(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,34 +143,61 @@ def _decode(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _explode(batches: Iterator[pa.RecordBatch], size: int, partitions: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams with their counts, in hash order, cut into even ranges of hashes."""
+    """Each block's distinct n-grams with their counts."""
     for batch in batches:
         for row in range(len(batch)):
             _, owners, words = _decode(batch[row : row + 1])
             ngrams, counts = np.unique(ngram_hashes(words, size)[window_starts(owners, size)], return_counts=True)
-            parts = ((ngrams >> 32) * partitions >> 32).view(np.int64)
-            bounds = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(batch["block"][row], len(bounds) - 1),
-                    "part": parts[bounds[:-1]],
-                    "ngrams": lists(bounds, ngrams.view(np.int64)),
-                    "counts": lists(bounds, counts.astype(np.int32)),
-                }
-            )
+            yield _dealt(batch["block"][row], ngrams, counts.astype(np.int32), partitions)
 
 
-def _count_and_join(partition: pa.Table) -> pa.Table:
-    """Build one partition of a count table, and tell each block how often other blocks have its n-grams."""
-    ngrams = partition["ngrams"].combine_chunks()
-    counts = partition["counts"].combine_chunks().flatten().to_numpy()
-    entries = number_distinct(ngrams.flatten().to_numpy())
-    table = np.bincount(entries, counts).astype(np.int64)
-    bounds = ngrams.offsets.to_numpy()
-    answers = partition.select(["block", "part"]).append_column(
-        "others", lists(bounds - bounds[0], table[entries] - counts)
+def _dealt(sender: pa.Scalar, ngrams: np.ndarray, counts: np.ndarray, partitions: int) -> pa.RecordBatch:
+    """Ascending n-grams and their counts, cut into even ranges of hashes. A multiple of `partitions` cuts finer."""
+    parts = ((ngrams >> 32) * partitions >> 32).view(np.int64)
+    bounds = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
+    return pa.record_batch(
+        {
+            "sender": pa.repeat(sender, len(bounds) - 1),
+            "part": parts[bounds[:-1]],
+            "ngrams": lists(bounds, ngrams.view(np.int64)),
+            "counts": lists(bounds, counts),
+        }
     )
-    return answers.drop_null()
+
+
+def _flat(arrays: pa.ChunkedArray) -> np.ndarray:
+    return arrays.combine_chunks().flatten().to_numpy()
+
+
+def _count_table(partition: pa.Table, entries: np.ndarray) -> np.ndarray:
+    return np.bincount(entries, _flat(partition["counts"])).astype(np.int64)
+
+
+def _team_sums(partition: pa.Table, partitions: int) -> pa.Table:
+    """One partition of a team's count table, dealt out to the finer partitions of the level above."""
+    ngrams, entries = np.unique(_flat(partition["ngrams"]).view(np.uint64), return_inverse=True)
+    return pa.table(_dealt(partition["team"][0], ngrams, _count_table(partition, entries), partitions))
+
+
+def _count_and_join(partition: pa.Table) -> pa.Table:
+    """Build one partition of the whole corpus's count table, and answer its senders."""
+    entries = number_distinct(_flat(partition["ngrams"]))
+    return _answers(partition, _count_table(partition, entries)[entries])
+
+
+def _add_and_join(partition: pa.Table, outside: pa.Table) -> pa.Table:
+    """Add the other teams' counts to one partition of a team's count table, and answer its members."""
+    _, entries = np.unique(_flat(partition["ngrams"]).view(np.uint64), return_inverse=True)
+    table = _count_table(partition, entries) + _flat(outside.sort_by("part")["others"])
+    return _answers(partition, table[entries])
+
+
+def _answers(partition: pa.Table, totals: np.ndarray) -> pa.Table:
+    """The total of each n-gram less its sender's own count. Negative senders only count, and get no answer."""
+    bounds = partition["ngrams"].combine_chunks().offsets.to_numpy()
+    others = lists(bounds - bounds[0], totals - _flat(partition["counts"]))
+    answers = partition.select(["sender", "part"]).append_column("others", others)
+    return answers.filter(answers["sender"].to_numpy() >= 0)
 
 
 def _score_block(
@@ -157,7 +211,7 @@ def _score_block(
         starts = window_starts(owners, size)
         _, entries, in_block = np.unique(ngram_hashes(words, size)[starts], return_inverse=True, return_counts=True)
         answers = found.filter(found["size"].to_numpy() == size).sort_by("part")
-        counts = answers["others"].combine_chunks().flatten().to_numpy()[entries]
+        counts = _flat(answers["others"])[entries]
         if in_corpus:
             counts += in_block[entries] - frequencies(entries * len(lengths) + owners[starts])
         ends, seen = starts + size - 1, counts > 0

@@ -6,7 +6,7 @@ from math import log10
 
 import pytest
 
-from costloom.llm.backoff_lm import score_documents
+from costloom.llm.backoff_lm import TEAM_SIZE, score_documents
 from tests.comparison import assert_same_rows
 from tests.llm.samples import documents, odd_rows, words_of
 
@@ -35,7 +35,8 @@ def test_worked_example_against_a_separate_corpus(spark):
     assert found[:5] == (7, 6, 1, 6, pytest.approx(sum(map(log10, factors))))
 
 
-def test_odd_rows_are_scored_by_all_other_rows(spark):
+@pytest.mark.parametrize("team_size", [TEAM_SIZE, 2], ids=["one level", "three levels"])
+def test_odd_rows_are_scored_by_all_other_rows(spark, team_size):
     chance = random.Random(0)
     rows = [(n, " ".join(chance.choices("aaaaabcdefgh", k=chance.randint(0, 40)))) for n in range(20)] + odd_rows()
     split = [words_of(row[1]) for row in rows]
@@ -46,8 +47,16 @@ def test_odd_rows_are_scored_by_all_other_rows(spark):
         (row[0], *plain_scores(words, Counter({ngram: everything[ngram] - n for ngram, n in counts.items()})))
         for row, words, counts in zip(rows, split, own, strict=True)
     ]
-    found = score_documents(documents(spark, rows, "block", "n_words"), partition_ngrams=20_000)
-    assert_same_rows(found.collect(), expected)
+    docs = documents(spark, rows, "block", "n_words", "sender", "team").repartition(7)
+    assert_same_rows(score_documents(docs, partition_ngrams=20_000, team_size=team_size).collect(), expected)
+
+
+def test_teams_pass_on_the_counts_of_a_separate_corpus(spark):
+    chance = random.Random(1)
+    rows = [(n, "in every text " + " ".join(chance.choices("aaabcdef", k=30))) for n in range(40)]
+    counts = sum((ngram_counts(words_of(text)) for _, text in rows[10:]), Counter())
+    found = score_documents(documents(spark, rows[:10]), documents(spark, rows[10:]), partition_ngrams=100, team_size=3)
+    assert_same_rows(found.collect(), [(n, *plain_scores(words_of(text), counts)) for n, text in rows[:10]])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
