@@ -6,7 +6,8 @@ blocked seeds against them, onto the hosts that link there. Everything here is D
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,13 +16,17 @@ from pyspark.sql import DataFrame
 from costloom.functions.sql import any_of, listed, literal, named
 from costloom.llm.corpus import staged, text_of
 from costloom.operators.joins import salted_lookup
+from costloom.session import shuffle_partitions
 
 DAMPING = 0.85
 STEPS = 20
 MIN_DISTRUST = 0.02
+SLICE_LINKS = 1_000
 # Words that mark a host name as gambling, adult, pharmacy, advertising or link spam.
 BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+_NODE = ["trusted", "host"]
+_SLICE = [*_NODE, "slice"]
 _LINKED_HOST = r"""(?i)<a(?:\s[^<>]*?)?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -81,26 +86,60 @@ def seed_hosts(hosts: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[
     return hosts.where(f"{allowed} OR {blocked}").selectExpr("host", f"NOT {blocked} AS trusted")
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
-    """host, trust, distrust and `blocked_seed` of the hosts within `steps` links of `seeds` (host, trusted).
+@contextmanager
+def _resident_graph(links: DataFrame, slice_links: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each node's degree and number of slices, and each slice's `onward` hosts, partitioned once for all steps.
 
-    Each seed restarts with weight 1, so a score doesn't shrink as seeds are added. What reaches a host
-    without onward links goes no further. The links of a hub are split over several tasks.
+    A host is two nodes: a trusted one with the links that leave it, and another with those that reach it.
+    The slices are cached from stored rows, so those of a lost executor are simply made again.
     """
     arcs = links.selectExpr(
         "inline(array(struct(true AS trusted, origin AS host, target AS onward), "
         "struct(false AS trusted, target AS host, origin AS onward)))"
     )
-    node = ["trusted", "host"]
-    degrees = staged(arcs.groupBy(*node).agg(*named(degree="count(*)")))
-    waves = [staged(seeds.select(*node).dropna().distinct().selectExpr("*", f"{1 - damping!r}D AS mass", "0 AS step"))]
-    for step in range(1, steps + 1):
-        senders = staged(waves[-1].join(degrees, node))
-        if senders.isEmpty():
-            break
-        sent = salted_lookup(arcs, senders, node, "degree", "onward", "inner")
-        arrived = sent.groupBy("trusted", *named(host="onward")).agg(*named(mass=f"{damping!r}D * sum(mass / degree)"))
-        waves.append(staged(arrived.selectExpr("*", f"{step} AS step")))
+    degrees = staged(arcs.groupBy(*_NODE).agg(*named(degree="count(*)", slices=f"ceil(count(*) / {slice_links:d})")))
+    sliced = salted_lookup(arcs, degrees, _NODE, "degree", "onward", "inner").selectExpr(
+        *_NODE, "pmod(xxhash64(onward), slices) AS slice", "onward"
+    )
+    slices = (
+        staged(sliced)
+        .repartition(shuffle_partitions(links.sparkSession), *_SLICE)
+        .groupBy(*_SLICE)
+        .agg(*named(onward="collect_list(onward)"))
+        .sortWithinPartitions(*_SLICE)
+        .persist()
+    )
+    try:
+        # The planner only relies on the partitioning of a cache that is filled.
+        slices.count()
+        yield degrees, slices
+    finally:
+        slices.unpersist()
+
+
+def _next_wave(wave: DataFrame, degrees: DataFrame, slices: DataFrame, damping: float) -> DataFrame:
+    """The `mass` that arrives at each node when those of `wave` share theirs between their links."""
+    shares = wave.join(degrees, _NODE).selectExpr(
+        *_NODE, "explode(sequence(0, slices - 1)) AS slice", "mass / degree AS share"
+    )
+    sent = slices.join(shares, _SLICE).selectExpr("trusted", "explode(onward) AS host", "share")
+    return sent.groupBy(*_NODE).agg(*named(mass=f"{damping!r}D * sum(share)"))
+
+
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS, slice_links: int = SLICE_LINKS
+) -> DataFrame:
+    """host, trust, distrust and `blocked_seed` of the hosts within `steps` links of `seeds` (host, trusted).
+
+    Each seed restarts with weight 1, so a score doesn't shrink as seeds are added. What reaches a host
+    without onward links goes no further. A step shuffles scores, never links. Those of a hub are spread
+    over the tasks in slices of about `slice_links`, which doesn't change the result.
+    """
+    waves = [staged(seeds.select(*_NODE).dropna().distinct().selectExpr("*", f"{1 - damping!r}D AS mass", "0 AS step"))]
+    with _resident_graph(links, slice_links) as (degrees, slices):
+        while len(waves) <= steps and not waves[-1].isEmpty():
+            arrived = _next_wave(waves[-1], degrees, slices, damping)
+            waves.append(staged(arrived.selectExpr("*", f"{len(waves)} AS step")))
     # Rounding keeps the order of summation from deciding a comparison.
     scores = named(
         trust="round(sum(if(trusted, mass, 0)), 12)",

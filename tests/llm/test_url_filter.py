@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from costloom.llm.queries import URL_RULES
-from costloom.llm.url_filter import host_links, judge_urls, propagate
+from costloom.llm.url_filter import SLICE_LINKS, host_links, judge_urls, propagate
 from tests.comparison import assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -44,7 +44,8 @@ def test_links_join_different_hosts_once(spark):
     ]
 
 
-def test_propagation_is_personalised_pagerank_in_both_directions(spark):
+@pytest.mark.parametrize("slice_links", [SLICE_LINKS, 2], ids=["whole hubs", "sliced hubs"])
+def test_propagation_is_personalised_pagerank_in_both_directions(spark, slice_links):
     chance = random.Random(0)
     links = {(chance.choice([0, chance.randrange(30)]), chance.randrange(30)) for _ in range(120)}
     forward = np.zeros((30, 30))
@@ -58,6 +59,7 @@ def test_propagation_is_personalised_pagerank_in_both_directions(spark):
         spark.createDataFrame([(str(a), str(b)) for a, b in links], "origin string, target string"),
         spark.createDataFrame([("0", True), ("1", True), ("2", False)], "host string, trusted boolean"),
         steps=4,
+        slice_links=slice_links,
     )
     found = np.zeros((2, 30))
     for row in scores.collect():
