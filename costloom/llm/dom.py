@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -19,12 +20,14 @@ FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu na
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar""".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer
+    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    related replies reply respond share sharing side sidebar signup social subscribe toolbar topbar""".split()
 )
+# Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
+WRAPPER_MARKS = frozenset({"form", "sidebar"})
 # Class names that begin so describe the article itself, as in has-sidebar or tag-cookies.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -46,7 +49,9 @@ class Node:
     first: int
     last: int = 0
     classes: str = ""
+    marks: Set[str] = frozenset()
     furniture: bool = False
+    is_main: bool = False
     children: list["Node"] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -57,16 +62,17 @@ class Node:
     density: float = 0.0
 
 
-def _marks_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+def _furniture_marks(tag: str, attributes: dict[str, str | None], in_article: bool) -> set[str]:
     marks = {tag} & FURNITURE_TAGS | {attributes.get("role")} & FURNITURE_ROLES
-    if tag not in INLINE and tag not in HEADINGS:
-        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-            words = [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)]
-            if _QUALIFIERS.isdisjoint(words[:-1]):
-                marks |= FURNITURE_WORDS.intersection(words)
-            in_article |= not _ARTICLE_WORDS.isdisjoint(words)
+    # Within a line, other names are mostly styling, such as that of a comment in a code listing.
+    telling = ADVERT_WORDS if tag in INLINE or tag in HEADINGS else FURNITURE_WORDS
+    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "itemprop")).split():
+        words = [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(name)]
+        if _QUALIFIERS.isdisjoint(words[:-1]) and not (tag in HEADINGS and name == attributes.get("id")):
+            marks |= telling.intersection(words)
+        in_article |= not _ARTICLE_WORDS.isdisjoint(words)
     # An article's own header holds its headline.
-    return bool(marks - {"header"} if in_article else marks)
+    return marks - {"header"} if in_article else marks
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -106,7 +112,8 @@ class Page(HTMLParser):
         if self._unseen is None and tag not in VOID and (tag in UNSEEN or _is_hidden(attributes)):
             self._unseen = node
         if self._unseen is None:
-            node.furniture = _marks_furniture(tag, attributes, self._open_tags["article"] + self._open_tags["main"] > 0)
+            node.marks = _furniture_marks(tag, attributes, self._open_tags["article"] + self._open_tags["main"] > 0)
+            node.furniture, node.is_main = bool(node.marks), "main" in (tag, attributes.get("role"))
             node.link_tags = int(tag == "a" and "href" in attributes)
             parent.children.append(node)
             self.nodes.append(node)

@@ -6,6 +6,7 @@ threshold that further parts of the article must reach. What a page itself marks
 comment and the like is its furniture: it counts as link text, and is never returned.
 """
 
+import re
 from itertools import pairwise
 from math import e, log
 
@@ -15,15 +16,21 @@ from pyspark.sql import functions as F
 
 from costloom.llm.batches import text_udf
 from costloom.llm.corpus import text_of
-from costloom.llm.dom import HEADINGS, INLINE, VOID, Node, Page
+from costloom.llm.dom import HEADINGS, INLINE, VOID, WRAPPER_MARKS, Node, Page
 
 # Elements that hold running text: they are parts of an article, never its frame.
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "li", "figure"}
 _NO_FRAME = _PROSE | INLINE | VOID | {""}
 # Outside the headline's element, a block this much shorter than the densest one is taken for a notice.
 _LEAST_SHARE = 0.2
-# A density sum weighs this much more inside an article element that has the page's headline.
+# A density sum weighs this much more inside the page's main part, and again inside an article with the headline.
 _HEADLINE_WEIGHT = 4
+# The whole text of a heading that opens the reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((reader |user )?comments?|\d\s+(replies|responses)|leave a (comment|reply)"
+    r"|(leser)?kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -44,6 +51,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = Page(html)
+    _mark_comment_sections(page)
     _count(page.nodes)
     for node in page.nodes:
         node.density = composite_density(node, page.nodes[0])
@@ -51,9 +59,7 @@ def main_text(html: str) -> str:
     if not page.nodes[0].chars:
         return ""
 
-    path = [_densest(content)]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = _ancestry(_densest(content))
     threshold = min(node.density for node in path)
 
     frame = next((node for node in path if node.tag == "article"), None)
@@ -63,13 +69,44 @@ def main_text(html: str) -> str:
     return " ".join(" ".join("".join(page.pieces[part.first : part.last]) for part in parts).split())
 
 
+def _mark_comment_sections(page: Page) -> None:
+    """A heading such as '12 comments' is furniture, as is what follows it up to a heading of its rank or above."""
+    for parent in page.nodes:
+        opened_by = None
+        for node in parent.children:
+            if node.tag in HEADINGS and (opened_by is None or node.tag <= opened_by):
+                opens = node.tag != "h1" and _COMMENTS_HEADING.fullmatch("".join(page.pieces[node.first : node.last]))
+                opened_by = node.tag if opens else None
+            node.furniture |= opened_by is not None
+
+
+def _around_first_subheading(nodes: list[Node]) -> set[Node]:
+    """On a page without an h1, the elements around the h2 that stands in for it."""
+    headings = [node for node in nodes if node.tag in ("h1", "h2") and not node.furniture]
+    return set(_ancestry(headings[0])) if {node.tag for node in headings} == {"h2"} else set()
+
+
+def _ancestry(node: Node) -> list[Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def _holds_the_article(node: Node, page_chars: int, has_subheading: bool) -> bool:
+    """Whether an element is the article or a wrapper around it, whatever its names say."""
+    if node.has_title and (node.tag == "article" or node.is_main):
+        return True
+    headed = node.has_title and "header" not in node.marks or has_subheading and node.marks <= WRAPPER_MARKS
+    return headed and 2 * node.chars > page_chars
+
+
 def _count(nodes: list[Node]) -> None:
     """Sum characters, tags and links from the leaves up."""
-    page_chars = sum(node.chars for node in nodes)
+    page_chars, subheaded = sum(node.chars for node in nodes), _around_first_subheading(nodes)
     for node in reversed(nodes[1:]):
-        node.has_title |= node.tag in ("h1", "main")
-        # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
-        if node.has_title and node.tag != "header" and 2 * node.chars > page_chars and "header" not in node.classes:
+        node.has_title |= node.tag == "h1" or node.is_main
+        if node.marks and _holds_the_article(node, page_chars, node in subheaded):
             node.furniture = False
         if node.furniture:
             node.link_tags, node.furniture_chars, node.has_title = node.tags + 1, node.chars, False
@@ -97,11 +134,18 @@ def composite_density(node: Node, body: Node) -> float:
 
 def _densest(content: list[Node]) -> Node:
     """The framing element whose children's densities have the greatest sum."""
-    weights = {None: 1}
+    in_main, in_article = set(), set()
     for node in content:
-        weights[node] = _HEADLINE_WEIGHT if node.tag == "article" and node.has_title else weights[node.parent]
-    frames = (node for node in content if node.tag not in _NO_FRAME)
-    return max(frames, key=lambda node: weights[node] * sum(child.density for child in node.children))
+        if node.is_main or node.parent in in_main:
+            in_main.add(node)
+        if node.tag == "article" and node.has_title or node.parent in in_article:
+            in_article.add(node)
+
+    def weighted_sum(node: Node) -> float:
+        weight = _HEADLINE_WEIGHT ** ((node in in_main) + (node in in_article))
+        return weight * sum(child.density for child in node.children)
+
+    return max((node for node in content if node.tag not in _NO_FRAME), key=weighted_sum)
 
 
 def _blank(page: Page, nodes: list[Node]) -> None:

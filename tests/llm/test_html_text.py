@@ -11,6 +11,7 @@ FIRST, SECOND, THIRD, OTHER = (" ".join(prose(seed, 60).split()) for seed in ran
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 12 + "</ul>"
 BODY = f"<p>{FIRST}<p>Short.</p><p>{SECOND}</p><p>{THIRD}</p>"
 ARTICLE = f"Headline {FIRST} Short. {SECOND} {THIRD}"
+REMARK = f"<div><b>A reader</b><p>{OTHER}</p></div>"
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Headline</h1>
@@ -32,6 +33,20 @@ LAYOUTS = {
     "paragraphs as divs": f"""<div class=box>{LINKS}</div><div class=box>A short notice.</div><div class=box>
         <h2>Headline</h2><div>{FIRST}</div><div>Short.</div><div>{SECOND}</div><div>{THIRD}</div></div>""",
     "all in a form": f"<form>{LINKS}<div><h1>Headline</h1>{BODY}<p hidden>Unseen</div></form>",
+    "a form without an h1": f"<form>{LINKS}<article><h2>Headline</h2>{BODY}</article></form>",
+    "wrapper named after its sidebar": f"""<div class='layout sidebar-right'><div><h2>Headline</h2>{BODY}</div>
+        <div class=sidebar>{LINKS}</div></div>""",
+    "article named after its comments": f"""<article class='post comments-open'><h1>Headline</h1>{BODY}</article>
+        <div class=comments>{REMARK * 9}</div>""",
+    "long sidebar with a heading": f"""<div class=sidebar><h2>About</h2>{REMARK * 9}</div>
+        <div><h1>Headline</h1>{BODY}</div>""",
+    "comments under a heading": f"<div><h1>Headline</h1>{BODY}</div><div><h3>12 Comments</h3>{REMARK * 12}</div>",
+    "comments within the article": f"<article><h1>Headline</h1>{BODY}<h2>Kommentare (2)</h2>{REMARK * 2}</article>",
+    "comments as microdata": f"""<article><h1>Headline</h1>{BODY}<div itemprop=comment>{OTHER}</div>
+        <ol class=commentlist><li>{OTHER}</ol></article>""",
+    "adverts within a line": f"<article><h1>Headline</h1>{BODY}<span class=ad>Buy</span><a class=promo>it</a>",
+    "main element": f"<main><h1>Headline</h1>{BODY}</main><div>{f'<p>{OTHER}' * 6}</div>",
+    "main role": f"<div role=main><h1>Headline</h1>{BODY}</div><div>{f'<p>{OTHER}' * 6}</div>",
 }
 
 
@@ -54,8 +69,10 @@ def test_only_the_article_is_returned(layout):
         (f"<article>A teaser</article><div><p>{FIRST}<p>{SECOND}</div>", f"{FIRST} {SECOND}"),
         (f"<nav>{LINKS}</nav><div class=ad>Buy</div><article></article>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<article><h1>Comments</h1><p>a<h2>Comments</h2><h3>b</h3><p>c<h2>More</h2><p>d", "Comments a More d"),
+        ("<article><h2 id=ad-hoc>Comments on x</h2><pre>y <span class=comment># z</span>", "Comments on x y # z"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_awkward_markup(html, text):
     assert main_text(html) == text
