@@ -32,7 +32,8 @@ _PARAGRAPHS_AT_ONCE = 1024
 def fingerprint(text: Column) -> Column:
     """The binary fingerprint of a whole text of any length. That of a null or empty text is all zeros.
 
-    Texts with the same paragraphs, each the same number of times, have the same fingerprint.
+    Texts with the same paragraphs, each the same number of times, have the same fingerprint, whether
+    their lines end in LF, CR LF or CR.
     """
 
     def multiset_hash(texts: pa.Array) -> pa.Array:
@@ -76,7 +77,7 @@ def short_form(stored: Column) -> Column:
 
 
 def _paragraphs(text: bytes | None) -> Counter:
-    return Counter(filter(None, (text or b"").split(b"\n")))
+    return Counter(filter(None, (text or b"").splitlines()))
 
 
 def _add(stored: bytes | None, change: Counter) -> bytes:

@@ -12,10 +12,10 @@ def lines(numbers) -> str:
 
 
 def test_order_does_not_matter_but_counts_do(spark):
-    texts = ["a\nb\nb", "b\na\n\nb\n", "a\nb", "a\na\nb", "a b\nb", None, "", "\n"]
+    texts = ["a\nb\nb", "b\na\n\nb\n", "a\nb", "a\na\nb", "a b\nb", None, "", "\n", "a\r\nb", "b\r\n\r\na"]
     docs = documents(spark, list(enumerate(texts)))
     found = [row[0] for row in docs.select(short_form(fingerprint(docs.text))).collect()]
-    assert [found.index(own) for own in found] == [0, 0, 2, 3, 4, 5, 5, 5]
+    assert [found.index(own) for own in found] == [0, 0, 2, 3, 4, 5, 5, 5, 2, 2]
 
 
 def test_updates_of_odd_rows_equal_hashing_anew(spark):
