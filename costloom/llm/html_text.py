@@ -3,11 +3,12 @@
 A node's density is its characters per tag, weighed down by links. The article is where the densities
 of a node's children have the greatest sum. The least density on the path from there to the body is the
 threshold that further parts of the article must reach. What a page itself marks as menu, advert,
-comment and the like is its furniture: it counts as link text, and is never returned.
+comment and the like is its furniture: it counts as link text, and is never returned. Where it marks
+nothing, the headline's place tells the article from a notice above it and from comments below it.
 """
 
 import re
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from math import e, log
 
 import pyarrow as pa
@@ -24,7 +25,12 @@ _NO_FRAME = _PROSE | INLINE | VOID | {""}
 # Outside the headline's element, a block this much shorter than the densest one is taken for a notice.
 _LEAST_SHARE = 0.2
 # A density sum weighs this much more inside the page's main part, and again inside an article with the headline.
+# It weighs that much less above the story, which is the least element with the headline and running text.
 _HEADLINE_WEIGHT = 4
+# The fewest characters of running text, the most of a comment's signature, and the fewest links of a menu.
+_RUNNING_CHARS = 100
+_SIGNATURE_CHARS = 40
+_MENU_LINKS = 3
 # The whole text of a heading that opens the reader comments, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*((reader |user )?comments?|\d\s+(replies|responses)|leave a (comment|reply)"
@@ -59,11 +65,14 @@ def main_text(html: str) -> str:
     if not page.nodes[0].chars:
         return ""
 
-    path = _ancestry(_densest(content))
+    story = _story(content)
+    threads = _threads_after(story, content)
+    path = _ancestry(_densest([node for node in content if node not in threads], story))
     threshold = min(node.density for node in path)
 
     frame = next((node for node in path if node.tag == "article"), None)
-    parts = [frame] if frame else sorted([path[0], *_continuations(path, threshold)], key=lambda node: node.first)
+    further = [node for node in _continuations(path, threshold) if node not in threads and node.last > story.first]
+    parts = [frame] if frame else sorted([path[0], *further], key=lambda node: node.first)
     on_path = set(path)
     _blank(page, [node for node in content if node not in on_path and _is_link_list(node, threshold)])
     return " ".join(" ".join("".join(page.pieces[part.first : part.last]) for part in parts).split())
@@ -86,6 +95,52 @@ def _around_first_subheading(nodes: list[Node]) -> set[Node]:
     return set(_ancestry(headings[0])) if {node.tag for node in headings} == {"h2"} else set()
 
 
+def _site_name(nodes: list[Node]) -> Node | None:
+    """The first h1, if a menu follows it and most of the text stands under a second one."""
+    places = [place for place, node in enumerate(nodes) if node.tag == "h1"][:2]
+    if len(places) < 2:
+        return None
+    between, below = nodes[places[0] : places[1]], nodes[places[1] :]
+    links = sum(node.link_tags for node in takewhile(lambda node: node.chars < _RUNNING_CHARS, between))
+    in_article = any(node.tag == "article" or node.is_main for node in _ancestry(between[0]))
+    if links < _MENU_LINKS or in_article or any(node.furniture for node in _ancestry(below[0])):
+        return None
+    return between[0] if _running_chars(below) > _running_chars(between) else None
+
+
+def _running_chars(nodes: list[Node]) -> int:
+    return sum(node.chars for node in nodes if not node.tag and node.chars >= _RUNNING_CHARS)
+
+
+def _story(content: list[Node]) -> Node:
+    """The least element with the headline and running text, or else the body."""
+    headline = next((node for node in content if node.tag == "h1" and node.has_title), content[0])
+    enough = headline.chars - headline.link_chars + _RUNNING_CHARS
+    return next((node for node in _ancestry(headline) if node.chars - node.link_chars >= enough), content[0])
+
+
+def _threads_after(story: Node, content: list[Node]) -> set[Node]:
+    """All nodes of those elements below the story that consist mostly of signed blocks, two or more.
+
+    A signed block opens with a few words outside a heading or paragraph, such as a name, before further blocks.
+    """
+    later, opens_briefly, threads = [node for node in content if node.first >= story.last], set(), set()
+    for node in reversed(later):
+        opening = next((child for child in node.children if child.chars), None)
+        brief = opening in opens_briefly if opening else 0 < node.chars <= _SIGNATURE_CHARS
+        if brief and node.tag not in HEADINGS and node.tag != "p":
+            opens_briefly.add(node)
+    for node in later:
+        signed = [
+            block.chars
+            for block in node.children
+            if block in opens_briefly and any(part.tag in ("p", "div", "blockquote") for part in block.children[1:])
+        ]
+        if node.parent in threads or len(signed) > 1 and 2 * sum(signed) > node.chars:
+            threads.add(node)
+    return threads
+
+
 def _ancestry(node: Node) -> list[Node]:
     path = [node]
     while path[-1].parent:
@@ -104,8 +159,9 @@ def _holds_the_article(node: Node, page_chars: int, has_subheading: bool) -> boo
 def _count(nodes: list[Node]) -> None:
     """Sum characters, tags and links from the leaves up."""
     page_chars, subheaded = sum(node.chars for node in nodes), _around_first_subheading(nodes)
+    site_name = _site_name(nodes)
     for node in reversed(nodes[1:]):
-        node.has_title |= node.tag == "h1" or node.is_main
+        node.has_title |= node.tag == "h1" and node is not site_name or node.is_main
         if node.marks and _holds_the_article(node, page_chars, node in subheaded):
             node.furniture = False
         if node.furniture:
@@ -132,8 +188,9 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * log(purity) / log(log(link_load + max(usual_load, 1) + e))
 
 
-def _densest(content: list[Node]) -> Node:
-    """The framing element whose children's densities have the greatest sum."""
+def _densest(content: list[Node], story: Node) -> Node:
+    """The framing element whose children's densities have the greatest sum. Only nodes of `content` count."""
+    densities = {node: node.density / _HEADLINE_WEIGHT ** (node.last <= story.first) for node in content}
     in_main, in_article = set(), set()
     for node in content:
         if node.is_main or node.parent in in_main:
@@ -143,7 +200,7 @@ def _densest(content: list[Node]) -> Node:
 
     def weighted_sum(node: Node) -> float:
         weight = _HEADLINE_WEIGHT ** ((node in in_main) + (node in in_article))
-        return weight * sum(child.density for child in node.children)
+        return weight * sum(densities.get(child, 0) for child in node.children)
 
     return max((node for node in content if node.tag not in _NO_FRAME), key=weighted_sum)
 

@@ -45,6 +45,12 @@ LAYOUTS = {
     "comments as microdata": f"""<article><h1>Headline</h1>{BODY}<div itemprop=comment>{OTHER}</div>
         <ol class=commentlist><li>{OTHER}</ol></article>""",
     "adverts within a line": f"<article><h1>Headline</h1>{BODY}<span class=ad>Buy</span><a class=promo>it</a>",
+    "unmarked comments": f"<div><h1>Headline</h1>{BODY}</div><div>{REMARK * 30}</div>",
+    "unmarked comments in a list": f"""<div><div><h1>Headline</h1><div>{BODY}</div></div>
+        <div><ol>{f"<li><div><a href=/u>Reader</a> today</div><div>{OTHER * 5}</div>" * 4}</ol></div></div>""",
+    "unmarked long notice": f"<div><p>{OTHER * 5}</div><div><h1>Headline</h1>{BODY}</div>",
+    "unmarked site name": f"<div><h1>Site</h1><p>Motto</div>{LINKS}<div><h1>Headline</h1></div><div>{BODY}</div>",
+    "links under the headline": f"<div><h1>Headline</h1></div>{LINKS}<div>{BODY}</div><aside><h1>About</h1></aside>",
     "main element": f"<main><h1>Headline</h1>{BODY}</main><div>{f'<p>{OTHER}' * 6}</div>",
     "main role": f"<div role=main><h1>Headline</h1>{BODY}</div><div>{f'<p>{OTHER}' * 6}</div>",
 }
@@ -78,6 +84,17 @@ def test_awkward_markup(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("section", ["<h2>Part</h2><p>{}", "<p><b>Part</b> {}<p>"], ids=["headed", "bold opening"])
+def test_sections_after_a_long_lead_are_not_taken_for_comments(section):
+    sections = "".join(f"<div>{section.format(text * 3)}</div>" for text in (SECOND, THIRD, OTHER))
+    text = main_text(f"<div><div><h1>Headline</h1><p>{FIRST}</div><div>{sections}</div></div>")
+    assert text == f"Headline {FIRST} Part {SECOND * 3} Part {THIRD * 3} Part {OTHER * 3}"
+
+
+def test_a_thread_is_the_main_text_of_a_page_without_an_article():
+    assert main_text(f"{LINKS}<div><h1>Topic</h1><div>{REMARK * 5}</div></div>") == "Topic" + f" A reader {OTHER}" * 5
+
+
 def test_no_jumble_of_markup_raises_or_repeats_text():
     chance = random.Random(0)
     tags = "div p a h1 article header li td tr b br form script section main svg".split()
