@@ -7,6 +7,8 @@ sample of them, and every text is then scored whole where it lies, without a shu
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costloom.errors import JobError
 from costloom.functions.sql import listed, literal, named
-from costloom.llm.batches import text_udf
+from costloom.llm.batches import slices, text_udf
 from costloom.llm.corpus import text_of
 from costloom.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
 
@@ -77,7 +79,8 @@ def fit_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, learner:
     """Learn from the rows that have a `lang` and a letter in their `text`. Without any, no language is known.
 
     The classifier sees at most `sample_rows` whole texts, chosen by hash and shared evenly between the
-    languages. Every fifth one of a language is kept from it to set the temperature.
+    languages. Every fifth one of a language is kept from it to set the temperature. Texts become n-gram
+    vectors where they lie, so what the training task gets of each is bounded, even of a whole book.
     """
     labelled = docs.selectExpr("doc_id", f"{text_of()} AS text", "string(lang) AS lang").where(
         r"lang IS NOT NULL AND text RLIKE r'\p{L}'"
@@ -94,11 +97,12 @@ def fit_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, learner:
     sample = (
         labelled.selectExpr("text", "lang", "shiftrightunsigned(xxhash64(doc_id, text), 11) / pow(2, 53) AS draw")
         .where(f"draw < map({rates})[lang]")
-        .orderBy("draw", "lang")
-        .limit(sample_rows)
+        .mapInArrow(partial(_vectorise, idf=idf), "lang string, draw double, features binary, values binary")
     )
-    fitted = sample.mapInArrow(
-        lambda batches: _train(batches, languages, idf, learner or Ftrl()),
+    # Unlike a top-k, this sort can spill.
+    in_order = sample.repartition(1).sortWithinPartitions("draw", "lang")
+    fitted = in_order.mapInArrow(
+        lambda batches: _train(islice(_examples(batches, languages), sample_rows), len(languages), learner or Ftrl()),
         "features array<bigint>, weights array<float>, temperature double",
     ).toArrow()
     features, weights = (fitted[name][0].values.to_numpy() for name in ("features", "weights"))
@@ -122,17 +126,29 @@ def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
     return (1 + np.log((1 + documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _train(
-    batches: Iterator[pa.RecordBatch], languages: tuple[str, ...], idf: np.ndarray, learner: Ftrl
-) -> Iterator[pa.RecordBatch]:
-    learning, calibrating, seen = [], [], Counter()
+def _vectorise(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"]):
+            rows, vectors = batch[part], [_tf_idf(text, idf) for text in batch["text"][part].to_pylist()]
+            features = pa.array([features.tobytes() for features, _ in vectors], pa.binary())
+            values = pa.array([values.tobytes() for _, values in vectors], pa.binary())
+            yield pa.record_batch({"lang": rows["lang"], "draw": rows["draw"], "features": features, "values": values})
+
+
+def _examples(batches: Iterator[pa.RecordBatch], languages: tuple[str, ...]) -> Iterator[Example]:
     for batch in batches:
-        for text, language in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-            seen[language] += 1
-            part = learning if seen[language] % _CALIBRATE_EVERY else calibrating
-            part.append(Example(*_tf_idf(text, idf), languages.index(language)))
+        for row in batch.to_pylist():
+            features, values = np.frombuffer(row["features"], np.uint32), np.frombuffer(row["values"], np.float32)
+            yield Example(features, values, languages.index(row["lang"]))
+
+
+def _train(examples: Iterator[Example], classes: int, learner: Ftrl) -> Iterator[pa.RecordBatch]:
+    learning, calibrating, seen = [], [], Counter()
+    for example in examples:
+        seen[example.label] += 1
+        (learning if seen[example.label] % _CALIBRATE_EVERY else calibrating).append(example)
 
-    weights = learner.fit(learning, _FEATURES, len(languages))
+    weights = learner.fit(learning, _FEATURES, classes)
     logits = np.array([example.values @ weights[example.features] for example in calibrating], np.float64)
     temperature = fit_temperature(logits, np.array([example.label for example in calibrating]))
     used = np.flatnonzero(weights.any(axis=1))

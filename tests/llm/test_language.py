@@ -38,6 +38,12 @@ def test_short_held_out_texts_are_identified(spark, model):
     assert sum(row.lang_pred == row.lang for row in found) >= 297
 
 
+def test_the_model_does_not_depend_on_how_the_rows_are_spread(spark, model):
+    docs = documents(spark, (labelled(range(300), 40) + odd_rows())[::-1]).repartition(7)
+    again = fit_language_model(docs, sample_rows=200)
+    assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
+
+
 def test_odd_rows_are_judged_by_their_whole_text_alone(spark, model):
     rows = [(1, prose(1, 50) + " " + prose(2, 5000, "de"), "es"), *odd_rows()]
     docs = documents(spark, rows, "score", "document")
