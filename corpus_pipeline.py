@@ -6,13 +6,16 @@ any length whole and accepts null ids, and an empty table passes through empty.
 """
 
 import argparse
+import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm import byte_bpe, language, mixing, simhash, substring_dedup
-from costloom.llm.corpus import limit_batches, read_corpus, staged
+from costloom.llm.corpus import files_digest, limit_batches, read_corpus, staged, stored_once
 from costloom.session import build_session
+from costloom.sources.store import Table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,13 +88,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's result as the committed table `<target>/<name>`, and count its rows.
+
+    A run that was stopped goes on after its last finished stage, provided that the documents are the same.
+    """
+    docs = read_corpus(spark, source, "documents")
+    origin, rows = files_digest(docs), {"documents": docs.count()}
+    for name, stage in STAGES:
+        docs = stored_once(Table(spark, f"{target}/{name}"), origin, partial(stage, spark, docs, source))
+        rows[name] = docs.count()
+    return rows
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and print how many rows each stage gave."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("source", help="the folder that holds documents.parquet")
-    parser.add_argument("target", help="a new folder for the token ids, as Parquet")
+    parser.add_argument("target", help="the folder for each stage's result; name it again to resume a run")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.source).write.parquet(options.target)
+    print(json.dumps(run_resumable(build_session("corpus pipeline"), options.source, options.target)))
 
 
 if __name__ == "__main__":

@@ -4,9 +4,15 @@ A word is a run of characters other than ASCII white space. A null text counts a
 that aren't UTF-8 count as U+FFFD.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.errors import JobError
 from costloom.session import scratch_folder
+from costloom.sources.inbox import FILE_KEY
+from costloom.sources.store import Folder, Part, Table
 
 SPACE = r"r'[\x20\x09-\x0D]+'"
 WORD = r"r'[^\x20\x09-\x0D]+'"
@@ -42,8 +48,31 @@ def staged(frame: DataFrame) -> DataFrame:
 
     A lost executor then costs no earlier step, and a job's disk use is that of its largest step.
     """
+    return _written(frame, f"{scratch_folder(frame.sparkSession, 'corpus')}/rows")
+
+
+def stored_once(table: Table, origin: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `staged`, but as the rows of `table`, which outlast the application and are computed only if missing.
+
+    A write that was stopped doesn't count. Rows that were made from another `origin` are refused.
+    """
+    if not table.has():
+        frame, path, change = compute(), f"rows/{uuid.uuid4().hex}", table.begin()
+        change.attach(Part(_written(frame, f"{table.location}/{path}").schema, [Folder(path)]))
+        table = change.commit(origin=origin)
+    if table.marks.get("origin") != origin:
+        raise JobError(f"{table.location} was made from other input")
+    return table.read()
+
+
+def files_digest(scan: DataFrame) -> str:
+    """A digest of the paths, sizes and times of modification of the files that the rows of `scan` come from."""
+    files = scan.selectExpr(f"{FILE_KEY} AS file_key").distinct()
+    return files.selectExpr("hex(coalesce(bit_xor(file_key), 0))").collect()[0][0]
+
+
+def _written(frame: DataFrame, location: str) -> DataFrame:
     spark = frame.sparkSession
-    location = f"{scratch_folder(spark, 'corpus')}/rows"
     before = spark.conf.get(_CLEANUP_SETTING)
     spark.conf.set(_CLEANUP_SETTING, "true")
     try:

@@ -3,10 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_resumable
+from costloom.errors import JobError
 from costloom.llm.byte_bpe import ByteBpe, decode
 from costloom.llm.corpus import staged
+from costloom.sources.store import Table
 from tests.llm.samples import SYLLABLES, documents, odd_rows, prose, words_of
 
 CLASHING = ("score", "fingerprint", "n_removed", "original", "document", "copies", "kept", "ids")
@@ -64,6 +67,26 @@ def test_the_ids_spell_the_mix(outputs):
     assert sorted(decoded.collect()) == sorted(outputs[4].select("doc_id", "text").collect())
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, outputs, tmp_path, monkeypatch):
+    def stop(spark, docs, folder):
+        return docs.where("if(doc_id = 60, raise_error('stopped'), true)")
+
+    def resume(*stopping: str) -> dict[str, int]:
+        stages = [(name, stop if name in stopping else stage) for name, stage in STAGES]
+        monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+        return run_resumable(spark, str(tmp_path), f"{tmp_path}/out")
+
+    outputs[0].write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(PySparkException, match="stopped"):
+        resume("substring_dedup")
+    assert list(resume("language_id", "simhash_near_dedup").values()) == [frame.count() for frame in outputs]
+    assert sorted(Table(spark, f"{tmp_path}/out/byte_bpe").read().collect()) == sorted(outputs[5].collect())
+
+    outputs[0].limit(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(JobError, match="other input"):
+        resume()
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
