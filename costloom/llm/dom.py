@@ -36,7 +36,7 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
-_BROKEN_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 
@@ -88,10 +88,12 @@ class Page(HTMLParser):
         self.nodes, self.pieces = [Node("body", None, 0)], []
         self._open, self._open_tags = [self.nodes[0]], Counter()
         self._blocks, self._unseen = [0], None
-        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", _BROKEN_OFF_TAG.sub("", html))
+        html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
         # Marked sections are comments in HTML, but errors to the parser.
         self.feed(html.replace("<![", "<! ["))
-        self.close()
+        # A tag or comment that never ends is dropped, as in a browser. The parser would retry it from every later <.
+        if not _TAG_START.match(self.rawdata):
+            self.close()
         self._close_from(0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

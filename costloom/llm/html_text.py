@@ -37,6 +37,7 @@ _COMMENTS_HEADING = re.compile(
     r"|(leser)?kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
 )
+_LABEL_PIECES = 32
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -84,11 +85,17 @@ def _mark_comment_sections(page: Page) -> None:
         opened_by = None
         for node in parent.children:
             if node.tag in HEADINGS and (opened_by is None or node.tag <= opened_by):
-                opens = node.tag != "h1" and _COMMENTS_HEADING.fullmatch("".join(page.pieces[node.first : node.last]))
-                opened_by = node.tag if opens else None
+                opened_by = node.tag if _opens_comments(page, node) else None
             node.furniture |= opened_by is not None
 
 
+def _opens_comments(page: Page, heading: Node) -> bool:
+    # A heading that was never closed holds the rest of the page, and is no label.
+    if heading.tag == "h1" or heading.last - heading.first > _LABEL_PIECES:
+        return False
+    return bool(_COMMENTS_HEADING.fullmatch("".join(page.pieces[heading.first : heading.last])))
+
+
 def _around_first_subheading(nodes: list[Node]) -> set[Node]:
     """On a page without an h1, the elements around the h2 that stands in for it."""
     headings = [node for node in nodes if node.tag in ("h1", "h2") and not node.furniture]

@@ -77,8 +77,13 @@ def test_only_the_article_is_returned(layout):
         ("<div>" * 20_000 + "deep", "deep"),
         ("<article><h1>Comments</h1><p>a<h2>Comments</h2><h3>b</h3><p>c<h2>More</h2><p>d", "Comments a More d"),
         ("<article><h2 id=ad-hoc>Comments on x</h2><pre>y <span class=comment># z</span>", "Comments on x y # z"),
+        ("<h2>x" * 20_000, " ".join("x" * 20_000)),
+        ("<p>kept" + "<a " * 50_000, "kept"),
+        ("<p>kept" + "<a b='>' " * 50_000, "kept"),
+        ("<p>kept<!-- never <p>closed", "kept"),
+        ("<p>fish &amp chips &c", "fish & chips &c"),
     ],
-    ids=range(12),
+    ids=range(17),
 )
 def test_awkward_markup(html, text):
     assert main_text(html) == text
