@@ -31,7 +31,8 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 _BATCH_BYTES = 8 << 20
-_PIECES_AT_ONCE = 2048
+# The library needs about a hundred times the bytes of a call, and a piece can be a paragraph of Chinese.
+_CALL_BYTES = 32 << 10
 _COLUMN_TYPES = {
     "ids": "array<int>",
     "starts": "array<int>",
@@ -94,8 +95,7 @@ class ByteBpe(NamedTuple):
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         found = [np.zeros(0, np.int32)]
-        for start in range(0, len(pieces), _PIECES_AT_ONCE):
-            part = pieces[start : start + _PIECES_AT_ONCE].to_pylist()
+        for part in (pieces[span].to_pylist() for span in slices(pieces, _CALL_BYTES)):
             found.append(np.array(self.tokenizer.encode_batch_fast([part], is_pretokenized=True)[0].ids, np.int32))
         ids = np.concatenate(found)
         piece_bounds = bounds_of(pc.binary_length(pieces).to_numpy())

@@ -1,6 +1,7 @@
 """Byte-level BPE against tiktoken, against the library's own offsets, and by round trip."""
 
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -31,6 +32,14 @@ def test_ids_are_those_of_tiktoken(name, ranks):
     assert ByteBpe.load(name).encode(pa.array(texts)).to_pylist() == list(map(expected.encode_ordinary, texts))
 
 
+def test_text_without_spaces_reaches_the_library_in_small_calls(bpe):
+    chance, spy = random.Random(0), Mock(wraps=bpe.tokenizer)
+    texts = ["".join(chance.choices("語言模型的文本，。", k=1000)) for _ in range(200)]
+    found = bpe._replace(tokenizer=spy).encode(pa.array(texts)).to_pylist()
+    assert found == list(map(by_tiktoken(MULTILINGUAL_RANKS).encode_ordinary, texts))
+    assert max(len("".join(call.args[0][0]).encode()) for call in spy.encode_batch_fast.call_args_list) < 64 << 10
+
+
 def test_offsets_are_those_of_the_library(bpe):
     texts = pa.array(jumbles(500))[3:]
     starts, stops = (side.to_pylist() for side in bpe.offsets(texts, bpe.encode(texts)))
