@@ -15,7 +15,7 @@ from costloom.functions.text import strip
 from costloom.layouts import BUDGET, ROW_ID
 from costloom.ledger.extracts import AMOUNTS, clean_columns, data_rows
 from costloom.operators.joins import lookup_join
-from costloom.session import checkpoint
+from costloom.session import checkpoint, materialize, shuffle_partitions
 from costloom.sources.store import Table
 from costloom.sources.tables import read_table
 
@@ -50,17 +50,19 @@ NOVELTIES = {
 _CONTEXT_KEY = ["aspect", "overall", "context"]
 
 
-def _observations(lines: DataFrame, *kept: str) -> DataFrame:
-    pairs = listed(f"{number}, {context}, string({value})" for number, (context, value) in enumerate(ASPECTS.values()))
-    return (
-        lines.selectExpr(*kept, *aliased(_PROPERTIES))
-        .selectExpr(*kept, f"stack({len(ASPECTS)}, {pairs}) AS (aspect, context, value)")
-    )
+def _properties(lines: DataFrame, *kept: str) -> DataFrame:
+    return lines.selectExpr(*kept, *(f"string({value}) AS {name}" for name, value in _PROPERTIES.items()))
+
+
+def _observations(postings: DataFrame) -> DataFrame:
+    pairs = listed(f"{number}, {context}, {value}" for number, (context, value) in enumerate(ASPECTS.values()))
+    return postings.selectExpr(f"stack({len(ASPECTS)}, {pairs}) AS (aspect, context, value)")
 
 
 def train(ledger: DataFrame, model: str) -> Table:
     """Save at `model` the surprise of every value seen in each context and overall, and that of any other value."""
-    seen = checkpoint(_observations(ledger).groupBy("aspect", "context", "value").agg(*named(seen="count(*)")))
+    observations = _observations(_properties(ledger))
+    seen = checkpoint(observations.groupBy("aspect", "context", "value").agg(*named(seen="count(*)")))
     counts = seen.selectExpr("*", "false AS overall").unionByName(
         seen.groupBy("aspect", "value").agg(*named(seen="sum(seen)", overall="true")), allowMissingColumns=True
     )
@@ -83,25 +85,46 @@ def train(ledger: DataFrame, model: str) -> Table:
     return change.commit(new_value_and_context=surprises)
 
 
+def _judged(observations: DataFrame, model: Table) -> DataFrame:
+    """Each observation with whether its context `is_new`, and its `surprise`, which is null if the value is new too."""
+    known = model.read(CONTEXTS).where("NOT overall").select("aspect", "context", "surprise_if_new")
+    placed = (
+        lookup_join(observations, known, ["aspect", "context"])
+        .withColumnRenamed("context", "stated")
+        .selectExpr("*", "surprise_if_new IS NULL AS overall", "if(overall, NULL, stated) AS context")
+    )
+    return lookup_join(placed, model.read(), [*_CONTEXT_KEY, "value"]).selectExpr(
+        "aspect", "stated AS context", "value", "overall AS is_new", "coalesce(surprise, surprise_if_new) AS surprise"
+    )
+
+
+def _with_surprises(postings: DataFrame, model: Table) -> DataFrame:
+    """Add a column per aspect and novelty. Equal observations are judged once, and a posting stays one row."""
+    judged = materialize(_judged(_observations(postings).distinct(), model))
+    # Accounts are few, so their lookups seldom need a shuffle. Joined last, their columns burden no other one.
+    for name in sorted(ASPECTS, key=lambda name: ASPECTS[name][0] == "account_code"):
+        context, value = ASPECTS[name]
+        new_value, new_context = model.marks["new_value_and_context"][name]
+        columns = {context: "context", value: "value", name: f"coalesce(surprise, {new_value!r}D)"}
+        columns |= {kind: f"if(is_new, {new_context!r}D, 0)" for kind, aspect in NOVELTIES.items() if aspect == name}
+        lookup = judged.where(f"aspect = {list(ASPECTS).index(name)}").selectExpr(*aliased(columns))
+        postings = lookup_join(postings, lookup, [context, value])
+    return postings
+
+
 def score(rows: DataFrame, model: Table) -> DataFrame:
     """Per data row: the surprise of each aspect and novelty, the `anomaly_score`, and the largest as `main_reason`.
 
     The score is the root of the summed squares, so one strong surprise outweighs several mild ones.
     """
     lines = clean_columns(rows, *_CODES, "period_sort", "posting_date", *AMOUNTS)
-    known = model.read(CONTEXTS).where("NOT overall").select("aspect", "context", "surprise_if_new")
-    placed = lookup_join(_observations(lines, *ROW_ID), known, ["aspect", "context"]).selectExpr(
-        "* EXCEPT (context)", "surprise_if_new IS NULL AS overall", "if(overall, NULL, context) AS context"
-    )
-    unseen, number = model.marks["new_value_and_context"], list(ASPECTS).index
-    values = {name: (name, f"coalesce(surprise, surprise_if_new, {unseen[name][0]!r}D)") for name in ASPECTS}
-    values |= {name: (aspect, f"if(overall, {unseen[aspect][1]!r}D, 0)") for name, aspect in NOVELTIES.items()}
-    surprises = {
-        name: f"round(sum(if(aspect = {number(aspect)}, {value}, 0)), 6)" for name, (aspect, value) in values.items()
-    }
+    surprises = {name: f"round(sum({name}), 6)" for name in (*ASPECTS, *NOVELTIES)}
     reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in surprises)
+    # Summing before the shuffle would hold all of a task's rows and merge next to none. The number of tasks
+    # is fixed, because the rows take several times more memory than their shuffled bytes suggest.
     return (
-        lookup_join(placed, model.read(), [*_CONTEXT_KEY, "value"])
+        _with_surprises(materialize(_properties(lines, *ROW_ID)), model)
+        .repartition(shuffle_partitions(rows.sparkSession), *ROW_ID)
         .groupBy(*ROW_ID)
         .agg(*named(**surprises))
         .selectExpr(

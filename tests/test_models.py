@@ -92,6 +92,30 @@ def test_unknown_codes_raise_the_score(spark, sample_folder, tmp_path):
     assert scores[2].min() > scores[0].quantile(0.99)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_surprises_of_known_new_and_missing_codes_by_hand(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ledger = [ledger_line(supplier_code="S1")] * 3 + [ledger_line(account_code="A2")]
+    model = anomalies.train(frame_of(spark, "ledger_lines", ledger), str(tmp_path))
+    entropy = math.log(4) - 3 * math.log(3) / 4
+    expected = {
+        ("S1", "A1"): (0, 0),
+        (" S1 ", "A1"): (0, 0),
+        ("S1", "A2"): (math.log(7), 0),
+        ("S1", None): (math.log(7), 0),
+        (None, "A2"): (0, 0),
+        (None, "A1"): (math.log(3), 0),
+        ("", "A2"): (math.log(3) - entropy, math.log(2)),
+        ("S2", "A1"): (0, math.log(2)),
+        ("S2", "A2"): (math.log(3) - entropy, math.log(2)),
+        ("S2", "A3"): (math.log(9) - entropy, math.log(2)),
+    }
+    rows = [extract_row(1, 13 + n, supplier_code=codes[0], account_code=codes[1]) for n, codes in enumerate(expected)]
+    scored = sorted(anomalies.score(data_rows(frame_of(spark, "ledger_sheet", rows)), model).collect())
+    for row, surprises in zip(scored, expected.values(), strict=True):
+        assert (row.account_for_supplier, row.new_supplier) == pytest.approx(surprises, abs=1e-6)
+
+
 def test_forecast_beats_both_baselines_on_the_held_out_quarter(spark, sample_folder, tmp_path):
     errors = run_forecast(spark, str(Path(sample_folder).with_name("sf0.1")), str(tmp_path))
     assert errors.forecast < 0.75 * min(errors.always_zero, errors.repeat_last)

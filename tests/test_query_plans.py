@@ -14,7 +14,7 @@ from costloom.plans.refresh import PlanLoad
 from costloom.plans.upsert import usable_rows
 from costloom.sources.store import save_table
 from costloom.sources.tables import read_table
-from tests.builders import expense_row, frame_of, ledger_line, write_tables
+from tests.builders import expense_row, extract_row, frame_of, ledger_line, write_tables
 
 QUERIES = ready_made_queries()
 
@@ -57,6 +57,14 @@ def test_top_overspends_are_cut_before_the_shuffle(spark, sample_folder, explain
     assert "row_number(), 3, Partial" in explain(QUERIES["top_overspends"](spark, sample_folder))
 
 
+def test_anomaly_scoring_joins_one_row_per_posting_and_sums_in_other_tasks(spark, tmp_path, configure, explain):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = write_tables(tmp_path, ledger_lines=[ledger_line()], ledger_sheet=[extract_row(1, 13)])
+    plan = explain(QUERIES["posting_anomaly_scores"](spark, folder), "simple")
+    assert "Generate" not in plan
+    assert re.search(r"partial_sum.*?(Exchange|Join)", plan, re.DOTALL)[1] == "Exchange"
+
+
 def test_target_attainment_reads_only_its_own_months(spark, tmp_path, configure, explain):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     ledger = [ledger_line(period) for period in ("202407", "202506", "202507", None)]
