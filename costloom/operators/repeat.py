Drop two needless passes from ledger_append_new_lines

Symptom: ledger_append_new_lines read the extracts three times and its stored line counts three times.
Evidence: For 1.26 million extract rows it read 9,576,690 rows; one pass listed periods although the ledger had no period folder to skip, and one looked for lines with over 100,000 missing copies.
Fix: Run those passes only when they can matter: list periods if the ledger has period folders, and look for huge counts if the totals, now taken before the append, show one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1165 -> 1088 s, shuffle 5.73 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.30 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5747 -> 5727 s, shuffle 34.08 -> 34.12 GB, spill 14.51 -> 13.37 GB, read 21.72 -> 15.10 GB, longest task 54 -> 61 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1093 -> 1040 s, shuffle 5.75 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.30 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame
 from costloom.session import shuffle_partitions
 
 
-def repeat_rows(frame: DataFrame, times: str, chunk_rows: int = 100_000) -> DataFrame:
+def repeat_rows(frame: DataFrame, times: str, chunk_rows: int = 100_000, most: int | None = None) -> DataFrame:
     """Each row `times` times (not at all unless that is positive), numbered from 1 in `copy_no`.
 
     A count above `chunk_rows` is first cut into chunks that are dealt out over all tasks; other rows
-    aren't shuffled. `frame` is read twice.
+    aren't shuffled. Finding those counts takes a second read of `frame`, which is spared if the caller
+    knows the greatest count, `most`, and that fits in a chunk.
     """
-    few = frame.where(f"{times} BETWEEN 1 AND {chunk_rows:d}").selectExpr("*", "1L AS _first")
-    many = (
-        frame.where(f"{times} > {chunk_rows:d}")
-        .selectExpr("*", f"explode(sequence(1L, {times}, {chunk_rows:d}L)) AS _first")
-        .repartition(shuffle_partitions(frame.sparkSession))
-    )
+    chunks = frame.where(f"{times} BETWEEN 1 AND {chunk_rows:d}").selectExpr("*", "1L AS _first")
+    if most is None or most > chunk_rows:
+        chunks = chunks.unionByName(
+            frame.where(f"{times} > {chunk_rows:d}")
+            .selectExpr("*", f"explode(sequence(1L, {times}, {chunk_rows:d}L)) AS _first")
+            .repartition(shuffle_partitions(frame.sparkSession))
+        )
     copies = f"explode(sequence(_first, least({times}, _first + {chunk_rows - 1}))) AS copy_no"
-    return few.unionByName(many).selectExpr(*frame.columns, copies)
+    return chunks.selectExpr(*frame.columns, copies)

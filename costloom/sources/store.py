@@ -108,6 +108,10 @@ class Table:
         """Whether `part` was ever committed, be it without rows."""
         return part in self.parts
 
+    def is_partitioned(self, part: str = ROWS) -> bool:
+        """Whether `part` has folders that `read` can skip when it is given partitions."""
+        return self.has(part) and any(folder.partition is not None for folder in self.parts[part].folders)
+
     def read(self, part: str = ROWS, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows of `part`.
 

@@ -70,6 +70,31 @@ def test_new_lines_keep_repeats_within_a_file_and_a_second_run_adds_nothing(spar
     assert (Table(spark, target).count(), Table(spark, target).count(REJECTS)) == (2, 1)
 
 
+def test_new_lines_list_their_periods_only_if_the_ledger_has_folders_to_skip(spark, tmp_path, target, monkeypatch):
+    listings = []
+
+    def folders_of(*arguments):
+        listings.append(sorted(ledger_table.folders_of(*arguments)))
+        return listings[-1]
+
+    monkeypatch.setattr(loads, "folders_of", folders_of)
+    rows = [extract_row(1, 13), extract_row(1, 14, period_label=None)]
+    source = write_tables(tmp_path, ledger_sheet=rows, ledger_lines=[{DEBIT: Decimal(10)}])
+    adopt_table(spark, source, "ledger_lines", target)
+    assert (loads.run_append_new_lines(spark, source, target).already_present, listings) == (1, [])
+    assert (loads.run_append_new_lines(spark, source, target).already_present, listings) == (2, [["202504", "other"]])
+
+
+@pytest.mark.parametrize(("copies", "appended", "present"), [(0, 0, 0), (1, 0, 1), (5, 3, 2), (100_003, 100_001, 2)])
+def test_new_lines_match_on_nulls_and_count_repeated_row_numbers(spark, tmp_path, target, copies, appended, present):
+    rows = [{"file_id": 1, "row_no": 13}] + [extract_row(1, 14, period_label=None)] * copies
+    source = write_tables(tmp_path, ledger_sheet=rows, ledger_lines=[{DEBIT: Decimal(10)}] * 2)
+    adopt_table(spark, source, "ledger_lines", target)
+    result = loads.run_append_new_lines(spark, source, target)
+    assert (result.appended.count(), result.appended_rows, result.already_present) == (appended, appended, present)
+    assert Table(spark, target).count() == 2 + appended
+
+
 def test_typed_load_uses_the_callers_rule_and_the_declared_lengths(spark, tmp_path, target):
     source = write_tables(
         tmp_path,

@@ -75,6 +75,15 @@ def test_repeat_rows_in_chunks(spark):
     assert_same_rows(rows_of(repeat_rows(counted, "n", chunk_rows=10)), expected)
 
 
+@pytest.mark.parametrize(("most", "scans"), [(10, 1), (11, 2)])
+def test_repeat_rows_reads_once_if_the_greatest_count_fits_in_a_chunk(spark, capsys, most, scans):
+    counted = spark.createDataFrame([(most,), (1,), (0,), (-3,), (None,)], "n bigint")
+    repeated = repeat_rows(counted, "n", chunk_rows=10, most=most)
+    repeated.explain()
+    assert capsys.readouterr().out.count("Scan ") == scans
+    assert_same_rows(rows_of(repeated), [(n, copy_no) for n in (most, 1) for copy_no in range(1, n + 1)])
+
+
 @pytest.mark.parametrize("distance", [0, 5])
 def test_nearby_pairs_with_crowded_cells(spark, distance):
     chance = random.Random(2)
