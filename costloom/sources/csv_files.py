@@ -40,59 +40,88 @@ def read_records(
 
     A line starts a record if an even number of quotes stands before it in the file. Each split counts
     its own starts for both cases, and a pass over the splits' totals then settles which case holds.
+    Most lines are whole records. The pieces of the others are picked out once, then checked and joined.
 
     A stray quote would glue records together. Its file is set aside whole before any lines are joined,
     as is one in which quotes enclose more than `max_record_bytes`.
     """
-    lines = materialize(_number_lines(spark, folder, file_id))
-    earlier = "OVER (PARTITION BY file_id ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    starts = "if(inherited = 0, even_starts, odd_starts)"
-    splits = (
-        lines.groupBy("file_id", "split")
-        .agg(*named(flips="sum(flips)", even_starts="max(even_starts)", odd_starts="max(odd_starts)"))
-        .selectExpr("*", f"coalesce(sum(flips) {earlier}, 0) % 2 AS inherited")
-        .selectExpr("file_id", "split", "inherited", f"coalesce(sum({starts}) {earlier}, 0) AS records_before")
-    )
-    placed = lines.join(materialize(splits), ["file_id", "split"]).selectExpr(
-        "*", f"records_before + {starts} AS row_no", "parity = inherited AND flips = 0 AS whole"
-    )
-    faulty = f"""sum(flips) % 2 = 1 OR NOT every(if(parity = inherited, can_start, can_continue))
-        OR sum(bytes) > {max_record_bytes:d}"""
-    unreadable = materialize(
-        placed.where("NOT whole")
+    placed = _place_lines(materialize(_number_lines(spark, folder, file_id)))
+    pieces = materialize(placed.where("NOT whole").select(*ROW_ID, "split", "place", "line", "flips", "starts"))
+    unreadable = materialize(_unbalanced_files(pieces, max_record_bytes))
+    in_order = "sort_array(collect_list(struct(split, place, line))).line"
+    rejoined = (
+        lookup_join(pieces, unreadable, ["file_id"], "left_anti")
         .groupBy(*ROW_ID)
-        .agg(*named(faulty=faulty))
-        .where("faulty")
-        .groupBy("file_id")
-        .agg(*named(reason="'unbalanced quote in record ' || min(row_no)"))
+        .agg(*named(line=f"array_join({in_order}, '\\n')"))
     )
-    sound = lookup_join(placed, unreadable, ["file_id"], "left_anti")
-    in_order = "sort_array(collect_list(struct(split, place, line))).line"
-    rejoined = sound.where("NOT whole").groupBy(*ROW_ID).agg(*named(line=f"array_join({in_order}, '\\n')"))
-    records = sound.where("whole").select(*rejoined.columns).union(rejoined)
+    whole = lookup_join(placed.where("whole"), unreadable, ["file_id"], "left_anti")
+    records = whole.select(*rejoined.columns).union(rejoined)
     record = "if(endswith(line, '\\r'), left(line, length(line) - 1), line) AS record"
     return CsvRecords(records.selectExpr(*ROW_ID, record), unreadable)
 
 
 def _number_lines(spark: SparkSession, folder: str, file_id: str) -> DataFrame:
-    in_split = "OVER (PARTITION BY file_id, split ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    by_split = "PARTITION BY file_id, split ORDER BY place"
+    in_split = f"OVER ({by_split} ROWS UNBOUNDED PRECEDING)"
+    whole_split = f"OVER ({by_split} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (
         spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
         .selectExpr(
             f"{file_id} AS file_id",
             "_metadata.file_block_start AS split",
+            "_metadata.file_block_length < _metadata.file_size AS file_is_split",
             "monotonically_increasing_id() AS place",
             "value AS line",
-            "octet_length(value) + 1 AS bytes",
             """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS flips""",
-            f"flips = 0 OR value RLIKE {_WELL_QUOTED} AS can_start",
-            f"""NOT contains(value, '"') OR concat('"', value) RLIKE {_WELL_QUOTED} AS can_continue""",
         )
-        .selectExpr("*", f"(sum(flips) {in_split} - flips) % 2 AS parity")
+        .selectExpr(
+            "* EXCEPT (file_is_split)",
+            f"(sum(flips) {in_split} - flips) % 2 AS parity",
+            # Files that share an id are numbered as one, so they count as split if any of them is.
+            f"any(file_is_split) {whole_split} AS file_is_split",
+        )
         .selectExpr("*", f"sum(1 - parity) {in_split} AS even_starts", f"sum(parity) {in_split} AS odd_starts")
     )
 
 
+def _place_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines with their record's row_no, and whether each `starts` that record or is the `whole` of it.
+
+    Only a file with several splits has anything to carry over, so the others stay out of the lookup.
+    """
+    earlier = "OVER (PARTITION BY file_id ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    starts = "if(inherited = 0, even_starts, odd_starts)"
+    splits = (
+        lines.where("file_is_split")
+        .groupBy("file_id", "split")
+        .agg(*named(flips="sum(flips)", even_starts="max(even_starts)", odd_starts="max(odd_starts)"))
+        .selectExpr("*", f"coalesce(sum(flips) {earlier}, 0) % 2 AS inherited")
+        .selectExpr("file_id", "split", "inherited", f"coalesce(sum({starts}) {earlier}, 0) AS records_before")
+    )
+    return (
+        lines.where("file_id IS NOT NULL")
+        .join(materialize(splits), ["file_id", "split"], "left")
+        .fillna(0, ["inherited", "records_before"])
+        .selectExpr("*", f"records_before + {starts} AS row_no", "parity = inherited AS starts")
+        .selectExpr("*", "starts AND flips = 0 AS whole")
+    )
+
+
+def _unbalanced_files(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """file_id and `reason` of the files in which `pieces` don't add up to well-quoted records of a fair size."""
+    can_start = f"line RLIKE {_WELL_QUOTED}"
+    can_continue = f"""NOT contains(line, '"') OR concat('"', line) RLIKE {_WELL_QUOTED}"""
+    faulty = f"""sum(flips) % 2 = 1 OR NOT every(if(starts, {can_start}, {can_continue}))
+        OR sum(octet_length(line) + 1) > {max_record_bytes:d}"""
+    return (
+        pieces.groupBy(*ROW_ID)
+        .agg(*named(faulty=faulty))
+        .where("faulty")
+        .groupBy("file_id")
+        .agg(*named(reason="'unbalanced quote in record ' || min(row_no)"))
+    )
+
+
 def parse_grid(records: DataFrame, width: int) -> DataFrame:
     """The first `width` cells of each record as text columns c0, c1, ... Empty text reads as null."""
     schema = listed(f"{cell} string" for cell in grid_cells(width))

@@ -16,7 +16,8 @@ from costloom.ledger.loads import run_workbook_append
 from costloom.ledger.queries import ledger_workbook_load
 from costloom.plans.expected_sql import PLAN_RESHAPE
 from costloom.plans.queries import plan_workbook_reshape
-from costloom.sources import xlsx
+from costloom.session import materialize
+from costloom.sources import csv_files, xlsx
 from costloom.sources.csv_files import export_csv, parse_grid, read_records
 from costloom.sources.ingest import read_labelled_csv
 from costloom.sources.queries import plan_workbook_failures, plan_workbook_read
@@ -57,6 +58,49 @@ def test_a_csv_file_with_a_stray_quote_is_set_aside_at_any_size(spark, configure
     assert sorted(records.collect()) == [(4, 1, "h"), (4, 2, 'a,5" x 6" plate'), (4, 3, '"b\nc"')]
 
 
+def test_only_split_files_and_broken_records_reach_the_later_steps(spark, configure, tmp_path, monkeypatch, capsys):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1000"})
+    stored = []
+
+    def keep(frame):
+        frame.explain("formatted")
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_files, "materialize", keep)
+    (tmp_path / "1.csv").write_text("x,y\n" * 400)
+    (tmp_path / "2.csv").write_text('"a,b"\n"c\nd"\n')
+    records = read_records(spark, str(tmp_path)).records
+    assert "EqualTo(file_is_split,true)" in capsys.readouterr().out
+    lines, splits, pieces, _ = stored
+    assert (lines.count(), splits.count(), pieces.count()) == (403, 2, 2)
+    records.explain("formatted")
+    assert capsys.readouterr().out.count(lines.inputFiles()[0].split("/")[-3]) == 1
+
+
+def test_csv_files_that_share_an_id_are_numbered_as_one(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1000"})
+    (tmp_path / "1.csv").write_text("x,y\n" * 400)
+    (tmp_path / "1.again.csv").write_text('"a\n\nb"\n\n')
+    _, row_nos, texts = zip(*read_records(spark, str(tmp_path)).records.collect(), strict=True)
+    assert sorted(row_nos) == list(range(1, 403))
+    assert Counter(texts) == {"x,y": 400, '"a\n\nb"': 1, "": 1}
+
+
+@pytest.mark.parametrize("names", [[], ["1.csv"]])
+def test_a_folder_without_lines_has_no_records(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).touch()
+    assert [frame.count() for frame in read_records(spark, str(tmp_path))] == [0, 0]
+
+
+def test_lines_without_a_file_id_are_left_out(spark, tmp_path):
+    for name in ("1.csv", "notes.csv"):
+        (tmp_path / name).write_text('a\n"b\nc"\n')
+    records, _ = read_records(spark, str(tmp_path), "try_cast(left(_metadata.file_name, 1) AS bigint)")
+    assert_same_rows(rows_of(records), [(1, 1, "a"), (1, 2, '"b\nc"')])
+
+
 def test_a_file_that_should_be_named_by_number_and_is_not_stops_the_job(spark, tmp_path):
     (tmp_path / "x.csv").write_text("a\nb")
     with pytest.raises(Exception, match="file name"):
