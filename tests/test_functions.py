@@ -63,6 +63,23 @@ def test_rule_by_example(spark, rule):
     assert dict(zip(cases, evaluate(spark, expression, list(cases)), strict=True)) == cases
 
 
+@pytest.mark.parametrize("cut_to", [None, 2, 4, 5])
+def test_text_is_cleaned_whatever_stands_at_its_ends(spark, cut_to):
+    ends = [*map(chr, range(256)), *text.WHITE_SPACE, "\u200b", "ก", "😀", ""]
+    cores = ["", "nan", "NaN", "abcd", "a é b"]
+    cells = [cell for end in ends for core in cores for cell in (end + core, core + end)]
+    stripped = [cell.strip(text.WHITE_SPACE) for cell in cells]
+    expected = [None if cell.lower() in ("", "nan") else cell[:cut_to] for cell in stripped]
+    assert evaluate(spark, text.clean_text("cell", cut_to), [*cells, None]) == [*expected, None]
+
+
+def test_text_that_is_already_clean_is_neither_matched_nor_stripped(spark, monkeypatch):
+    monkeypatch.setattr(text, "is_filled", lambda cell: f"boolean(raise_error({cell}))")
+    monkeypatch.setattr(text, "strip", lambda cell: f"string(raise_error({cell}))")
+    cells = ["D100", "Café rent (north)"]
+    assert evaluate(spark, text.clean_text("cell", 20), cells) == cells
+
+
 def python_number(cell: str) -> float | None:
     try:
         value = float(cell) if cell.strip().isascii() and "_" not in cell else math.nan
